@@ -11,21 +11,55 @@ from pyspark.sql import functions as F
 UNICODE_SPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]"
 
 
+# Named character references decoded, as (reference, character); "&amp;"
+# is decoded last so that "&amp;lt;" becomes "&lt;", not "<".
+NAMED_REFERENCES = [
+    ("&lt;", "<"),
+    ("&gt;", ">"),
+    ("&quot;", '"'),
+    ("&apos;", "'"),
+    ("&nbsp;", "\u00a0"),
+    ("&amp;", "&"),
+]
+
+_NUMERIC_REF = r"&#[0-9]{1,8};|&#[xX][0-9a-fA-F]{1,8};"
+
+
+def _code_point_text(ref: Column) -> Column:
+    """The character of one numeric reference such as "&#39;" or "&#x263A;".
+
+    Code points that name no character (0, surrogates, above U+10FFFF)
+    become U+FFFD, as HTML parsers do.
+    """
+    is_hex = ref.startswith("&#x") | ref.startswith("&#X")
+    digits = F.regexp_extract(ref, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
+    cp = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).cast("long")
+    valid = (cp > 0) & (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
+    char = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
+    return F.when(valid, char).otherwise(F.lit("\ufffd"))
+
+
+def _decode_numeric(text: Column) -> Column:
+    # The text between references, and the references, interleaved again
+    # with each reference replaced by its character.
+    pieces = F.split(text, _NUMERIC_REF, -1)
+    refs = F.transform(F.regexp_extract_all(text, F.lit("(" + _NUMERIC_REF + ")"), F.lit(1)), _code_point_text)
+    return F.array_join(
+        F.zip_with(pieces, refs, lambda p, r: F.concat(p, F.coalesce(r, F.lit("")))), ""
+    )
+
+
 def decode_entities(text: Column) -> Column:
-    """Decode HTML character references (named, decimal and hex).
+    """Decode HTML character references: numeric (decimal and hex) and the
+    named ones in ``NAMED_REFERENCES``. Other named references stay as written.
 
-    Uses the JVM's HTML4 unescaper through ``reflect``; strings without an
-    ampersand skip the call entirely.
+    Built from deterministic Spark functions only; text without "&" is
+    returned untouched.
     """
-    return F.when(
-        text.contains("&"),
-        F.call_function(
-            "reflect",
-            F.lit("org.apache.commons.text.StringEscapeUtils"),
-            F.lit("unescapeHtml4"),
-            text,
-        ),
-    ).otherwise(text)
+    decoded = F.when(text.rlike(_NUMERIC_REF), _decode_numeric(text)).otherwise(text)
+    for ref, char in NAMED_REFERENCES:
+        decoded = F.replace(decoded, F.lit(ref), F.lit(char))
+    return F.when(text.contains("&"), decoded).otherwise(text)
 
 
 def strip_parentheses(text: Column) -> Column:

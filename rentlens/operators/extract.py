@@ -70,19 +70,13 @@ POST_PATTERN = (
     r"(?is)<li\b(?=" + _class_token("result-row") + r")[^>]*>(.*?)"
     r"(?=</li\s*>|<li\b|</ul\s*>|</ol\s*>|$)"
 )
-TIME_TAG = r"(?is)<time\b(?=" + _class_token("result-date") + r")[^>]*>"
-HOOD_SPAN = r"(?is)<span\b(?=" + _class_token("result-hood") + r")[^>]*>(.*?)</span\s*>"
-TITLE_ANCHOR = r"(?is)(<a\b(?=" + _class_exact("result-title hdrlnk") + r")[^>]*>)(.*?)</a\s*>"
-FIRST_ANCHOR = r"(?is)<a\b[^>]*>(.*?)</a\s*>"
-
-
-def _attribute(tag: Column, name: str) -> Column:
-    """Value of attribute ``name`` in a start tag (quotes removed, decoded); null if absent."""
-    pattern = "(?is)\\s" + name + "\\s*=\\s*(\"[^\"]*\"|'[^']*'|[^\\s\"'>]+)"
-    raw = F.regexp_extract(tag, pattern, 1)
-    unquoted = F.regexp_replace(raw, "^([\"'])(.*)\\1$", "$2")
-    return F.when(tag.rlike(pattern), decode_entities(unquoted))
-
+# Each field pattern captures from just before the element's first
+# significant character, so group 1 is "" exactly when the element is
+# missing; one scan of the post gives both presence and value.
+TIME_TAG = r"(?is)<time\b(?=" + _class_token("result-date") + r")([^>]*>)"
+HOOD_SPAN = r"(?is)<span\b(?=" + _class_token("result-hood") + r")[^>]*(>.*?)</span\s*>"
+TITLE_ANCHOR = r"(?is)<a\b(?=" + _class_exact("result-title hdrlnk") + r")([^>]*>.*?)</a\s*>"
+FIRST_ANCHOR = r"(?is)<a\b[^>]*(>.*?)</a\s*>"
 
 def inner_text(fragment: Column) -> Column:
     """Text of an HTML fragment: tags dropped, references decoded."""
@@ -99,8 +93,9 @@ def post_bodies(html: Column) -> Column:
     return F.regexp_extract_all(clean_html(html), F.lit(POST_PATTERN), F.lit(1))
 
 
-def _present(text: Column, pattern: str) -> Column:
-    return F.regexp_extract(text, pattern, 0) != F.lit("")
+def _after_first_gt(text: Column) -> Column:
+    """Everything after the first ">" (the element's content)."""
+    return F.regexp_replace(text, r"^[^>]*>", "")
 
 
 def explode_posts(pages: DataFrame) -> DataFrame:
@@ -108,44 +103,74 @@ def explode_posts(pages: DataFrame) -> DataFrame:
 
     Page columns other than ``html`` are kept. Pages without posts give no
     row. Repeated deliveries of a page are not removed here.
+
+    The count is taken before exploding so the post array is not carried
+    into every output row, and ``posexplode_outer`` (then dropping the
+    empty-page row) keeps the optimizer from inferring a second evaluation of
+    the page regex as a pushed-down filter.
     """
+    keys = ["page_id", "category", "region", "scrape_date"]
+    with_posts = pages.select(*keys, post_bodies(F.col("html")).alias("_posts")).select(
+        *keys, F.size("_posts").cast("long").alias("n_posts"), "_posts"
+    )
     return (
-        pages.select(
-            "page_id", "category", "region", "scrape_date", post_bodies(F.col("html")).alias("_posts")
-        )
-        .select(
-            "page_id",
-            "category",
-            "region",
-            "scrape_date",
-            F.size("_posts").cast("long").alias("n_posts"),
-            F.posexplode("_posts").alias("pos", "_body"),
-        )
+        with_posts.select(*keys, "n_posts", F.posexplode_outer("_posts").alias("pos", "_body"))
+        .where(F.col("pos").isNotNull())
         .withColumn("pos", F.col("pos").cast("long"))
     )
 
+def _strip_tags(fragment: Column) -> Column:
+    return F.regexp_replace(fragment, r"<[^>]*>", "")
+
+
+def _attribute_raw(tag: Column, name: str) -> Column:
+    """Value of attribute ``name`` in a start tag, quotes removed, not decoded; null if absent."""
+    pattern = "(?is)\\s" + name + "\\s*=\\s*(\"[^\"]*\"|'[^']*'|[^\\s\"'>]+)"
+    raw = F.regexp_extract(tag, pattern, 1)
+    return F.when(raw != F.lit(""), F.regexp_replace(raw, "^([\"'])(.*)\\1$", "$2"))
+
 
 def post_fields(posts: DataFrame) -> DataFrame:
-    """Raw field texts of each post plus the element-presence flags."""
+    """Raw field texts of each post plus the element-presence flags.
+
+    Three projections, each referring to the previous one's columns, so
+    every regular expression runs once per post: scan the post for the four
+    elements, cut out their text, then decode character references.
+    """
     body = F.col("_body")
-    time_tag = F.regexp_extract(body, TIME_TAG, 0)
-    has_time = time_tag != F.lit("")
-    has_hood = _present(body, HOOD_SPAN)
-    has_title = _present(body, TITLE_ANCHOR)
-    has_anchor = _present(body, FIRST_ANCHOR)
-    return posts.withColumns(
-        {
-            "_has_time": has_time,
-            "_has_title": has_title,
-            "datetime_text": F.when(has_time, _attribute(time_tag, "datetime")),
-            "hood_text": F.when(has_hood, inner_text(F.regexp_extract(body, HOOD_SPAN, 1))),
-            "title_text": F.when(has_title, inner_text(F.regexp_extract(body, TITLE_ANCHOR, 2))),
-            "post_link": F.when(
-                has_title, _attribute(F.regexp_extract(body, TITLE_ANCHOR, 1), "href")
-            ),
-            "price_text": F.when(has_anchor, inner_text(F.regexp_extract(body, FIRST_ANCHOR, 1))),
-        }
-    ).drop("_body")
+    keep = [c for c in posts.columns if c != "_body"]
+    scanned = posts.select(
+        *keep,
+        F.regexp_extract(body, TIME_TAG, 1).alias("_time"),
+        F.regexp_extract(body, HOOD_SPAN, 1).alias("_hood"),
+        F.regexp_extract(body, TITLE_ANCHOR, 1).alias("_title"),
+        F.regexp_extract(body, FIRST_ANCHOR, 1).alias("_a"),
+    )
+    has_time = F.col("_time") != F.lit("")
+    has_title = F.col("_title") != F.lit("")
+    cut = scanned.select(
+        *keep,
+        has_time.alias("_has_time"),
+        has_title.alias("_has_title"),
+        F.when(has_time, _attribute_raw(F.concat(F.lit(" "), F.col("_time")), "datetime")).alias("_dt"),
+        F.when(F.col("_hood") != "", _strip_tags(_after_first_gt(F.col("_hood")))).alias("_hood_text"),
+        F.when(has_title, _strip_tags(_after_first_gt(F.col("_title")))).alias("_title_text"),
+        F.when(
+            has_title,
+            _attribute_raw(F.concat(F.lit(" "), F.substring_index(F.col("_title"), ">", 1), F.lit(">")), "href"),
+        ).alias("_href"),
+        F.when(F.col("_a") != "", _strip_tags(_after_first_gt(F.col("_a")))).alias("_price_text"),
+    )
+    return cut.select(
+        *keep,
+        "_has_time",
+        "_has_title",
+        decode_entities(F.col("_dt")).alias("datetime_text"),
+        decode_entities(F.col("_hood_text")).alias("hood_text"),
+        decode_entities(F.col("_title_text")).alias("title_text"),
+        decode_entities(F.col("_price_text")).alias("price_text"),
+        decode_entities(F.col("_href")).alias("post_link"),
+    )
 
 
 def classify_posts(fields: DataFrame, min_price: int = MIN_PRICE, drop_last: bool = True) -> DataFrame:
@@ -155,29 +180,25 @@ def classify_posts(fields: DataFrame, min_price: int = MIN_PRICE, drop_last: boo
     each page is never read (``drop_last``), matching how the collector has
     always skipped it.
     """
-    post_datetime = parse_post_datetime(F.col("datetime_text"))
-    price = parse_price(F.col("price_text"))
-    reason = F.when(
-        F.lit(drop_last) & (F.col("pos") == F.col("n_posts") - 1), F.lit("last_row")
-    )
-    reason = (
-        reason.when(F.col("hood_text").isNull(), F.lit("no_neighborhood"))
-        .when(~F.col("_has_time"), F.lit("no_time"))
-        .when(~F.col("_has_title") | F.col("post_link").isNull(), F.lit("no_title"))
-        .when(post_datetime.isNull(), F.lit("bad_time"))
-        .when(price.isNull(), F.lit("bad_price"))
-        .when(price < F.lit(min_price), F.lit("below_floor"))
-    )
-    return fields.withColumns(
+    parsed = fields.withColumns(
         {
-            "post_datetime": post_datetime,
+            "post_datetime": parse_post_datetime(F.col("datetime_text")),
             "neighborhood": trim_leading_space(strip_parentheses(F.col("hood_text"))),
             "post_title_text": F.col("title_text"),
-            "post_price": price,
+            "post_price": parse_price(F.col("price_text")),
             "id": listing_id(F.col("post_link"), F.col("scrape_date")),
-            "reason": reason,
         }
     )
+    reason = (
+        F.when(F.lit(drop_last) & (F.col("pos") == F.col("n_posts") - 1), F.lit("last_row"))
+        .when(F.col("hood_text").isNull(), F.lit("no_neighborhood"))
+        .when(~F.col("_has_time"), F.lit("no_time"))
+        .when(~F.col("_has_title") | F.col("post_link").isNull(), F.lit("no_title"))
+        .when(F.col("post_datetime").isNull(), F.lit("bad_time"))
+        .when(F.col("post_price").isNull(), F.lit("bad_price"))
+        .when(F.col("post_price") < F.lit(min_price), F.lit("below_floor"))
+    )
+    return parsed.withColumn("reason", reason)
 
 
 def classified_posts(pages: DataFrame, min_price: int = MIN_PRICE, drop_last: bool = True) -> DataFrame:
@@ -185,6 +206,9 @@ def classified_posts(pages: DataFrame, min_price: int = MIN_PRICE, drop_last: bo
     return classify_posts(post_fields(explode_posts(pages)), min_price, drop_last)
 
 
+ACCEPTED = F.col("reason").isNull()
+
+
 def accepted(classified: DataFrame) -> DataFrame:
     """Posts that become listings, with the parsed listing columns."""
     return classified.where(F.col("reason").isNull()).select(*PARSED_COLUMNS)
@@ -204,6 +228,9 @@ def one_per_post(df: DataFrame) -> DataFrame:
     """Count a repeated page delivery once: one row per (page_id, pos).
 
     Repeated deliveries are identical, so any copy will do; this shuffles
-    the extracted post rows, never the page markup.
+    the extracted post rows, never the page markup. Apply it to classified
+    posts before ``accepted``/``rejected``: a filter above this aggregate
+    cannot be pushed below it, so the extraction is evaluated once per post
+    instead of once in a pushed-down filter and again in the projection.
     """
     return df.dropDuplicates(["page_id", "pos"])

@@ -1,0 +1,45 @@
+"""Bounded-memory frequent-item summary (Misra-Gries), built per partition.
+
+Each task folds its Arrow batches into at most ``k`` counters: a batch's
+exact value counts are added, then every counter is lowered by the
+(k+1)-th largest count and non-positive ones are dropped. A partition's
+counts then undercount by at most (its rows) / (k + 1). Summing the
+partition summaries with one small aggregation (at most k rows per task)
+undercounts by at most n / (k + 1) for n rows, and never overcounts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def partition_summaries(values: DataFrame, column: str, k: int) -> DataFrame:
+    """One (value, count) row per counter kept by each task; nulls ignored."""
+    schema = T.StructType([T.StructField("value", values.schema[column].dataType), T.StructField("count", T.LongType())])
+
+    # Defined inside so the task function carries everything it needs.
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def _prune(counts: pd.Series) -> pd.Series:
+            if len(counts) <= k:
+                return counts
+            cut = counts.nlargest(k + 1).iloc[-1]
+            lowered = counts - cut
+            return lowered[lowered > 0]
+
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            vc = batch[column].dropna().value_counts()
+            counts = _prune(counts.add(vc, fill_value=0).astype("int64"))
+        yield pd.DataFrame({"value": counts.index.astype(object), "count": counts.values.astype("int64")})
+
+    return values.select(column).mapInPandas(summarize, schema)
+
+
+def frequent_items(values: DataFrame, column: str, k: int) -> DataFrame:
+    """Estimated count of every value the summaries keep (undercount <= n/(k+1))."""
+    return partition_summaries(values, column, k).groupBy("value").agg(F.sum("count").cast("long").alias("count"))

@@ -7,14 +7,14 @@ a new day; a link may be stored in both categories.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["category", "post_link"]
 ARRIVAL_ORDER = ["scrape_date", "page_id", "pos"]
 
 
-def first_sightings(incoming: DataFrame) -> DataFrame:
+def first_sightings(incoming: DataFrame, valid: Column | None = None) -> DataFrame:
     """The earliest row of each (category, post_link) by (scrape_date, page_id, pos).
 
     A batch spanning many scrape dates sees one link under several ids (the
@@ -22,9 +22,18 @@ def first_sightings(incoming: DataFrame) -> DataFrame:
     this keeps one per link. ``row_number() == 1`` is planned as a group
     limit applied before the shuffle too, so a link repeated on a huge number
     of pages sends at most one row per input partition.
+
+    With ``valid``, only rows where it holds count: they sort ahead of the
+    others and the rest are dropped after the window. Filtering after the
+    window keeps the (expensive) validity test from being pushed below and
+    evaluated twice.
     """
-    w = Window.partitionBy(*KEY).orderBy(*ARRIVAL_ORDER)
-    return incoming.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    order = ([F.when(valid, F.lit(0)).otherwise(F.lit(1))] if valid is not None else []) + [
+        F.col(c) for c in ARRIVAL_ORDER
+    ]
+    w = Window.partitionBy(*KEY).orderBy(*order)
+    firsts = incoming.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return firsts.where(valid) if valid is not None else firsts
 
 
 def stored_links_among(stored_keys: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -43,6 +52,11 @@ def unseen(incoming: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return incoming.join(stored_links_among(stored_keys, incoming), KEY, "left_anti")
 
 
-def new_listings(incoming: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Rows to insert: the first sighting of every link not yet stored."""
-    return first_sightings(unseen(incoming, stored_keys))
+def new_listings(incoming: DataFrame, stored_keys: DataFrame, valid: Column | None = None) -> DataFrame:
+    """Rows to insert: the first (valid) sighting of every link not yet stored.
+
+    Picking one row per link first and testing stored links second gives
+    the same rows as the other order, and lets the stored-key lookup use the
+    smaller, one-row-per-link set.
+    """
+    return unseen(first_sightings(incoming, valid), stored_keys)

@@ -29,9 +29,10 @@ from rentlens.sources.tables import read_listings, read_result_pages, read_searc
 
 
 def _incoming(pages: DataFrame, min_price: int) -> DataFrame:
-    # Repeated page deliveries need no removal here: their rows are identical
-    # and the first sighting per link picks one of them.
-    return X.accepted(X.classified_posts(pages, min_price))
+    # Every post with its reason; the merge keeps accepted ones (ACCEPTED).
+    # Repeated page deliveries need no removal: their rows are identical and
+    # the first sighting per link picks one of them.
+    return X.classified_posts(pages, min_price)
 
 
 def _stored_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def _stored_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_pages_into(store: ListingStore, pages: DataFrame, label: str = "merge",
                      min_price: int = MIN_PRICE) -> tuple[DataFrame, dict[str, int]]:
     """Insert the unseen links of ``pages`` into ``store``; returns (inserted rows, counts)."""
-    rows = new_listings(_incoming(pages, min_price), store.keys()).select(*PARSED_COLUMNS)
+    rows = new_listings(_incoming(pages, min_price), store.keys(), X.ACCEPTED).select(*PARSED_COLUMNS)
     return store.append(rows, label)
 
 
@@ -105,7 +106,9 @@ def backfill_listings(spark: SparkSession, tables_dir: str, store_root: str | No
     rows written.
     """
     store = ListingStore(spark, store_root or scratch_dir(spark, "backfill"))
-    rows = first_sightings(_incoming(read_result_pages(spark, tables_dir), min_price)).select(*PARSED_COLUMNS)
+    rows = first_sightings(_incoming(read_result_pages(spark, tables_dir), min_price), X.ACCEPTED).select(
+        *PARSED_COLUMNS
+    )
     staged, _ = store.append(rows, "backfill")
     return staged.select(*PARSED_COLUMNS)
 
@@ -120,7 +123,9 @@ def replay_daily_ingest(spark: SparkSession, tables_dir: str, store_root: str,
     """
     store = ListingStore(spark, store_root)
     staging = (work_root or scratch_dir(spark, "replay")) + "/incoming"
-    _incoming(read_result_pages(spark, tables_dir), min_price).write.partitionBy("scrape_date").parquet(staging)
+    X.accepted(X.one_per_post(_incoming(read_result_pages(spark, tables_dir), min_price))).write.partitionBy(
+        "scrape_date"
+    ).parquet(staging)
     incoming = spark.read.parquet(staging)
     # One row per distinct collection day: bounded by the calendar.
     days = [r["scrape_date"] for r in incoming.select("scrape_date").distinct().orderBy("scrape_date").collect()]

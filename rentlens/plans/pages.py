@@ -23,12 +23,12 @@ def classified(spark: SparkSession, tables_dir: str, min_price: int = MIN_PRICE)
 
 def extract_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post of every distinct page with its raw field texts, unfiltered."""
-    return X.one_per_post(X.raw_posts(classified(spark, tables_dir)))
+    return X.raw_posts(X.one_per_post(classified(spark, tables_dir)))
 
 
 def parse_pages(pages: DataFrame, min_price: int = MIN_PRICE) -> DataFrame:
     """Clean, keyed listings from a DataFrame of pages, one per valid post."""
-    return X.one_per_post(X.accepted(X.classified_posts(pages, min_price)))
+    return X.accepted(X.one_per_post(X.classified_posts(pages, min_price)))
 
 
 def parse_result_pages(spark: SparkSession, tables_dir: str, min_price: int = MIN_PRICE) -> DataFrame:
@@ -38,7 +38,7 @@ def parse_result_pages(spark: SparkSession, tables_dir: str, min_price: int = MI
 
 def rejected_posts(pages: DataFrame, min_price: int = MIN_PRICE) -> DataFrame:
     """Posts of ``pages`` that do not become listings, with the first failed rule."""
-    return X.one_per_post(X.rejected(X.classified_posts(pages, min_price)))
+    return X.rejected(X.one_per_post(X.classified_posts(pages, min_price)))
 
 
 def quarantine_rejected_posts(

@@ -37,9 +37,24 @@ def read_listings(spark: SparkSession, tables_dir: str, table: str = "rooms") ->
     return spark.read.schema(LISTING_SCHEMA).parquet(table_path(tables_dir, table))
 
 
-def read_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer tasks than cores.
+
+    Page markup is large per row and parsing it is CPU-bound, while a
+    Parquet row group is the smallest unit a scan can split. When a few big
+    row groups would leave most cores idle, the rows are dealt round-robin
+    to one partition per core first; with enough input splits nothing moves.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_result_pages(spark: SparkSession, tables_dir: str, spread_rows: bool = True) -> DataFrame:
     """Saved result pages, as delivered (repeated deliveries included)."""
-    return spark.read.schema(RESULT_PAGE_SCHEMA).parquet(table_path(tables_dir, "result_pages"))
+    pages = spark.read.schema(RESULT_PAGE_SCHEMA).parquet(table_path(tables_dir, "result_pages"))
+    return spread(pages) if spread_rows else pages
 
 
 def stream_result_pages(
