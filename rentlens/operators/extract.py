@@ -206,7 +206,9 @@ def classified_posts(pages: DataFrame, min_price: int = MIN_PRICE, drop_last: bo
     return classify_posts(post_fields(explode_posts(pages)), min_price, drop_last)
 
 
-ACCEPTED = F.col("reason").isNull()
+def is_accepted() -> Column:
+    """True for a post that becomes a listing."""
+    return F.col("reason").isNull()
 
 
 def accepted(classified: DataFrame) -> DataFrame:

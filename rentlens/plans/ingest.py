@@ -29,7 +29,7 @@ from rentlens.sources.tables import read_listings, read_result_pages, read_searc
 
 
 def _incoming(pages: DataFrame, min_price: int) -> DataFrame:
-    # Every post with its reason; the merge keeps accepted ones (ACCEPTED).
+    # Every post with its reason; the merge keeps accepted ones (is_accepted).
     # Repeated page deliveries need no removal: their rows are identical and
     # the first sighting per link picks one of them.
     return X.classified_posts(pages, min_price)
@@ -44,7 +44,7 @@ def _stored_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_pages_into(store: ListingStore, pages: DataFrame, label: str = "merge",
                      min_price: int = MIN_PRICE) -> tuple[DataFrame, dict[str, int]]:
     """Insert the unseen links of ``pages`` into ``store``; returns (inserted rows, counts)."""
-    rows = new_listings(_incoming(pages, min_price), store.keys(), X.ACCEPTED).select(*PARSED_COLUMNS)
+    rows = new_listings(_incoming(pages, min_price), store.keys(), X.is_accepted()).select(*PARSED_COLUMNS)
     return store.append(rows, label)
 
 
@@ -106,7 +106,7 @@ def backfill_listings(spark: SparkSession, tables_dir: str, store_root: str | No
     rows written.
     """
     store = ListingStore(spark, store_root or scratch_dir(spark, "backfill"))
-    rows = first_sightings(_incoming(read_result_pages(spark, tables_dir), min_price), X.ACCEPTED).select(
+    rows = first_sightings(_incoming(read_result_pages(spark, tables_dir), min_price), X.is_accepted()).select(
         *PARSED_COLUMNS
     )
     staged, _ = store.append(rows, "backfill")
