@@ -67,7 +67,8 @@ def merge_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     incoming -> new_id (id not stored) -> distinct_id -> new_link (link not
     stored) -> inserted (one per new link).
     """
-    inc = parse_result_pages(spark, tables_dir)
+    # Parsed once and checkpointed: every stage below reads it.
+    inc = parse_result_pages(spark, tables_dir).checkpoint(eager=True)
     stored = read_listings(spark, tables_dir, "rooms").unionByName(
         read_listings(spark, tables_dir, "apartments")
     )
@@ -235,7 +236,7 @@ def repost_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     Stored rows are first narrowed to links that arrive again (semi join on
     the incoming links), so only those are ordered.
     """
-    inc = parse_result_pages(spark, tables_dir)
+    inc = parse_result_pages(spark, tables_dir).checkpoint(eager=True)
     stored = read_listings(spark, tables_dir, "rooms").unionByName(read_listings(spark, tables_dir, "apartments"))
     stored = stored.join(inc.select(*KEY), KEY, "left_semi")
     first_stored = (

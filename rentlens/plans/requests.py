@@ -1,14 +1,16 @@
 """Answer logged dashboard selections in bulk.
 
 Each request names neighborhoods, an inclusive price range and sizes. The
-listings are first reduced to a count per (neighborhood, size, price);
-exploded requests join that table on (neighborhood, size) and keep the
-prices inside their range. A request therefore fans out to at most
-|sizes| x (price_high - price_low + 1) count rows whatever the table size,
-and the exact median comes from ``percentile`` with those counts as
-frequencies. Requests for a popular neighborhood all meet that
-neighborhood's (bounded) count rows; adaptive execution splits such a hot
-partition across tasks.
+listings are first reduced to a count per (neighborhood, size, price), and
+each price is tagged with its bucket (``bucket_width`` dollars). A request
+is exploded into (neighborhood, size, bucket) rows for the buckets its range
+covers, clamped to the prices the table holds, and joined on all three keys;
+only edge buckets hold prices outside the range, which a filter drops. A
+request therefore meets only the prices inside its range (plus two partial
+buckets), never all prices of a neighborhood, and never listing rows. The
+exact median comes from ``percentile`` with the counts as frequencies.
+Requests for a popular neighborhood spread over its buckets; adaptive
+execution splits any remaining hot partition across tasks.
 """
 
 from __future__ import annotations
@@ -20,16 +22,20 @@ from rentlens.plans.dashboard import enriched
 from rentlens.sources.tables import read_view_requests
 
 
-def price_counts(listings: DataFrame) -> DataFrame:
-    """Rows per (neighborhood, size, post_price)."""
+BUCKET_WIDTH = 100
+
+
+def price_counts(listings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """Rows per (neighborhood, size, post_price), with the price's bucket."""
     return (
         listings.where(F.col("neighborhood").isNotNull() & F.col("post_price").isNotNull())
         .groupBy("neighborhood", "size", "post_price")
         .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_bucket", F.floor(F.col("post_price") / F.lit(bucket_width)))
     )
 
 
-def answer_requests(requests: DataFrame, listings: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, listings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Posts and exact median rent per (request_id, selected neighborhood)."""
     reqs = requests.dropDuplicates(["request_id"])
     names = reqs.select(
@@ -43,8 +49,21 @@ def answer_requests(requests: DataFrame, listings: DataFrame) -> DataFrame:
         "request_id", "neighborhood", "price_low", "price_high",
         F.explode(F.array_distinct("sizes")).alias("size"),
     )
+    counts = price_counts(listings, bucket_width)
+    # Two numbers: the table's price range, which bounds every request's
+    # buckets (a scan of the price column alone).
+    bounds = listings.agg(F.min("post_price").alias("lo"), F.max("post_price").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        lo_all, hi_all = 0, -1
+    else:
+        lo_all, hi_all = int(bounds["lo"]), int(bounds["hi"])
+    first_bucket = F.floor(F.greatest(F.col("price_low"), F.lit(lo_all)) / F.lit(bucket_width))
+    last_bucket = F.floor(F.least(F.col("price_high"), F.lit(hi_all)) / F.lit(bucket_width))
+    wanted = wanted.where(first_bucket <= last_bucket).withColumn(
+        "_bucket", F.explode(F.sequence(first_bucket, last_bucket))
+    )
     matched = (
-        wanted.join(price_counts(listings), ["neighborhood", "size"])
+        wanted.join(counts, ["neighborhood", "size", "_bucket"])
         .where(F.col("post_price").between(F.col("price_low"), F.col("price_high")))
         .groupBy("request_id", "neighborhood")
         .agg(
