@@ -65,35 +65,26 @@ def merge_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many incoming listings each stage of the insert keeps, per category.
 
     incoming -> new_id (id not stored) -> distinct_id -> new_link (link not
-    stored) -> inserted (one per new link).
+    stored) -> inserted (one per new link). Each incoming row is flagged by
+    two left joins against the stored ids and links (each first narrowed to
+    the incoming keys), and one aggregation counts every stage.
     """
-    # Parsed once and checkpointed: every stage below reads it.
-    inc = parse_result_pages(spark, tables_dir).checkpoint(eager=True)
-    stored = read_listings(spark, tables_dir, "rooms").unionByName(
-        read_listings(spark, tables_dir, "apartments")
+    inc = parse_result_pages(spark, tables_dir).select("category", "id", "post_link")
+    stored = read_listings(spark, tables_dir, "rooms").unionByName(read_listings(spark, tables_dir, "apartments"))
+    stored_ids = (
+        stored.select("category", "id").join(inc.select("category", "id"), ["category", "id"], "left_semi")
+        .distinct().withColumn("_id_stored", F.lit(True))
     )
-    stored_ids = stored.select("category", "id").join(inc.select("category", "id"), ["category", "id"], "left_semi")
-    new_id = inc.join(stored_ids, ["category", "id"], "left_anti")
-    distinct_id = new_id.dropDuplicates(["category", "id"])
-    new_link = distinct_id.join(stored_links_among(stored.select(*KEY), distinct_id), KEY, "left_anti")
-
-    def counted(df: DataFrame, name: str, distinct_cols=None) -> DataFrame:
-        if distinct_cols:
-            return df.groupBy("category").agg(F.count_distinct(*distinct_cols).alias(name))
-        return df.groupBy("category").agg(F.count(F.lit(1)).alias(name))
-
-    out = counted(inc, "incoming")
-    for df, name, dc in (
-        (new_id, "new_id", None),
-        (distinct_id, "distinct_id", None),
-        (new_link, "new_link", None),
-        (new_link, "inserted", ["post_link"]),
-    ):
-        out = out.join(counted(df, name, dc), "category", "left")
-    return out.select(
-        "category",
-        "incoming",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("new_id", "distinct_id", "new_link", "inserted")],
+    stored_links = stored_links_among(stored.select(*KEY), inc).distinct().withColumn("_link_stored", F.lit(True))
+    flagged = inc.join(stored_ids, ["category", "id"], "left").join(stored_links, KEY, "left")
+    new_id = F.col("_id_stored").isNull()
+    new_link = new_id & F.col("_link_stored").isNull()
+    return flagged.groupBy("category").agg(
+        F.count(F.lit(1)).alias("incoming"),
+        F.count(F.when(new_id, F.lit(1))).alias("new_id"),
+        F.count_distinct(F.when(new_id, F.col("id"))).alias("distinct_id"),
+        F.count_distinct(F.when(new_link, F.col("id"))).alias("new_link"),
+        F.count_distinct(F.when(new_link, F.col("post_link"))).alias("inserted"),
     )
 
 

@@ -36,19 +36,13 @@ def price_counts(listings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataF
 
 
 def answer_requests(requests: DataFrame, listings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """Posts and exact median rent per (request_id, selected neighborhood)."""
-    reqs = requests.dropDuplicates(["request_id"])
-    names = reqs.select(
-        "request_id", "price_low", "price_high", "sizes",
-        F.explode(F.array_distinct("neighborhoods")).alias("neighborhood"),
-    )
-    wanted = names.where(
-        F.col("price_low").isNotNull() & F.col("price_high").isNotNull()
-        & (F.col("price_low") <= F.col("price_high"))
-    ).select(
-        "request_id", "neighborhood", "price_low", "price_high",
-        F.explode(F.array_distinct("sizes")).alias("size"),
-    )
+    """Posts and exact median rent per (request_id, selected neighborhood).
+
+    One left join keeps every (request, name) pair: pairs whose range is
+    empty or inverted, whose sizes are empty or unknown, or whose
+    neighborhood has no listing in range find no count rows and come out
+    with 0 posts and a null median.
+    """
     counts = price_counts(listings, bucket_width)
     # Two numbers: the table's price range, which bounds every request's
     # buckets (a scan of the price column alone).
@@ -57,27 +51,36 @@ def answer_requests(requests: DataFrame, listings: DataFrame, bucket_width: int
         lo_all, hi_all = 0, -1
     else:
         lo_all, hi_all = int(bounds["lo"]), int(bounds["hi"])
-    first_bucket = F.floor(F.greatest(F.col("price_low"), F.lit(lo_all)) / F.lit(bucket_width))
-    last_bucket = F.floor(F.least(F.col("price_high"), F.lit(hi_all)) / F.lit(bucket_width))
-    wanted = wanted.where(first_bucket <= last_bucket).withColumn(
-        "_bucket", F.explode(F.sequence(first_bucket, last_bucket))
-    )
-    matched = (
-        wanted.join(counts, ["neighborhood", "size", "_bucket"])
-        .where(F.col("post_price").between(F.col("price_low"), F.col("price_high")))
-        .groupBy("request_id", "neighborhood")
-        .agg(
-            F.sum("_n").cast("long").alias("posts"),
-            F.percentile(F.col("post_price"), F.lit(0.5), F.col("_n")).cast("double").alias("median_price"),
+    lo, hi = F.col("price_low"), F.col("price_high")
+    first_bucket = F.floor(F.greatest(lo, F.lit(lo_all)) / F.lit(bucket_width))
+    last_bucket = F.floor(F.least(hi, F.lit(hi_all)) / F.lit(bucket_width))
+    useful = lo.isNotNull() & hi.isNotNull() & (lo <= hi) & (first_bucket <= last_bucket)
+    wanted = (
+        requests.dropDuplicates(["request_id"])
+        .select(
+            "request_id", "price_low", "price_high", "sizes",
+            F.explode(F.array_distinct("neighborhoods")).alias("neighborhood"),
         )
-    )
-    return (
-        names.select("request_id", "neighborhood")
-        .join(matched, ["request_id", "neighborhood"], "left")
         .select(
-            "request_id", "neighborhood",
-            F.coalesce("posts", F.lit(0)).cast("long").alias("posts"), "median_price",
+            "request_id", "neighborhood", "price_low", "price_high",
+            F.explode_outer(F.array_distinct("sizes")).alias("size"),
+            F.when(useful, F.sequence(first_bucket, last_bucket)).alias("_buckets"),
         )
+        .select("request_id", "neighborhood", "price_low", "price_high", "size",
+                F.explode_outer("_buckets").alias("_bucket"))
+    )
+    w, c = wanted.alias("w"), counts.alias("c")
+    joined = w.join(
+        c,
+        (F.col("w.neighborhood") == F.col("c.neighborhood"))
+        & (F.col("w.size") == F.col("c.size"))
+        & (F.col("w._bucket") == F.col("c._bucket"))
+        & F.col("c.post_price").between(F.col("w.price_low"), F.col("w.price_high")),
+        "left",
+    )
+    return joined.groupBy(F.col("w.request_id").alias("request_id"), F.col("w.neighborhood").alias("neighborhood")).agg(
+        F.coalesce(F.sum("c._n"), F.lit(0)).cast("long").alias("posts"),
+        F.percentile(F.col("c.post_price"), F.lit(0.5), F.col("c._n")).cast("double").alias("median_price"),
     )
 
 

@@ -52,8 +52,8 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/rentlens/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the recommended runtime settings that are not already set."""
+def apply_recommended_conf(spark: SparkSession, keep: tuple[str, ...] = ()) -> None:
+    """Set the recommended runtime settings, except the keys in ``keep``."""
     for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
+        if key not in keep:
             spark.conf.set(key, value)
