@@ -52,11 +52,19 @@ def unseen(incoming: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return incoming.join(stored_links_among(stored_keys, incoming), KEY, "left_anti")
 
 
-def new_listings(incoming: DataFrame, stored_keys: DataFrame, valid: Column | None = None) -> DataFrame:
+def new_listings(
+    incoming: DataFrame, stored_keys: DataFrame, valid: Column | None = None, materialize: bool = True
+) -> DataFrame:
     """Rows to insert: the first (valid) sighting of every link not yet stored.
 
     Picking one row per link first and testing stored links second gives
     the same rows as the other order, and lets the stored-key lookup use the
-    smaller, one-row-per-link set.
+    smaller, one-row-per-link set. The first sightings feed both sides of
+    that lookup, so by default they are checkpointed to the shared
+    checkpoint folder once (which also cuts their lineage) instead of being
+    extracted twice.
     """
-    return unseen(first_sightings(incoming, valid), stored_keys)
+    firsts = first_sightings(incoming, valid)
+    if materialize:
+        firsts = firsts.checkpoint(eager=True)
+    return unseen(firsts, stored_keys)

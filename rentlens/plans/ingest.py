@@ -21,7 +21,7 @@ from rentlens.operators.stats import (
 )
 from rentlens.operators.enrich import enrich_listings
 from rentlens.operators.rank import global_rank
-from rentlens.plans.pages import parse_pages, parse_result_pages
+from rentlens.plans.pages import parse_result_pages
 from rentlens.schema import COMMON_MIN_POSTS, MIN_PRICE, PARSED_COLUMNS
 from rentlens.session import scratch_dir
 from rentlens.sources.store import ListingStore
@@ -69,7 +69,8 @@ def merge_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     two left joins against the stored ids and links (each first narrowed to
     the incoming keys), and one aggregation counts every stage.
     """
-    inc = parse_result_pages(spark, tables_dir).select("category", "id", "post_link")
+    # Parsed once and checkpointed: three branches below read it.
+    inc = parse_result_pages(spark, tables_dir).select("category", "id", "post_link").checkpoint(eager=True)
     stored = read_listings(spark, tables_dir, "rooms").unionByName(read_listings(spark, tables_dir, "apartments"))
     stored_ids = (
         stored.select("category", "id").join(inc.select("category", "id"), ["category", "id"], "left_semi")
