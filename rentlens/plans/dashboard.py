@@ -313,3 +313,82 @@ def apartment_all_time_prices(spark, tables_dir) -> DataFrame:
     return neighborhood_prices(read_listings(spark, tables_dir, "apartments")).select(
         "neighborhood", "posts", "median_price", "mean_price"
     )
+
+
+class Dashboard:
+    """Every chart answered from one shared enriched snapshot of a table.
+
+    ``Dashboard.cached`` keeps the enriched rows persisted (memory, spilling
+    to disk). ``Dashboard.written`` writes them once as Parquet,
+    range-partitioned and sorted by (neighborhood, post_date, id): each file
+    then covers a narrow band of neighborhoods, so the ``neighborhood IN``
+    filter every selected chart carries skips most files and row groups. The
+    secondary keys let the range sampler split a neighborhood holding a large
+    share of the rows across several files. ``refresh`` swaps in a new
+    snapshot after the table changes and releases the old one.
+    """
+
+    def __init__(self, spark: SparkSession, rows: DataFrame, owned_cache: bool):
+        self.spark = spark
+        self.rows = rows
+        self._owned_cache = owned_cache
+
+    @classmethod
+    def cached(cls, spark: SparkSession, tables_dir: str, table: str = "rooms") -> "Dashboard":
+        return cls(spark, load_enriched_rooms(spark, tables_dir, table), True)
+
+    @classmethod
+    def written(cls, spark: SparkSession, tables_dir: str, snapshot_dir: str, table: str = "rooms",
+                files: int | None = None) -> "Dashboard":
+        rows = enriched(spark, tables_dir, table)
+        n = files or spark.sparkContext.defaultParallelism
+        (
+            rows.repartitionByRange(n, "neighborhood", "post_date", "id")
+            .sortWithinPartitions("neighborhood", "post_date", "id")
+            .write.mode("overwrite")
+            .parquet(snapshot_dir)
+        )
+        return cls(spark, spark.read.parquet(snapshot_dir), False)
+
+    def refresh(self, tables_dir: str, table: str = "rooms", snapshot_dir: str | None = None) -> "Dashboard":
+        """A dashboard over the table's current rows; this one's cache is released."""
+        if self._owned_cache:
+            self.rows.unpersist()
+        if snapshot_dir:
+            return Dashboard.written(self.spark, tables_dir, snapshot_dir, table)
+        return Dashboard.cached(self.spark, tables_dir, table)
+
+    def _selected(self, neighborhoods, price_low, price_high, sizes, by_price=True, by_size=True) -> DataFrame:
+        sel = _sel(neighborhoods, price_low, price_high, sizes)
+        return apply_selection(self.rows, sel, price=by_price, sizes=by_size)
+
+    def daily_post_series(self, neighborhoods=None, price_low=None, price_high=None, sizes=None) -> DataFrame:
+        rows = self._selected(neighborhoods, price_low, price_high, sizes)
+        return with_series_columns(_posts_per_date(rows)).select(
+            "neighborhood", "post_date", "posts", "post_date_delta", "format_date"
+        )
+
+    def daily_median_series(self, neighborhoods=None, price_low=None, price_high=None, sizes=None) -> DataFrame:
+        rows = self._selected(neighborhoods, price_low, price_high, sizes)
+        return with_series_columns(_median_per_date(rows)).select(
+            "neighborhood", "post_date", "median_price", "post_date_delta", "format_date"
+        )
+
+    def selected_rent(self, stat: str = "median", neighborhoods=None) -> DataFrame:
+        rows = self._selected(neighborhoods, None, None, None, by_price=False, by_size=False)
+        value = exact_median(F.col("post_price")) if stat == "median" else F.avg("post_price")
+        agg = rows.groupBy("neighborhood").agg(whole_dollars(value).alias("post_price"))
+        return bounded_rank(agg, [F.col("post_price").asc(), F.col("neighborhood").asc()])
+
+    def common_rent(self, stat: str = "median", sizes=None, min_posts: int = COMMON_MIN_POSTS) -> DataFrame:
+        sel = _sel(None, None, None, sizes)
+        agg = common_price_stat(self.rows, in_sizes(F.col("size"), sel.sizes), stat, min_posts)
+        return global_rank(agg, [F.col("post_price").asc(), F.col("neighborhood").asc()])
+
+    def rent_distribution(self, neighborhoods=None, price_low=None, price_high=None, sizes=None,
+                          width: int = DEFAULT_BIN_WIDTH) -> DataFrame:
+        return price_histogram(self._selected(neighborhoods, price_low, price_high, sizes), width)
+
+    def recent_posts(self, neighborhoods=None, price_low=None, price_high=None, sizes=None) -> DataFrame:
+        rows = self._selected(neighborhoods, price_low, price_high, sizes)
+        return global_rank(rows.select(*RECENT_POST_COLUMNS), [F.col("post_datetime").desc(), F.col("id").asc()])

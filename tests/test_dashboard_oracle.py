@@ -59,3 +59,23 @@ def test_load_enriched_rooms(spark, sf001):
         assert_same_rows(df, duck(sf001), reference_sql("load_enriched_rooms"))
     finally:
         df.unpersist()
+
+
+@pytest.mark.parametrize("mode", ["cached", "written"])
+def test_dashboard_object_matches_functions(spark, sf001, scratch, mode):
+    from rentlens.plans.dashboard import Dashboard
+
+    if mode == "cached":
+        board = Dashboard.cached(spark, sf001)
+    else:
+        board = Dashboard.written(spark, sf001, f"{scratch}/snapshot", files=4)
+    con = duck(sf001)
+    assert_same_rows(board.daily_median_series(), con, reference_sql("daily_median_series"))
+    assert_same_rows(board.daily_post_series(), con, reference_sql("daily_post_series"))
+    assert_same_rows(board.selected_rent("median"), con, reference_sql("selected_median_rent"))
+    assert_same_rows(board.selected_rent("mean"), con, reference_sql("selected_mean_rent"))
+    assert_same_rows(board.common_rent("median"), con, reference_sql("common_median_rent"))
+    assert_same_rows(board.common_rent("mean"), con, reference_sql("common_mean_rent"))
+    assert_same_rows(board.rent_distribution(), con, reference_sql("rent_distribution"))
+    assert_same_rows(board.recent_posts(), con, reference_sql("recent_posts"))
+    board.refresh(sf001)
