@@ -44,7 +44,8 @@ def stored_links_among(stored_keys: DataFrame, incoming: DataFrame) -> DataFrame
     stored table is only scanned (two columns), not shuffled; a large batch
     falls back to a sort-merge join.
     """
-    return stored_keys.select(*KEY).join(incoming.select(*KEY), KEY, "left_semi")
+    # distinct after the semi join collapses a link's stored copies map-side.
+    return stored_keys.select(*KEY).join(incoming.select(*KEY), KEY, "left_semi").distinct()
 
 
 def unseen(incoming: DataFrame, stored_keys: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.functions import fold_name, listing_id, post_date
+from rentlens.operators.skew import join_key_stats
 from rentlens.schema import MIN_PRICE
 from rentlens.session import scratch_dir
 from rentlens.sources.tables import read_listings
@@ -37,13 +38,14 @@ def daily_new_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A row is first-time when no row of its table has the same link on an
     earlier scrape date. The earliest date per link is an aggregate joined
-    back (adaptive execution splits a hot link's partition), rather than a
-    window that would hold one link's rows in one task.
+    back with a link's many copies split across tasks (``join_key_stats``),
+    rather than a window that would hold one link's rows in one task.
     """
-    rows = _both(spark, tables_dir).select("category", "region", "scrape_date", "post_link")
-    first = rows.groupBy("category", "post_link").agg(F.min("scrape_date").alias("_first"))
+    rows = _both(spark, tables_dir).select("category", "region", "scrape_date", "post_link", "id")
+    link = ["category", "post_link"]
+    first = rows.groupBy(*link).agg(F.count(F.lit(1)).alias("_rows"), F.min("scrape_date").alias("_first"))
     return (
-        rows.join(first, ["category", "post_link"])
+        join_key_stats(rows, first, link, "_rows", ["id"])
         .groupBy("category", "region", "scrape_date")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -70,8 +72,10 @@ def neighborhood_name_variants(spark: SparkSession, tables_dir: str, table: str
 
 def stored_listing_findings(listings: DataFrame, table_name: str, min_price: int = MIN_PRICE) -> DataFrame:
     """(table_name, id, rule, post_link) for every rule a stored row breaks."""
-    first = listings.groupBy("post_link").agg(F.min(F.struct("scrape_date", "id")).alias("_first"))
-    rows = listings.join(first, "post_link", "left")
+    first = listings.groupBy("post_link").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(F.struct("scrape_date", "id")).alias("_first")
+    )
+    rows = join_key_stats(listings, first, "post_link", "_rows", ["id"], how="left")
     repeated = F.struct("scrape_date", "id") != F.col("_first")
     rules = F.array(
         F.when(repeated, F.lit("repeated_link")),

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from rentlens.operators.enrich import enrich_listings
 from rentlens.operators.rank import bounded_rank, global_rank
 from rentlens.operators.selection import Selection, apply_selection, in_sizes
+from rentlens.operators.skew import join_key_stats
 from rentlens.operators.stats import (
     common_neighborhoods as _common,
     common_price_stat,
@@ -242,16 +243,17 @@ def median_rent_by_size(spark, tables_dir, table="rooms") -> DataFrame:
 def below_median_posts(spark, tables_dir, table="rooms") -> DataFrame:
     """Posts priced strictly below their neighborhood's all-time median.
 
-    The medians (one row per neighborhood) join back to the rows; adaptive
-    execution broadcasts them when their measured size allows and otherwise
-    splits a hot neighborhood's partition across tasks.
+    The medians (one row per neighborhood) join back to the rows with hot
+    neighborhoods split across tasks (``join_key_stats``).
     """
     rows = non_null(read_listings(spark, tables_dir, table), "neighborhood").select(
         "id", "neighborhood", "post_price"
     )
-    medians = rows.groupBy("neighborhood").agg(exact_median(F.col("post_price")).alias("median_price"))
+    medians = rows.groupBy("neighborhood").agg(
+        F.count(F.lit(1)).alias("_rows"), exact_median(F.col("post_price")).alias("median_price")
+    )
     return (
-        rows.join(medians, "neighborhood")
+        join_key_stats(rows, medians, "neighborhood", "_rows", ["id"])
         .where(F.col("post_price") < F.col("median_price"))
         .withColumn(
             "share",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions import post_date
+from rentlens.operators.skew import join_key_stats
 from rentlens.operators.stats import exact_median, non_null, whole_dollars
 from rentlens.sources.tables import read_listings
 
@@ -44,20 +45,25 @@ def price_outlier_report(spark: SparkSession, tables_dir: str, table: str = "roo
     """Rows priced outside their neighborhood's fences q1 - k*IQR .. q3 + k*IQR.
 
     Quartiles are exact (linear interpolation between neighboring values);
-    the per-neighborhood fences join back to the rows.
+    the per-neighborhood fences join back to the rows, hot neighborhoods
+    split across tasks.
     """
     rows = non_null(read_listings(spark, tables_dir, table), "neighborhood").select("id", "neighborhood", "post_price")
     fences = (
         rows.groupBy("neighborhood")
-        .agg(F.percentile(F.col("post_price"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.percentile(F.col("post_price"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q"),
+        )
         .select(
             "neighborhood",
+            "_rows",
             (F.col("_q")[0] - F.lit(k) * (F.col("_q")[1] - F.col("_q")[0])).cast("double").alias("low_fence"),
             (F.col("_q")[1] + F.lit(k) * (F.col("_q")[1] - F.col("_q")[0])).cast("double").alias("high_fence"),
         )
     )
     return (
-        rows.join(fences, "neighborhood")
+        join_key_stats(rows, fences, "neighborhood", "_rows", ["id"])
         .where((F.col("post_price") < F.col("low_fence")) | (F.col("post_price") > F.col("high_fence")))
         .select("id", "neighborhood", "post_price", "low_fence", "high_fence")
     )

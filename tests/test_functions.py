@@ -107,3 +107,18 @@ def test_global_rank_matches_sorted_order(spark, partitions):
     got = sorted((r["rank"], r["v"], r["name"]) for r in global_rank(df, [F.col("v").desc(), F.col("name")]).collect())
     want = [(i + 1, v, n) for i, (v, n) in enumerate(sorted(data, key=lambda x: (-x[0], x[1])))]
     assert got == want
+
+
+def test_join_key_stats_splits_hot_keys_and_keeps_every_row(spark):
+    from rentlens.operators.skew import join_key_stats
+
+    # Made-up rows: key "hot" holds a third of them.
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i % 50}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, key string")
+    stats = df.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("top"))
+    joined = join_key_stats(df, stats, "key", "n", ["id"], hot_fraction=0.05, buckets=8)
+    got = sorted((r["id"], r["key"], r["top"]) for r in joined.collect())
+    tops = {r["key"]: r["top"] for r in stats.collect()}
+    assert got == sorted((i, k, tops[k]) for i, k in rows)
+    left = join_key_stats(df, stats.where(F.col("key") != "k1"), "key", "n", ["id"], how="left", hot_fraction=0.05)
+    assert left.count() == 3000
