@@ -89,13 +89,18 @@ def price_digits(price_text: Column) -> Column:
     return F.regexp_replace(trim_space(price_text), r"\$", "")
 
 
-def parse_price(price_text: Column) -> Column:
+def parse_price(price_text: Column, allow_thousands: bool = False) -> Column:
     """Whole-dollar price, or null when the text is not an integer.
 
     After trimming and removing "$", only an optional sign and ASCII digits
-    are accepted: "$1,150", "$1150.00" and "" give null.
+    are accepted: "$1,150", "$1150.00" and "" give null. With
+    ``allow_thousands``, digits grouped by commas in threes ("1,150") are
+    read too, for pages that print rents that way.
     """
     digits = price_digits(price_text)
+    if allow_thousands:
+        grouped = digits.rlike(r"^[+-]?[0-9]{1,3}(,[0-9]{3})+$")
+        digits = F.when(grouped, F.regexp_replace(digits, ",", "")).otherwise(digits)
     return F.when(digits.rlike(r"^[+-]?[0-9]+$"), digits.try_cast("long"))
 
 

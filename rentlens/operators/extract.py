@@ -173,7 +173,9 @@ def post_fields(posts: DataFrame) -> DataFrame:
     )
 
 
-def classify_posts(fields: DataFrame, min_price: int = MIN_PRICE, drop_last: bool = True) -> DataFrame:
+def classify_posts(
+    fields: DataFrame, min_price: int = MIN_PRICE, drop_last: bool = True, allow_thousands: bool = False
+) -> DataFrame:
     """Add the cleaned listing columns and ``reason``, the first rule a post fails.
 
     ``reason`` is null for a post that becomes a listing. The last post of
@@ -185,7 +187,7 @@ def classify_posts(fields: DataFrame, min_price: int = MIN_PRICE, drop_last: boo
             "post_datetime": parse_post_datetime(F.col("datetime_text")),
             "neighborhood": trim_leading_space(strip_parentheses(F.col("hood_text"))),
             "post_title_text": F.col("title_text"),
-            "post_price": parse_price(F.col("price_text")),
+            "post_price": parse_price(F.col("price_text"), allow_thousands),
             "id": listing_id(F.col("post_link"), F.col("scrape_date")),
         }
     )
@@ -201,9 +203,11 @@ def classify_posts(fields: DataFrame, min_price: int = MIN_PRICE, drop_last: boo
     return parsed.withColumn("reason", reason)
 
 
-def classified_posts(pages: DataFrame, min_price: int = MIN_PRICE, drop_last: bool = True) -> DataFrame:
+def classified_posts(
+    pages: DataFrame, min_price: int = MIN_PRICE, drop_last: bool = True, allow_thousands: bool = False
+) -> DataFrame:
     """Every post of every page row with its raw fields, listing columns and reason."""
-    return classify_posts(post_fields(explode_posts(pages)), min_price, drop_last)
+    return classify_posts(post_fields(explode_posts(pages)), min_price, drop_last, allow_thousands)
 
 
 def is_accepted() -> Column:

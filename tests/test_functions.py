@@ -58,6 +58,12 @@ def test_prices(spark):
     assert _one(spark, texts, parse_price) == [950, 950, None, None, None, None, -50, 900, None, None, None]
 
 
+def test_prices_with_thousands_separators(spark):
+    texts = ["$1,150", "$12,500", "$1,15", "$1150", "$1,150.00"]
+    got = _one(spark, texts, lambda c: parse_price(c, allow_thousands=True))
+    assert got == [1150, 12500, None, 1150, None]
+
+
 def test_neighborhood_cleaning(spark):
     got = _one(spark, [" (Harlem (West) )", " \t(Bay) ", "()", None], lambda c: trim_leading_space(strip_parentheses(c)))
     assert got == ["Harlem West ", "Bay ", "", None]
