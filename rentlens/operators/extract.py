@@ -47,10 +47,17 @@ REJECT_REASONS = [
     "below_floor",
 ]
 
-_COMMENT = r"(?s)<!--.*?(?:-->|$)"
+_COMMENT = r"(?s)<!--(?:[^-]|-(?!->))*(?:-->|$)"
 _SCRIPT = r"(?is)<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)"
 
 
+def _text_until(stop: str) -> str:
+    """Text up to, not including, the first tag matching ``stop`` (a lookahead
+    body placed after "<"). Written as an unrolled loop so the engine tests
+    ``stop`` only at "<" instead of after every character."""
+    return r"[^<]*(?:<(?!" + stop + r")[^<]*)*"
+
+
 def _class_token(token: str) -> str:
     """Lookahead body: the tag has a class attribute holding ``token``."""
     dq = '"(?:[^"]*\\s)?{t}(?:\\s[^"]*)?"'.format(t=token)
@@ -67,25 +74,31 @@ def _class_exact(value: str) -> str:
 # One post: the body of an li with class token result-row, up to its end tag
 # (or the next li / end of list when the end tag is missing).
 POST_PATTERN = (
-    r"(?is)<li\b(?=" + _class_token("result-row") + r")[^>]*>(.*?)"
-    r"(?=</li\s*>|<li\b|</ul\s*>|</ol\s*>|$)"
+    r"(?is)<li\b(?=" + _class_token("result-row") + r")[^>]*>("
+    + _text_until(r"/li\s*>|li\b|/ul\s*>|/ol\s*>")
+    + r")"
 )
 # Each field pattern captures from just before the element's first
 # significant character, so group 1 is "" exactly when the element is
 # missing; one scan of the post gives both presence and value.
 TIME_TAG = r"(?is)<time\b(?=" + _class_token("result-date") + r")([^>]*>)"
-HOOD_SPAN = r"(?is)<span\b(?=" + _class_token("result-hood") + r")[^>]*(>.*?)</span\s*>"
-TITLE_ANCHOR = r"(?is)<a\b(?=" + _class_exact("result-title hdrlnk") + r")([^>]*>.*?)</a\s*>"
-FIRST_ANCHOR = r"(?is)<a\b[^>]*(>.*?)</a\s*>"
-
-def inner_text(fragment: Column) -> Column:
-    """Text of an HTML fragment: tags dropped, references decoded."""
-    return decode_entities(F.regexp_replace(fragment, r"<[^>]*>", ""))
+HOOD_SPAN = (
+    r"(?is)<span\b(?=" + _class_token("result-hood") + r")[^>]*(>" + _text_until(r"/span\s*>") + r")</span\s*>"
+)
+TITLE_ANCHOR = (
+    r"(?is)<a\b(?=" + _class_exact("result-title hdrlnk") + r")([^>]*>" + _text_until(r"/a\s*>") + r")</a\s*>"
+)
+FIRST_ANCHOR = r"(?is)<a\b[^>]*(>" + _text_until(r"/a\s*>") + r")</a\s*>"
 
 
 def clean_html(html: Column) -> Column:
-    """Page markup without comments and script or style text."""
-    return F.regexp_replace(F.regexp_replace(html, _COMMENT, ""), _SCRIPT, "")
+    """Page markup without comments and script or style text.
+
+    Each removal pass runs only on pages that contain its opening marker.
+    """
+    no_comments = F.when(html.contains("<!--"), F.regexp_replace(html, _COMMENT, "")).otherwise(html)
+    has_script = F.lower(no_comments).rlike("<(script|style)")
+    return F.when(has_script, F.regexp_replace(no_comments, _SCRIPT, "")).otherwise(no_comments)
 
 
 def post_bodies(html: Column) -> Column:
@@ -119,6 +132,7 @@ def explode_posts(pages: DataFrame) -> DataFrame:
         .withColumn("pos", F.col("pos").cast("long"))
     )
 
+
 def _strip_tags(fragment: Column) -> Column:
     return F.regexp_replace(fragment, r"<[^>]*>", "")
 
