@@ -29,8 +29,11 @@ def weekly_median_trend(spark: SparkSession, tables_dir: str, table: str = "room
     The previous week comes from a window over the weekly aggregates (at most
     one row per neighborhood and week), never over listing rows.
     """
+    day = post_date(F.col("post_datetime"))
+    # Monday of the day's week by date arithmetic (dayofweek: Sunday = 1), so
+    # no session time zone is involved.
     rows = read_listings(spark, tables_dir, table).withColumn(
-        "week_start", F.date_trunc("week", post_date(F.col("post_datetime"))).cast("date")
+        "week_start", F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)))
     )
     weekly = (
         non_null(rows, "neighborhood", "week_start")
