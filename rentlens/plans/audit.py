@@ -100,5 +100,5 @@ def validate_stored_listings(spark: SparkSession, tables_dir: str, report_dir: s
     findings = stored_listing_findings(read_listings(spark, tables_dir, "rooms"), "rooms").unionByName(
         stored_listing_findings(read_listings(spark, tables_dir, "apartments"), "apartments")
     )
-    findings.write.mode("overwrite").parquet(out)
+    findings.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

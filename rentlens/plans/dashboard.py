@@ -347,7 +347,7 @@ class Dashboard:
         (
             rows.repartitionByRange(n, "neighborhood", "post_date", "id")
             .sortWithinPartitions("neighborhood", "post_date", "id")
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .parquet(snapshot_dir)
         )
         return cls(spark, spark.read.parquet(snapshot_dir), False)

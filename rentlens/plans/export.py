@@ -32,6 +32,6 @@ def export_recent_posts_json(
     """
     out = out_dir or scratch_dir(spark, "recent-posts-json")
     ranked = recent_posts(spark, tables_dir, neighborhoods, price_low, price_high, sizes, table)
-    ranked.write.mode("overwrite").options(**JSON_OPTIONS).json(out)
+    ranked.write.mode("errorifexists").options(**JSON_OPTIONS).json(out)
     written = spark.read.schema(ranked.schema).options(**JSON_OPTIONS).json(out)
     return as_json_records(written, RECENT_POST_COLUMNS)

@@ -25,6 +25,7 @@ from rentlens.plans.pages import parse_result_pages
 from rentlens.schema import COMMON_MIN_POSTS, MIN_PRICE, PARSED_COLUMNS
 from rentlens.session import scratch_dir
 from rentlens.sources.store import ListingStore
+from rentlens.sources.versions import VersionedTable, run_label
 from rentlens.sources.tables import read_listings, read_result_pages, read_search_sets
 
 
@@ -178,9 +179,11 @@ def refresh_statistics(spark: SparkSession, store_root: str, stats_root: str,
                        previous: DataFrame | None = None, min_posts: int = COMMON_MIN_POSTS) -> DataFrame:
     """Recompute the neighborhood statistics from all stored rooms rows.
 
-    Overwrites the five result tables below ``stats_root`` and returns the
-    per-neighborhood summary (posts, rounded median and mean, common flag).
-    ``previous``, a cached copy of the old rows, is released first.
+    Replaces the five result tables below ``stats_root`` (each a versioned
+    table: this run adds the newest version, which readers of
+    ``read_statistics`` then see) and returns the per-neighborhood summary
+    (posts, rounded median and mean, common flag). ``previous``, a cached
+    copy of the old rows, is released first.
     """
     if previous is not None:
         previous.unpersist()
@@ -196,17 +199,23 @@ def refresh_statistics(spark: SparkSession, store_root: str, stats_root: str,
                 _counts(rows), [F.col("posts").desc(), F.col("neighborhood").asc()]
             ),
         }
+        label = run_label()
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{stats_root}/{name}")
+            VersionedTable(spark, f"{stats_root}/{name}").write(df, label)
         summary = prices.withColumn("common", F.col("posts") >= F.lit(min_posts))
-        summary.write.mode("overwrite").parquet(f"{stats_root}/neighborhood_summary")
+        VersionedTable(spark, f"{stats_root}/neighborhood_summary").write(summary, label)
     finally:
         rows.unpersist()
-    return spark.read.parquet(f"{stats_root}/neighborhood_summary").select(
+    return read_statistics(spark, stats_root, "neighborhood_summary").select(
         "neighborhood", "posts", "median_price", "mean_price", "common"
     )
 
 
+def read_statistics(spark: SparkSession, stats_root: str, name: str) -> DataFrame:
+    """The current version of result table ``name`` written by ``refresh_statistics``."""
+    return VersionedTable(spark, f"{stats_root}/{name}").read_latest()
+
+
 def new_neighborhoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neighborhoods in incoming posts that their category's table has never seen."""
     inc = parse_result_pages(spark, tables_dir)

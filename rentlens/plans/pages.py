@@ -138,7 +138,7 @@ def validate_result_pages(spark: SparkSession, tables_dir: str, findings_dir: st
     """Check saved pages before extraction; write the findings table and return it."""
     out = findings_dir or scratch_dir(spark, "page-findings")
     page_findings(read_result_pages(spark, tables_dir), read_search_sets(spark, tables_dir)).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(out)
     return spark.read.parquet(out)
 

@@ -27,8 +27,8 @@ from rentlens.operators.merge import new_listings
 from rentlens.operators.stats import median_price_per_date, posts_per_date
 from rentlens.operators.enrich import enrich_listings
 from rentlens.schema import LISTING_SCHEMA, MIN_PRICE, PARSED_COLUMNS, RAW_POST_COLUMNS
-from rentlens.sources.fs import child_paths
 from rentlens.sources.store import ListingStore
+from rentlens.sources.versions import VersionedTable
 from rentlens.sources.tables import stream_result_pages
 
 BatchHook = Callable[[SparkSession, ListingStore, DataFrame, int], None]
@@ -103,40 +103,45 @@ def stream_new_record_counts(store_root: str, spark: SparkSession) -> DataFrame:
 
 
 def median_refresher(stats_dir: str) -> BatchHook:
-    """After each micro-batch, rewrite the per-day medians of all rooms rows."""
+    """After each micro-batch, add a new version of the per-day medians of all
+    rooms rows to the versioned table ``stats_dir`` (read it with
+    ``read_current``)."""
 
     def refresh(spark: SparkSession, store: ListingStore, staged: DataFrame, batch_id: int) -> None:
         rooms = enrich_listings(store.read("rooms"))
-        median_price_per_date(rooms).select("post_date", "neighborhood", "median_price").write.mode(
-            "overwrite"
-        ).parquet(stats_dir)
+        medians = median_price_per_date(rooms).select("post_date", "neighborhood", "median_price")
+        VersionedTable(spark, stats_dir).write(medians, f"{batch_id:012d}")
 
     return refresh
 
 
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete version of a table a stream keeps replacing."""
+    return VersionedTable(spark, table_dir).read_latest()
+
+
 def start_rejected_posts(
     spark: SparkSession, landing_dir: str, quarantine_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, min_price: int = MIN_PRICE,
 ) -> StreamingQuery:
     """Quarantine rejected posts as pages stream in.
 
-    Each micro-batch writes its own ``batch`` partition (overwritten if the
-    batch is replayed) and skips posts already quarantined by earlier
-    batches, so a page delivered again adds nothing.
+    The quarantine is a folder of per-batch versions: each micro-batch adds
+    one (a replayed batch finds its complete version and adds nothing) and
+    skips posts that earlier batches already quarantined, so a page
+    delivered again adds no rows.
     """
+    table = VersionedTable(spark, quarantine_dir)
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        label = f"{batch_id:012d}"
+        if table.version_path(label):
+            return
         rejected = X.rejected(X.one_per_post(X.classified_posts(batch, min_price)))
-        if any(p.rsplit("/", 1)[-1].startswith("batch=") for p in child_paths(spark, quarantine_dir)):
-            earlier = spark.read.parquet(quarantine_dir).where(F.col("batch") < F.lit(batch_id))
+        earlier = table.read_all()
+        if earlier is not None:
             rejected = rejected.join(earlier.select("page_id", "pos"), ["page_id", "pos"], "left_anti")
-        (
-            rejected.withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(quarantine_dir)
-        )
+        table.write(rejected, label)
 
     return (
         stream_result_pages(spark, landing_dir, max_files_per_trigger)
@@ -148,7 +153,11 @@ def start_rejected_posts(
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    return spark.read.parquet(quarantine_dir).select(*RAW_POST_COLUMNS, "reason")
+    """Every quarantined post, from all batch versions."""
+    rows = VersionedTable(spark, quarantine_dir).read_all()
+    if rows is None:
+        raise FileNotFoundError(f"no quarantined batch below {quarantine_dir}")
+    return rows.select(*RAW_POST_COLUMNS, "reason")
 
 
 def start_daily_post_counts(
@@ -159,16 +168,19 @@ def start_daily_post_counts(
 
     A running count per (post_date, neighborhood) is kept in the stream's
     state (bounded by days times neighborhoods); there is no watermark, so
-    rows for old dates still count. Each micro-batch rewrites the counts
-    table with the full current result.
+    rows for old dates still count. Each micro-batch adds the full current
+    result as a new version of the counts table (read it with
+    ``read_current``).
     """
     reader = spark.readStream.schema(LISTING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     counts = posts_per_date(enrich_listings(reader.parquet(rooms_dir)))
 
+    table = VersionedTable(spark, counts_dir)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("post_date", "neighborhood", "posts").write.mode("overwrite").parquet(counts_dir)
+        table.write(batch.select("post_date", "neighborhood", "posts"), f"{batch_id:012d}")
 
     return (
         counts.writeStream.outputMode("complete")

@@ -234,3 +234,41 @@ def test_validate_result_pages(spark, case, scratch):
     want |= {(pid, "conflicting_copies") for pid, v in versions.items() if len(v) > 1}
     got = {tuple(r) for r in pages.validate_result_pages(spark, d, f"{scratch}/findings").collect()}
     assert got == want
+
+
+def test_refresh_statistics_adds_versions_and_reads_the_newest(spark, sf001, scratch):
+    from rentlens.sources.fs import child_paths
+
+    store = _seeded(spark, sf001, f"{scratch}/store")
+    ingest.run_ingest(spark, sf001, store.root)
+    stats = f"{scratch}/stats"
+    first = ingest.refresh_statistics(spark, store.root, stats)
+    rooms = store.read("rooms")
+    want = {
+        r["neighborhood"]: r["posts"]
+        for r in rooms.where(F.col("neighborhood").isNotNull()).groupBy("neighborhood").count()
+        .withColumnRenamed("count", "posts").collect()
+    }
+    got = {r["neighborhood"]: (r["posts"], r["common"]) for r in first.collect()}
+    assert got == {k: (v, v >= 30) for k, v in want.items()}
+    assert ingest.read_statistics(spark, stats, "posts_per_date").agg(F.sum("posts")).first()[0] == rooms.where(
+        F.col("neighborhood").isNotNull() & F.col("post_datetime").isNotNull()
+    ).count()
+    # A second refresh adds a version; nothing is deleted and readers see the newest.
+    second = ingest.refresh_statistics(spark, store.root, stats)
+    assert sorted(map(tuple, second.collect())) == sorted(map(tuple, first.collect()))
+    assert len(child_paths(spark, f"{stats}/neighborhood_counts")) == 2
+
+
+def test_versioned_table_reuses_a_complete_label(spark, scratch):
+    from rentlens.sources.versions import VersionedTable
+
+    table = VersionedTable(spark, f"{scratch}/versions")
+    a = spark.createDataFrame([(1,)], "x int")
+    b = spark.createDataFrame([(2,)], "x int")
+    p1 = table.write(a, "000001")
+    # A replayed label keeps its first complete version.
+    assert table.write(b, "000001").rsplit("/", 1)[-1] == p1.rsplit("/", 1)[-1]
+    table.write(b, "000002")
+    assert [r.x for r in table.read_latest().collect()] == [2]
+    assert sorted(r.x for r in table.read_all().collect()) == [1, 2]

@@ -107,7 +107,7 @@ def test_stream_daily_medians_equal_batch(spark, sf001, scratch, pages_table):
 
     cols = ["post_date", "neighborhood", "median_price"]
     want = median_price_per_date(enrich_listings(store.read("rooms"))).select(*cols)
-    assert _rows(spark.read.parquet(f"{scratch}/medians"), cols) == _rows(want, cols)
+    assert _rows(S.read_current(spark, f"{scratch}/medians"), cols) == _rows(want, cols)
 
 
 def test_stream_daily_post_counts_accept_late_rows(spark, sf001, scratch):
@@ -118,4 +118,6 @@ def test_stream_daily_post_counts_accept_late_rows(spark, sf001, scratch):
     q = S.start_daily_post_counts(spark, landing, f"{scratch}/counts", f"{scratch}/ckpt", max_files_per_trigger=1)
     q.awaitTermination()
     cols = ["post_date", "neighborhood", "posts"]
-    assert _rows(spark.read.parquet(f"{scratch}/counts"), cols) == _rows(dashboard.posts_per_date(spark, sf001), cols)
+    assert _rows(S.read_current(spark, f"{scratch}/counts"), cols) == _rows(
+        dashboard.posts_per_date(spark, sf001), cols
+    )
