@@ -52,6 +52,7 @@ def test_answer_view_requests_edge_cases(spark):
     from rentlens.schema import LISTING_SCHEMA, VIEW_REQUEST_SCHEMA
 
     t = dt.datetime(2020, 4, 8, 10, 0)
+    # Listings and requests below are made up for the test.
     rows = [
         ("a1", "rooms", "x", t, "Bay", "sunny studio", 1000, "l1", dt.date(2020, 4, 8), 1, 0),
         ("a2", "rooms", "x", t, "Bay", "studio", 1001, "l2", dt.date(2020, 4, 8), 1, 1),

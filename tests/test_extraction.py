@@ -117,6 +117,7 @@ def test_hand_written_page(spark):
 
 @pytest.mark.parametrize("n_posts,expected", [(0, 0), (1, 0), (3, 2)])
 def test_last_post_is_never_read(spark, n_posts, expected):
+    # Made-up posts for the test.
     post = (
         '<li class="result-row"><a href="u{i}">$1000</a>'
         '<time class="result-date" datetime="2020-04-08 10:00"></time>'

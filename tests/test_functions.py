@@ -96,6 +96,7 @@ def test_median_and_rounding(spark):
 
 
 def test_common_threshold_counts_before_size_filter(spark):
+    # Made-up rows: "A" has 29 posts, "B" 30 with one studio.
     rows = [("A", 1000 + i, "other") for i in range(29)] + [("B", 1000 + i, "other") for i in range(29)]
     rows += [("B", 1500, "studio")]
     df = spark.createDataFrame(rows, "neighborhood string, post_price long, size string")
