@@ -40,6 +40,16 @@ def pages_table(sf001):
     return pq.read_table(os.path.join(sf001, "result_pages.parquet"))
 
 
+def test_stream_equals_batch_merge_on_odd_tables(spark, odd_dir, scratch):
+    table = pq.read_table(os.path.join(odd_dir, "result_pages.parquet"))
+    landing = land(table, "page_id", f"{scratch}/landing", chunks=4)
+    batch_store = _seed(spark, odd_dir, f"{scratch}/batch")
+    ingest.merge_new_listings(spark, odd_dir, batch_store.root)
+    stream_store = _seed(spark, odd_dir, f"{scratch}/stream")
+    got = S.run_page_ingest(spark, landing, stream_store.root, f"{scratch}/ckpt", max_files_per_trigger=1)
+    assert _rows(got, LISTING_COLUMNS) == _rows(batch_store.read_all(), LISTING_COLUMNS)
+
+
 def test_stream_equals_batch_merge(spark, sf001, scratch, pages_table):
     landing = land(pages_table, "page_id", f"{scratch}/landing")
     batch_store = _seed(spark, sf001, f"{scratch}/batch")
