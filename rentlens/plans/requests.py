@@ -1,5 +1,8 @@
 """Answer logged dashboard selections in bulk.
 
+Requests repeating a selection share one answer: the distinct selections
+are answered, then joined back to the requests.
+
 Each request names neighborhoods, an inclusive price range and sizes. The
 listings are first reduced to a count per (neighborhood, size, price), and
 each price is tagged with its bucket (``bucket_width`` dollars). A request
@@ -18,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens.operators.skew import join_key_stats
 from rentlens.plans.dashboard import enriched
 from rentlens.sources.tables import read_view_requests
 
@@ -35,16 +39,48 @@ def price_counts(listings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataF
     )
 
 
+SELECTION = ["neighborhood", "price_low", "price_high", "_sizes"]
+
+
 def answer_requests(requests: DataFrame, listings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Posts and exact median rent per (request_id, selected neighborhood).
 
-    One left join keeps every (request, name) pair: pairs whose range is
+    Each distinct selection (neighborhood, range, set of sizes) is answered
+    once, however many requests repeat it (a dashboard's default selection
+    typically dominates the log), and the answers are joined back to the
+    requests with hot selections split across tasks. Pairs whose range is
     empty or inverted, whose sizes are empty or unknown, or whose
-    neighborhood has no listing in range find no count rows and come out
-    with 0 posts and a null median.
+    neighborhood has no listing in range come out with 0 posts and a null
+    median.
     """
+    pairs = (
+        requests.dropDuplicates(["request_id"])
+        .select(
+            "request_id", "price_low", "price_high",
+            F.array_sort(F.array_distinct("sizes")).alias("_sizes"),
+            F.explode(F.array_distinct("neighborhoods")).alias("neighborhood"),
+        )
+        .withColumn("_sel", F.xxhash64(*[F.col(c) for c in SELECTION]))
+    )
+    selections = pairs.groupBy("_sel", *SELECTION).agg(F.count(F.lit(1)).alias("_requests"))
+    answers = _answer_selections(selections, listings, bucket_width)
+    # The selection id is a hash; the join also compares the selection itself.
+    joined = join_key_stats(
+        pairs.select("request_id", "_sel", *[F.col(c).alias(f"_p{c}") for c in SELECTION]),
+        answers, "_sel", "_requests", ["request_id"],
+    )
+    same = F.lit(True)
+    for c in SELECTION:
+        same = same & F.col(f"_p{c}").eqNullSafe(F.col(c))
+    return joined.where(same).select(
+        "request_id", F.col("_pneighborhood").alias("neighborhood"), "posts", "median_price"
+    )
+
+
+def _answer_selections(selections: DataFrame, listings: DataFrame, bucket_width: int) -> DataFrame:
+    """Posts and exact median per distinct selection (one row each, kept by ``_sel``)."""
     counts = price_counts(listings, bucket_width)
-    # Two numbers: the table's price range, which bounds every request's
+    # Two numbers: the table's price range, which bounds every selection's
     # buckets (a scan of the price column alone).
     bounds = listings.agg(F.min("post_price").alias("lo"), F.max("post_price").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
@@ -55,20 +91,11 @@ def answer_requests(requests: DataFrame, listings: DataFrame, bucket_width: int
     first_bucket = F.floor(F.greatest(lo, F.lit(lo_all)) / F.lit(bucket_width))
     last_bucket = F.floor(F.least(hi, F.lit(hi_all)) / F.lit(bucket_width))
     useful = lo.isNotNull() & hi.isNotNull() & (lo <= hi) & (first_bucket <= last_bucket)
-    wanted = (
-        requests.dropDuplicates(["request_id"])
-        .select(
-            "request_id", "price_low", "price_high", "sizes",
-            F.explode(F.array_distinct("neighborhoods")).alias("neighborhood"),
-        )
-        .select(
-            "request_id", "neighborhood", "price_low", "price_high",
-            F.explode_outer(F.array_distinct("sizes")).alias("size"),
-            F.when(useful, F.sequence(first_bucket, last_bucket)).alias("_buckets"),
-        )
-        .select("request_id", "neighborhood", "price_low", "price_high", "size",
-                F.explode_outer("_buckets").alias("_bucket"))
-    )
+    wanted = selections.select(
+        "_sel", "_requests", *SELECTION,
+        F.explode_outer("_sizes").alias("size"),
+        F.when(useful, F.sequence(first_bucket, last_bucket)).alias("_buckets"),
+    ).select("_sel", "_requests", *SELECTION, "size", F.explode_outer("_buckets").alias("_bucket"))
     w, c = wanted.alias("w"), counts.alias("c")
     joined = w.join(
         c,
@@ -78,7 +105,8 @@ def answer_requests(requests: DataFrame, listings: DataFrame, bucket_width: int
         & F.col("c.post_price").between(F.col("w.price_low"), F.col("w.price_high")),
         "left",
     )
-    return joined.groupBy(F.col("w.request_id").alias("request_id"), F.col("w.neighborhood").alias("neighborhood")).agg(
+    keys = [F.col(f"w.{k}").alias(k) for k in ["_sel", "_requests"] + SELECTION]
+    return joined.groupBy(*keys).agg(
         F.coalesce(F.sum("c._n"), F.lit(0)).cast("long").alias("posts"),
         F.percentile(F.col("c.post_price"), F.lit(0.5), F.col("c._n")).cast("double").alias("median_price"),
     )
