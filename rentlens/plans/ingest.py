@@ -36,16 +36,16 @@ def _incoming(pages: DataFrame, min_price: int) -> DataFrame:
     return X.classified_posts(pages, min_price)
 
 
-def _stored_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_listings(spark, tables_dir, "rooms").select(*KEY).unionByName(
-        read_listings(spark, tables_dir, "apartments").select(*KEY)
-    )
-
-
 def merge_pages_into(store: ListingStore, pages: DataFrame, label: str = "merge",
                      min_price: int = MIN_PRICE) -> tuple[DataFrame, dict[str, int]]:
     """Insert the unseen links of ``pages`` into ``store``; returns (inserted rows, counts)."""
-    rows = new_listings(_incoming(pages, min_price), store.keys(), X.is_accepted()).select(*PARSED_COLUMNS)
+    return merge_posts_into(store, _incoming(pages, min_price), label)
+
+
+def merge_posts_into(store: ListingStore, classified: DataFrame, label: str = "merge",
+                     materialize: bool = True) -> tuple[DataFrame, dict[str, int]]:
+    """Insert the unseen links among already classified posts into ``store``."""
+    rows = new_listings(classified, store.keys(), X.is_accepted(), materialize).select(*PARSED_COLUMNS)
     return store.append(rows, label)
 
 
@@ -141,15 +141,16 @@ def run_ingest(spark: SparkSession, tables_dir: str, store_root: str, min_price:
     (before any filter, the last post included); new_records counts the rows
     this run inserted for that category and region.
     """
-    pages = read_result_pages(spark, tables_dir)
+    # Pages are parsed once: the classified posts (every post, with its
+    # reason) are checkpointed and feed both the merge and the post counts.
+    classified = _incoming(read_result_pages(spark, tables_dir), min_price).checkpoint(eager=True)
     store = ListingStore(spark, store_root)
-    staged, _ = merge_pages_into(store, pages, "run", min_price)
+    staged, _ = merge_posts_into(store, classified, "run", materialize=False)
     found = (
-        pages.select("page_id", "category", "region", F.size(X.post_bodies(F.col("html"))).alias("n"))
-        .groupBy("category", "region", "page_id")
-        .agg(F.max("n").alias("n"))
+        classified.select("category", "region", "page_id", "pos")
+        .distinct()
         .groupBy("category", "region")
-        .agg(F.sum("n").cast("long").alias("posts_found"))
+        .agg(F.count(F.lit(1)).alias("posts_found"))
     )
     added = staged.groupBy("category", "region").agg(F.count(F.lit(1)).alias("new_records"))
     return (

@@ -78,4 +78,4 @@ def test_dashboard_object_matches_functions(spark, sf001, scratch, mode):
     assert_same_rows(board.common_rent("mean"), con, reference_sql("common_mean_rent"))
     assert_same_rows(board.rent_distribution(), con, reference_sql("rent_distribution"))
     assert_same_rows(board.recent_posts(), con, reference_sql("recent_posts"))
-    board.refresh(sf001)
+    board.refresh(sf001).rows.unpersist()

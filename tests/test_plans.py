@@ -8,6 +8,15 @@ from rentlens.sources.tables import read_result_pages
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
 
 
+import pytest
+
+
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    # A cached copy of a table would replace its Parquet scan in the plan.
+    spark.catalog.clearCache()
+
+
 def plan_text(df) -> str:
     """The text ``df.explain("formatted")`` prints."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
