@@ -36,12 +36,19 @@ def join_key_stats(
     how: str = "inner",
     hot_fraction: float = HOT_FRACTION,
     buckets: int = BUCKETS,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows`` joined to ``stats`` (one row per ``key``, with its row count)."""
+    """``rows`` joined to ``stats`` (one row per ``key``, with its row count).
+
+    ``key_counts`` (key and ``count_col`` only) may supply the counts when
+    they are cheaper to read there than from ``stats``, e.g. when ``stats``
+    is an expensive result keyed by a table that already holds the counts.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    total = stats.agg(F.sum(count_col).alias("n")).first()["n"] or 0
+    counts = stats if key_counts is None else key_counts
+    total = counts.agg(F.sum(count_col).alias("n")).first()["n"] or 0
     threshold = max(1.0, total * hot_fraction)
-    hot = stats.where(F.col(count_col) >= F.lit(threshold)).select(*keys).withColumn("_hot", F.lit(True))
+    hot = counts.where(F.col(count_col) >= F.lit(threshold)).select(*keys).withColumn("_hot", F.lit(True))
     # At most 1 / hot_fraction hot keys exist, so this side is small by construction.
     hot = F.broadcast(hot)
     salted_rows = rows.join(hot, keys, "left").withColumn(

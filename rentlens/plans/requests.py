@@ -62,12 +62,13 @@ def answer_requests(requests: DataFrame, listings: DataFrame, bucket_width: int
         )
         .withColumn("_sel", F.xxhash64(*[F.col(c) for c in SELECTION]))
     )
-    selections = pairs.groupBy("_sel", *SELECTION).agg(F.count(F.lit(1)).alias("_requests"))
+    selections = pairs.groupBy("_sel", *SELECTION).agg(F.count(F.lit(1)).alias("_requests")).checkpoint(eager=True)
     answers = _answer_selections(selections, listings, bucket_width)
     # The selection id is a hash; the join also compares the selection itself.
     joined = join_key_stats(
         pairs.select("request_id", "_sel", *[F.col(c).alias(f"_p{c}") for c in SELECTION]),
         answers, "_sel", "_requests", ["request_id"],
+        key_counts=selections.select("_sel", "_requests"),
     )
     same = F.lit(True)
     for c in SELECTION:
