@@ -39,7 +39,7 @@ def spark():
         .appName("rentlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.session.timeZone", "Europe/Berlin")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

@@ -9,7 +9,7 @@ import pytest
 from rentlens.plans import pages as P
 from rentlens.schema import PARSED_COLUMNS, RAW_POST_COLUMNS
 from tests.compare import _norm
-from tests.html_reference import classify_pages
+from tests.brute_force_html import classify_pages
 
 
 def _expected(tables_dir):

@@ -1,5 +1,5 @@
 """Merge, backfill, replay and ingest reports against a brute-force merge
-written in plain Python over the reference parser's posts."""
+written in plain Python over the brute-force parser's posts."""
 
 import collections
 import os
@@ -13,7 +13,7 @@ from rentlens.schema import PARSED_COLUMNS
 from rentlens.sources.store import ListingStore
 from rentlens.sources.tables import read_listings
 from tests.compare import _norm
-from tests.html_reference import classify_pages, parse_posts
+from tests.brute_force_html import classify_pages, parse_posts
 
 
 def _table(d, name):
@@ -213,7 +213,7 @@ def test_pages_per_search_day(spark, case):
 
 
 def test_validate_result_pages(spark, case, scratch):
-    from tests.html_reference import TreeBuilder
+    from tests.brute_force_html import TreeBuilder
 
     d = case[0]
     searches = {(s["category"], s["region"]) for s in _table(d, "search_sets")}
