@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentlens.functions import post_date
+from rentlens.functions import fold_name, post_date
 from rentlens.operators.skew import join_key_stats
 from rentlens.operators.stats import exact_median, non_null, whole_dollars
 from rentlens.sources.tables import read_listings
@@ -44,15 +44,8 @@ def weekly_median_trend(spark: SparkSession, tables_dir: str, table: str = "room
     return weekly.withColumn("change", (F.col("median_price") - prev).cast("double"))
 
 
-def price_outlier_report(spark: SparkSession, tables_dir: str, table: str = "rooms", k: float = 1.5) -> DataFrame:
-    """Rows priced outside their neighborhood's fences q1 - k*IQR .. q3 + k*IQR.
-
-    Quartiles are exact (linear interpolation between neighboring values);
-    the per-neighborhood fences join back to the rows, hot neighborhoods
-    split across tasks.
-    """
-    rows = non_null(read_listings(spark, tables_dir, table), "neighborhood").select("id", "neighborhood", "post_price")
-    fences = (
+def _fences(rows: DataFrame, k: float) -> DataFrame:
+    return (
         rows.groupBy("neighborhood")
         .agg(
             F.count(F.lit(1)).alias("_rows"),
@@ -65,8 +58,58 @@ def price_outlier_report(spark: SparkSession, tables_dir: str, table: str = "roo
             (F.col("_q")[1] + F.lit(k) * (F.col("_q")[1] - F.col("_q")[0])).cast("double").alias("high_fence"),
         )
     )
+
+
+def rent_without_outliers(spark: SparkSession, tables_dir: str, table: str = "rooms", k: float = 1.5) -> DataFrame:
+    """All-time median and mean per neighborhood, with and without the rows
+    outside its fences (see ``price_outlier_report``), all rounded to whole
+    dollars, halves to even.
+
+    One pass computes the fences, a salted join tags every row, and one
+    aggregation yields both versions side by side.
+    """
+    rows = non_null(read_listings(spark, tables_dir, table), "neighborhood").select("id", "neighborhood", "post_price")
+    tagged = join_key_stats(rows, _fences(rows, k), "neighborhood", "_rows", ["id"])
+    inside = F.col("post_price").between(F.col("low_fence"), F.col("high_fence"))
+    kept = F.when(inside, F.col("post_price"))
+    return tagged.groupBy("neighborhood").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count(kept).alias("kept_posts"),
+        whole_dollars(exact_median(F.col("post_price"))).alias("median_price"),
+        whole_dollars(F.avg("post_price")).alias("mean_price"),
+        whole_dollars(exact_median(kept)).alias("kept_median_price"),
+        whole_dollars(F.avg(kept)).alias("kept_mean_price"),
+    )
+
+
+def neighborhood_canonical_names(spark: SparkSession, tables_dir: str, table: str = "rooms") -> DataFrame:
+    """Every raw neighborhood spelling with the canonical spelling of its group.
+
+    Spellings that agree after folding case and white space form a group;
+    its canonical name is the spelling with the most rows (ties by binary
+    string order). The window ranks per-spelling counts, at most a handful
+    of rows per group, never listing rows.
+    """
+    rows = read_listings(spark, tables_dir, table).where(F.col("neighborhood").isNotNull())
+    spellings = rows.groupBy("neighborhood").agg(F.count(F.lit(1)).alias("posts")).withColumn(
+        "folded", fold_name(F.col("neighborhood"))
+    )
+    best = F.first("neighborhood").over(
+        Window.partitionBy("folded").orderBy(F.col("posts").desc(), F.col("neighborhood").asc())
+    )
+    return spellings.select("neighborhood", "folded", "posts", best.alias("canonical"))
+
+
+def price_outlier_report(spark: SparkSession, tables_dir: str, table: str = "rooms", k: float = 1.5) -> DataFrame:
+    """Rows priced outside their neighborhood's fences q1 - k*IQR .. q3 + k*IQR.
+
+    Quartiles are exact (linear interpolation between neighboring values);
+    the per-neighborhood fences join back to the rows, hot neighborhoods
+    split across tasks.
+    """
+    rows = non_null(read_listings(spark, tables_dir, table), "neighborhood").select("id", "neighborhood", "post_price")
     return (
-        join_key_stats(rows, fences, "neighborhood", "_rows", ["id"])
+        join_key_stats(rows, _fences(rows, k), "neighborhood", "_rows", ["id"])
         .where((F.col("post_price") < F.col("low_fence")) | (F.col("post_price") > F.col("high_fence")))
         .select("id", "neighborhood", "post_price", "low_fence", "high_fence")
     )

@@ -6,7 +6,13 @@ from rentlens.plans import trends
 from rentlens.plans.sql import reference_sql
 from tests.compare import assert_same_rows, duck
 
-QUERIES = ["region_rent_summary", "weekly_median_trend", "price_outlier_report"]
+QUERIES = [
+    "region_rent_summary",
+    "weekly_median_trend",
+    "price_outlier_report",
+    "rent_without_outliers",
+    "neighborhood_canonical_names",
+]
 
 
 @pytest.mark.parametrize("name", QUERIES)
