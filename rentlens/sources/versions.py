@@ -29,7 +29,8 @@ class VersionedTable:
         self.spark = spark
         self.base = base.rstrip("/")
 
-    def _complete(self) -> list[tuple[str, str]]:
+    def versions(self) -> list[tuple[str, str]]:
+        """(label, path) of every complete version, oldest label first."""
         out = []
         for p in child_paths(self.spark, self.base):
             name = p.rstrip("/").rsplit("/", 1)[-1]
@@ -39,7 +40,7 @@ class VersionedTable:
 
     def version_path(self, label: str) -> str | None:
         """A complete version written under ``label``, if any."""
-        for lab, path in self._complete():
+        for lab, path in self.versions():
             if lab == label:
                 return path
         return None
@@ -54,7 +55,7 @@ class VersionedTable:
         return path
 
     def latest_path(self) -> str | None:
-        versions = self._complete()
+        versions = self.versions()
         return versions[-1][1] if versions else None
 
     def read_latest(self) -> DataFrame:
@@ -66,7 +67,7 @@ class VersionedTable:
     def read_all(self) -> DataFrame | None:
         """Every complete version, one per label, unioned (None when there is none)."""
         seen, paths = set(), []
-        for lab, path in self._complete():
+        for lab, path in self.versions():
             if lab not in seen:
                 seen.add(lab)
                 paths.append(path)
