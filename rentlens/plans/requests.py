@@ -97,6 +97,13 @@ def _answer_selections(selections: DataFrame, listings: DataFrame, bucket_width:
         F.explode_outer("_sizes").alias("size"),
         F.when(useful, F.sequence(first_bucket, last_bucket)).alias("_buckets"),
     ).select("_sel", "_requests", *SELECTION, "size", F.explode_outer("_buckets").alias("_bucket"))
+    # The join below multiplies rows (each selection-bucket meets up to
+    # bucket_width prices), which adaptive execution cannot see in the small
+    # input sizes; partitioning this side explicitly on the join keys, at the
+    # configured shuffle width, keeps that stage from being merged into a
+    # single task.
+    width = int(selections.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = wanted.repartition(width, "neighborhood", "size", "_bucket")
     w, c = wanted.alias("w"), counts.alias("c")
     joined = w.join(
         c,
