@@ -28,8 +28,8 @@ from rentlens.operators.stats import median_price_per_date, posts_per_date
 from rentlens.operators.enrich import enrich_listings
 from rentlens.schema import LISTING_SCHEMA, MIN_PRICE, PARSED_COLUMNS, RAW_POST_COLUMNS
 from rentlens.sources.store import ListingStore
+from rentlens.sources.tables import spread, stream_result_pages
 from rentlens.sources.versions import VersionedTable
-from rentlens.sources.tables import stream_result_pages
 
 BatchHook = Callable[[SparkSession, ListingStore, DataFrame, int], None]
 
@@ -42,6 +42,7 @@ def merge_micro_batch(
     spark: SparkSession, store: ListingStore, pages: DataFrame, batch_id: int, min_price: int = MIN_PRICE
 ) -> DataFrame:
     """Merge one micro-batch of pages into ``store``; returns the rows it adds."""
+    pages = spread(pages)
     rows = new_listings(X.classified_posts(pages, min_price), store.keys(), X.is_accepted()).select(*PARSED_COLUMNS)
     staged = store.stage_once(rows, _batch_label(batch_id))
     store.publish(staged, idempotent=True)
@@ -105,12 +106,37 @@ def stream_new_record_counts(store_root: str, spark: SparkSession) -> DataFrame:
 def median_refresher(stats_dir: str) -> BatchHook:
     """After each micro-batch, add a new version of the per-day medians of all
     rooms rows to the versioned table ``stats_dir`` (read it with
-    ``read_current``)."""
+    ``read_current``).
+
+    Only the (post_date, neighborhood) groups the batch added rows to can
+    change, so only those are recomputed, exactly, from all their rooms rows
+    (a semi join against the touched keys, which are batch-sized); every
+    other group is carried over from the previous version. The first
+    version is computed from the whole table.
+    """
 
     def refresh(spark: SparkSession, store: ListingStore, staged: DataFrame, batch_id: int) -> None:
+        table = VersionedTable(spark, stats_dir)
+        label = f"{batch_id:012d}"
+        if table.version_path(label):
+            return
+        cols = ["post_date", "neighborhood", "median_price"]
         rooms = enrich_listings(store.read("rooms"))
-        medians = median_price_per_date(rooms).select("post_date", "neighborhood", "median_price")
-        VersionedTable(spark, stats_dir).write(medians, f"{batch_id:012d}")
+        previous = table.latest_path()
+        if previous is None:
+            medians = median_price_per_date(rooms).select(*cols)
+        else:
+            keys = ["post_date", "neighborhood"]
+            touched = (
+                enrich_listings(staged.where(F.col("category") == "rooms"))
+                .select(*keys)
+                .where(F.col("post_date").isNotNull() & F.col("neighborhood").isNotNull())
+                .distinct()
+            )
+            recomputed = median_price_per_date(rooms.join(touched, keys, "left_semi")).select(*cols)
+            kept = spark.read.parquet(previous).join(touched, keys, "left_anti").select(*cols)
+            medians = kept.unionByName(recomputed)
+        table.write(medians, label)
 
     return refresh
 
@@ -137,7 +163,7 @@ def start_rejected_posts(
         label = f"{batch_id:012d}"
         if table.version_path(label):
             return
-        rejected = X.rejected(X.one_per_post(X.classified_posts(batch, min_price)))
+        rejected = X.rejected(X.one_per_post(X.classified_posts(spread(batch), min_price)))
         earlier = table.read_all()
         if earlier is not None:
             rejected = rejected.join(earlier.select("page_id", "pos"), ["page_id", "pos"], "left_anti")
