@@ -79,3 +79,24 @@ def test_dashboard_object_matches_functions(spark, sf001, scratch, mode):
     assert_same_rows(board.rent_distribution(), con, reference_sql("rent_distribution"))
     assert_same_rows(board.recent_posts(), con, reference_sql("recent_posts"))
     board.refresh(sf001).rows.unpersist()
+
+
+def test_written_snapshot_files_hold_narrow_neighborhood_ranges(spark, sf001, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from rentlens.plans.dashboard import Dashboard
+
+    Dashboard.written(spark, sf001, f"{scratch}/snap", files=8)
+    ranges = []
+    for f in sorted(glob.glob(f"{scratch}/snap/*.parquet")):
+        col = pq.read_table(f, columns=["neighborhood"]).column(0).to_pylist()
+        names = [n for n in col if n is not None]
+        if names:
+            ranges.append((min(names), max(names)))
+    assert len(ranges) >= 4
+    # Files cover consecutive, barely overlapping ranges, so a selection of
+    # a few names reads only the files whose range holds them.
+    for name in ("Kestrel Heights", "Alder Park", "Marrow Flats"):
+        assert sum(1 for lo, hi in ranges if lo <= name <= hi) <= 2
