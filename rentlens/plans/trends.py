@@ -100,6 +100,28 @@ def neighborhood_canonical_names(spark: SparkSession, tables_dir: str, table: st
     return spellings.select("neighborhood", "folded", "posts", best.alias("canonical"))
 
 
+def canonical_neighborhood_prices(spark: SparkSession, tables_dir: str, table: str = "rooms") -> DataFrame:
+    """All-time posts, median and mean rent per canonical neighborhood name.
+
+    Rows take the canonical spelling of their variant group (see
+    ``neighborhood_canonical_names``) through a join that splits hot
+    neighborhoods across tasks, then aggregate per canonical name; figures
+    are rounded to whole dollars, halves to even.
+    """
+    rows = non_null(read_listings(spark, tables_dir, table), "neighborhood").select("id", "neighborhood", "post_price")
+    names = neighborhood_canonical_names(spark, tables_dir, table).select("neighborhood", "posts", "canonical")
+    return (
+        join_key_stats(rows, names, "neighborhood", "posts", ["id"])
+        .groupBy(F.col("canonical").alias("neighborhood"))
+        .agg(
+            F.count_distinct("neighborhood").alias("spellings"),
+            F.count(F.lit(1)).alias("posts"),
+            whole_dollars(exact_median(F.col("post_price"))).alias("median_price"),
+            whole_dollars(F.avg("post_price")).alias("mean_price"),
+        )
+    )
+
+
 def price_outlier_report(spark: SparkSession, tables_dir: str, table: str = "rooms", k: float = 1.5) -> DataFrame:
     """Rows priced outside their neighborhood's fences q1 - k*IQR .. q3 + k*IQR.
 

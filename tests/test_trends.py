@@ -12,6 +12,7 @@ QUERIES = [
     "price_outlier_report",
     "rent_without_outliers",
     "neighborhood_canonical_names",
+    "canonical_neighborhood_prices",
 ]
 
 
