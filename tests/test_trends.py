@@ -22,3 +22,19 @@ def test_matches_reference(spark, test_data_root, which, name):
     d = f"{test_data_root}/{which}"
     n = assert_same_rows(getattr(trends, name)(spark, d), duck(d), reference_sql(name))
     assert n > 0
+
+
+def test_week_start_is_monday_in_any_session_zone(spark, sf001):
+    from tests.compare import rows_of_spark
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("Pacific/Kiritimati", "America/Santiago", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = trends.weekly_median_trend(spark, sf001)
+            assert all(r["week_start"].weekday() == 0 for r in df.select("week_start").distinct().collect())
+            results.append(rows_of_spark(df))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
