@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rentlens.llm.tables import id_and_text, public_id, read_table, slices, stored, utf8
 from rentlens.llm.words import ALPHANUMERIC, find_words, hash_words, mix
@@ -88,7 +89,7 @@ def build(items: list[tuple[int, str]], size: int = WINDOW) -> list[Windows]:
     return [Windows(windows, length) for length, windows in sorted(by_length.items())]
 
 
-def _search(shared):
+def _search(shared, keep_text: bool):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = shared.value
         for batch in batches:
@@ -117,13 +118,14 @@ def _search(shared):
                     counts.append(len(own))
                     spans.append([{"first": a, "last": b - 1} for a, b in zip(edge[::2], edge[1::2], strict=True)])
                     items.append(sorted(of.get(doc, set()) | set(known)))
-            kept = [batch["doc_id"], batch["text"], pa.array(counts, pa.int64()), pa.array(spans, batch["hits"].type), pa.array(items, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(kept, ["doc_id", "text", "n_words", "hits", "items"])
+            rest = batch.drop_columns(["n_words", "hits", "items", *([] if keep_text else ["text"])])
+            new = [pa.array(counts, pa.int64()), pa.array(spans, batch["hits"].type), pa.array(items, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*rest.columns, *new], [*rest.schema.names, "n_words", "hits", "items"])
 
     return search
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, most_chars: int = 50_000_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, most_chars: int = 50_000_000, id_column: str = "doc_id", text_column: str = "text", carry: bool = False) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit``, ``hits`` and ``items`` of every row of ``docs``.
 
     ``hits`` are the ranges of word positions that lie in an occurrence of a
@@ -134,19 +136,23 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, most_chars: int = 50_0
 
     The search tables go to every executor. Their size is checked: a benchmark
     of more than ``most_chars`` characters is searched for in several passes.
+    With ``carry``, ``text`` and the other columns, in ``doc``, come along.
     """
     spark = docs.sparkSession
     tests = benchmark.select(F.col("item_id").cast("long"), "text").dropna()
     passes = max(1, -(-(tests.agg(F.sum(F.length("text"))).first()[0] or 0) // most_chars))
-    kind = "doc_id long, text string, n_words long, hits array<struct<first: long, last: long>>, items array<long>"
-    found = id_and_text(docs, id_column, text_column).selectExpr("doc_id", "text", "0L n_words", "cast(array() as array<struct<first: long, last: long>>) hits", "cast(array() as array<long>) items")
+    found = id_and_text(docs, id_column, text_column, carry).withColumns(
+        {"n_words": F.lit(0).cast("long"), "hits": F.array().cast("array<struct<first: long, last: long>>"), "items": F.array().cast("array<long>")}
+    )
     for k in range(passes):
         part = tests.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
-        found = found.mapInArrow(_search(spark.sparkContext.broadcast(build(part))), kind)
+        keep_text = carry or k < passes - 1
+        kind = StructType([f for f in found.schema if keep_text or f.name != "text"])
+        found = found.mapInArrow(_search(spark.sparkContext.broadcast(build(part)), keep_text), kind)
         if k < passes - 1:
             found = stored(found, "searched")
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, x: n + x["last"] - x["first"] + 1)
-    return found.select(public_id().alias("doc_id"), "n_words", n_hit.alias("n_hit"), "hits", "items")
+    return found.withColumn("doc_id", public_id()).withColumn("n_hit", n_hit)
 
 
 def contaminated(found: DataFrame):

@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rentlens.llm.tables import id_and_text, public_id, read_table, stored
 
@@ -133,7 +134,7 @@ def _rewrite(least: int):
     return rewrite
 
 
-def drop_repeated_lines(docs: DataFrame, least_chars: int = 10, filter_bits: int = 1 << 26, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_chars: int = 10, filter_bits: int = 1 << 26, id_column: str = "doc_id", text_column: str = "text", carry: bool = False) -> DataFrame:
     """``doc_id``, ``text`` without the lines that an earlier document holds, ``n_lines`` and ``n_dropped``.
 
     Lines are equal if they are so without blanks at the ends and with A-Z in
@@ -145,7 +146,7 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10, filter_bits: int
 
     The filters take ``filter_bits`` bits each, whatever the input: with far
     more distinct lines than that, more lines are shuffled, and the result is
-    the same.
+    the same. With ``carry``, ``doc`` holds the other columns of ``docs``.
     """
     rows = id_and_text(docs, id_column, text_column)
     spark = docs.sparkSession
@@ -160,7 +161,9 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10, filter_bits: int
     suspects = stored(rows.mapInArrow(_suspects(seen, least_chars), "doc_id long, key binary"), "suspected-lines")
     first = suspects.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first <> last")
     drop = suspects.join(first, "key").filter("doc_id <> first").groupBy("doc_id").agg(F.collect_set("key").alias("drop"))
-    kept = rows.join(drop, "doc_id", "left").mapInArrow(_rewrite(least_chars), "doc_id long, text string, n_lines long, n_dropped long")
+    whole = id_and_text(docs, id_column, text_column, carry)
+    kind = StructType([f for f in whole.schema if f.name != "text"]).add("text", "string").add("n_lines", "long").add("n_dropped", "long")
+    kept = whole.join(drop, "doc_id", "left").mapInArrow(_rewrite(least_chars), kind)
     return kept.withColumn("doc_id", public_id())
 
 

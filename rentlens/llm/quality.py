@@ -23,8 +23,8 @@ FLOORS = {"symbols": 0.05, "word_length": 0.12, "repeats": 0.1, "lines": 0.15}
 NAMES = tuple(FLOORS)
 #: Share of a group's documents that the estimate rests on.
 CORE = 0.75
-#: Median of the chi-squared distribution with four degrees of freedom.
-MEDIAN = 3.357
+#: Squared distance that one in a million documents exceeds if its group is normally distributed.
+LIMIT = 33.4
 #: Groups with fewer documents are judged by the fixed rules alone.
 LEAST_GROUP = 30
 
@@ -61,9 +61,9 @@ def text_statistics(text: Column) -> Column:
     ))
 
 
-def _vector(words: str = "n_words") -> dict[str, Column]:
+def _vector() -> dict[str, Column]:
     """Transformed statistics: shares by square root, which evens out their spread."""
-    n = F.greatest(F.col(words), F.lit(1))
+    n = F.greatest("n_words", F.lit(1))
     return {
         "symbols": F.sqrt(F.col("n_symbols") / F.greatest("word_chars", F.lit(1))),
         "word_length": F.log1p(F.col("word_chars") / n),
@@ -72,7 +72,7 @@ def _vector(words: str = "n_words") -> dict[str, Column]:
     }
 
 
-def _distance(fit: str = "") -> Column:
+def _distance() -> Column:
     """Squared Mahalanobis distance by forward substitution in the factor ``l_row_column``."""
     solved: list[Column] = []
     for i, name in enumerate(NAMES):
@@ -114,8 +114,8 @@ def _estimate(vectors: DataFrame, steps: int) -> DataFrame:
     return fit
 
 
-def judge_quality(docs: DataFrame, limit: float = 60.0, steps: int = 3, id_column: str = "doc_id", text_column: str = "text", group_columns: tuple[str, ...] = ("lang", "source")) -> DataFrame:
-    """All columns of ``docs`` in ``doc``, the text's ``stats``, ``base_failed``, ``distance`` and ``kept``.
+def judge_quality(docs: DataFrame, limit: float = LIMIT, steps: int = 3, text_column: str = "text", group_columns: tuple[str, ...] = ("lang", "source"), carry: tuple[str, ...] | None = None) -> DataFrame:
+    """The columns ``carry`` (all by default) in ``doc``, the text's ``stats``, ``base_failed``, ``distance`` and ``kept``.
 
     ``limit`` is the squared distance beyond which a document is an outlier. A
     null text has no words and fails the fixed rules, as does every text of
@@ -124,7 +124,7 @@ def judge_quality(docs: DataFrame, limit: float = 60.0, steps: int = 3, id_colum
     in groups of fewer than 30 documents, which are judged by the rules alone.
     """
     kind = F.xxhash64(*(F.coalesce(docs[c].cast("string"), F.lit("\0")) for c in group_columns))
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns if c != text_column)).alias("doc"), kind.alias("kind"), text_statistics(F.coalesce(docs[text_column], F.lit(""))).alias("stats"))
+    rows = docs.select(F.struct(*(docs[c] for c in carry or docs.columns)).alias("doc"), kind.alias("kind"), text_statistics(F.coalesce(docs[text_column], F.lit(""))).alias("stats"))
     failed = (F.col("stats.n_words") < 50) | (F.col("stats.n_repeat_words") * 100 > F.col("stats.n_words") * 50)
     rows = stored(rows.select("*", failed.alias("base_failed")), "text-statistics")
     vectors = rows.select("*", "stats.*").select("doc", "kind", "stats", "base_failed", *(v.alias(k) for k, v in _vector().items()))
@@ -136,4 +136,4 @@ def judge_quality(docs: DataFrame, limit: float = 60.0, steps: int = 3, id_colum
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and verdict for every document of the corpus."""
-    return judge_quality(read_table(spark, tables_dir, "documents")).select("doc.doc_id", "stats.*", "base_failed", "distance", "kept")
+    return judge_quality(read_table(spark, tables_dir, "documents"), carry=("doc_id",)).select("doc.doc_id", "stats.*", "base_failed", "distance", "kept")

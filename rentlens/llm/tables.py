@@ -30,12 +30,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id`` and ``text`` alone, without nulls: ``NO_ID`` and the empty text stand for them."""
-    return docs.select(
-        F.coalesce(docs[id_column].cast("long"), F.lit(NO_ID)).alias("doc_id"),
-        F.coalesce(docs[text_column], F.lit("")).alias("text"),
-    )
+def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carry: bool = False) -> DataFrame:
+    """``doc_id`` and ``text`` alone, without nulls: ``NO_ID`` and the empty text stand for them.
+
+    With ``carry``, ``doc`` holds all columns but the text as they were given.
+    """
+    rest = [F.struct(*(docs[c] for c in docs.columns if c != text_column)).alias("doc")] if carry else []
+    return docs.select(F.coalesce(docs[id_column].cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce(docs[text_column], F.lit("")).alias("text"), *rest)
+
+
+def carried(df: DataFrame, columns: list[str], text_column: str = "text") -> DataFrame:
+    """The given ``columns`` again, from ``doc`` and the text that ``df`` has now."""
+    return df.select(*(df["text"].alias(c) if c == text_column else df["doc"][c].alias(c) for c in columns))
 
 
 def public_id(column: str = "doc_id"):
