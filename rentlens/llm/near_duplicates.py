@@ -5,14 +5,16 @@ sets overlap by at least the wanted share (intersection over union) are
 linked; a link is only made after both whole sets have been compared.
 
 1. One pass over the texts keeps, for each document, the lowest two bits of
-   192 minima, packed into six longs, and 38 band keys of five minima each.
+   384 minima, packed into twelve longs, and 38 band keys of five minima each.
    Two sets that overlap by 0.75 share a band with probability 0.99997.
 2. Equal sets are folded into the one with the smallest id.
-3. In every band bucket the documents are first compared with the smallest one
-   alone. Only where a bucket still holds several components are the others
-   compared with documents of other components, the most similar first, until
-   no candidate is left. So a group of thousands of copies costs links, not
-   pairs, and no partner is left out.
+3. Every band bucket has a hub, the member that shares most buckets with
+   others: among edited copies, the one closest to all. Buckets with the same
+   hub form a family. Documents are first compared with their hubs alone; only
+   those that this leaves in another component than their hub are compared with
+   the rest of the family, first with the most similar, then with all others.
+   So a group of thousands of copies costs links, not pairs, and no partner is
+   left out.
 4. Similarity is estimated by counting equal pairs of bits, corrected for those
    that agree by chance; pairs far below the threshold are dropped, the rest
    are confirmed on the full sets.
@@ -28,15 +30,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlens.llm.components import connected_components
-from rentlens.llm.tables import id_and_text, public_id, read_table, slices, stored, utf8
+from rentlens.llm.tables import NO_ID, id_and_text, public_id, read_table, slices, stored, utf8
 from rentlens.llm.words import NOT_BLANK, find_words, hash_runs, hash_words, mix
 
 WORDS = 5
-MINIMA = 192
+MINIMA = 384
 BAND = 5
+BANDS = 38
 LONGS = MINIMA * 2 // 64
-#: The estimate's standard error is under 0.04; pairs over four of them too low are not compared.
-SLACK = 0.16
+#: The estimate's standard error is under 0.027; pairs over four of them too low are not compared.
+SLACK = 0.11
 
 _rng = np.random.default_rng(5)
 _FACTORS = _rng.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -67,7 +70,6 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    width = MINIMA // BAND
     places = np.arange(32, dtype=np.uint64) * np.uint64(2)
     for batch in batches:
         ids, sizes, sums, folds, minima = [], [], [], [], []
@@ -82,9 +84,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         m = np.array(minima, np.uint64)
         bits = ((m & np.uint64(3)).reshape(len(m), LONGS, 32) << places).sum(axis=2, dtype=np.uint64)
-        keys = np.broadcast_to(np.arange(width, dtype=np.uint64), (len(m), width)).copy()
+        keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(m), BANDS)).copy()
         for k in range(BAND):
-            keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + m[:, k : width * BAND : BAND])
+            keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + m[:, k : BANDS * BAND : BAND])
         lists = lambda x: pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.reshape(-1).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), np.array(sums, np.uint64).view(np.int64), np.array(folds, np.uint64).view(np.int64), lists(bits), lists(keys)],
@@ -107,12 +109,17 @@ def _estimate(x: str, y: str):
     return F.expr(f"(1 - ({unequal}) / {MINIMA} - 0.25) / 0.75")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets overlap by at least ``percent``."""
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sizes ``m`` and ``n`` of the whole sets of ``a`` and ``b``, and how much they share."""
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("s"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("t"))
-    shared = pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", F.size(F.array_intersect("s", "t")).alias("both"), (F.size("s") + F.size("t")).alias("all"))
-    return shared.filter(F.col("both") * 100 >= (F.col("all") - F.col("both")) * percent).select("a", "b")
+    found = pairs.select("a", "b").join(first, "a").join(second, "b")
+    return found.select("a", "b", F.size("s").alias("m"), F.size("t").alias("n"), F.size(F.array_intersect("s", "t")).alias("shared"))
+
+
+def _enough(shared: str, sizes: str, percent: int):
+    """Whether two sets of ``sizes`` together that share so much are similar enough."""
+    return F.expr(f"100L * ({shared}) >= {percent}L * ({sizes} - ({shared}))")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -131,34 +138,42 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     one = stored(one, "distinct-sets")
 
     bucket = Window.partitionBy("key")
-    buckets = one.select("doc", F.explode("bands").alias("key")).withColumn("hub", F.min("doc").over(bucket)).withColumn("last", F.max("doc").over(bucket))
-    buckets = stored(buckets.filter("hub <> last").select("key", "doc", "hub"), "buckets")
+    shared = one.select("doc", F.explode("bands").alias("key")).select("*", F.min("doc").over(bucket).alias("first"), F.max("doc").over(bucket).alias("last"), F.count("*").over(bucket).alias("members"))
+    shared = stored(shared.filter("first <> last").select("key", "doc", "members"), "buckets")
+    weights = shared.groupBy("doc").agg(F.sum("members").alias("weight"))
+    hubs = shared.join(weights, "doc").groupBy("key").agg(F.max(F.struct("weight", "doc"))["doc"].alias("hub"))
+    stars = families = stored(shared.join(hubs, "key").select("hub", "doc").distinct(), "stars")
+    for _ in range(2):  # families whose hubs share a bucket become one, so that few pairs are in several
+        ranked = families.join(weights.toDF("hub", "weight"), "hub").groupBy("doc").agg(F.max(F.struct("weight", "hub"))["hub"].alias("top"))
+        families = families.join(ranked.withColumnRenamed("doc", "hub"), "hub").select(F.col("top").alias("hub"), "doc").distinct()
+    families = stored(families, "families")
     bits = one.select("doc", "bits")
-    texts = rows.join(buckets.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = rows.join(families.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = stored(texts.mapInArrow(_shingles, "doc_id long, shingles array<long>").distinct(), "shingle-sets")
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        found = pairs.join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b")
-        return found.select("a", "b", _estimate("x", "y").alias("near")).filter(F.col("near") >= percent / 100 - SLACK)
-
-    stars = buckets.filter("doc <> hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
-    links = _linked(similar(stars), sets, percent).checkpoint()
-    seen, most = stars, 1
-    while True:
-        components = connected_components(links).checkpoint()
-        placed = buckets.join(components, buckets["doc"] == components["node"], "left").select("key", "doc", F.coalesce("component", "doc").alias("c"))
-        mixed = placed.withColumn("lead", F.min("c").over(bucket)).withColumn("tail", F.max("c").over(bucket)).filter("lead <> tail").join(bits, "doc").checkpoint()
-        x, y = mixed.filter("c <> lead").alias("x"), mixed.alias("y")
-        near = _estimate("x.bits", "y.bits")
-        open_pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.c") != F.col("y.c")) & (near >= percent / 100 - SLACK))
-        open_pairs = open_pairs.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"), F.col("x.doc").alias("doc"), F.col("y.c").alias("other"), near.alias("near"))
-        open_pairs = open_pairs.distinct().join(seen, ["a", "b"], "left_anti")
+    hubs = _overlaps(stars.union(families).filter("doc <> hub").toDF("a", "b").distinct(), sets).checkpoint()
+    links = hubs.filter(_enough("shared", "m + n", percent)).select("a", "b")
+    members = hubs.select(F.col("a").alias("hub"), F.col("b").alias("doc"), "n", "shared").join(families, ["hub", "doc"]).join(bits, "doc")
+    # Two members share at most what both share with the hub, and the smaller of their remainders.
+    most_shared = "least(x.shared, y.shared) + least(x.n - x.shared, y.n - y.shared)"
+    near = _estimate("x.bits", "y.bits")
+    components = connected_components(links).checkpoint()
+    compared = None
+    for most in (8, NO_ID):  # most of what is linked at all is found among the nearest; then all others
+        of_doc, of_hub = components.toDF("doc", "c"), components.toDF("hub", "h")
+        placed = members.join(of_doc, "doc", "left").join(of_hub, "hub", "left").withColumns({"c": F.coalesce("c", "doc"), "h": F.coalesce("h", "hub")})
+        candidates = placed.filter("c <> h").alias("x").join(
+            placed.alias("y"), (F.col("x.hub") == F.col("y.hub")) & (F.col("x.c") != F.col("y.c")) & _enough(most_shared, "x.n + y.n", percent) & (near >= percent / 100 - SLACK)
+        )
+        candidates = candidates.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"), F.col("x.doc").alias("doc"), F.col("y.c").alias("other"), near.alias("near"))
+        if compared is not None:
+            candidates = candidates.join(compared, ["a", "b"], "left_anti")
         best = Window.partitionBy("doc", "other").orderBy(F.desc("near"), "a", "b")
-        chosen = open_pairs.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most).select("a", "b").distinct().checkpoint()
-        if chosen.isEmpty():
-            break
-        links = links.union(_linked(chosen, sets, percent)).checkpoint()
-        seen, most = seen.union(chosen), most * 8
+        chosen = candidates.distinct().withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most).select("a", "b").distinct().checkpoint()
+        found = _overlaps(chosen, sets).filter(_enough("shared", "m + n", percent)).select("a", "b").checkpoint()
+        if not found.isEmpty():
+            components = connected_components(components.select("node", "component").toDF("a", "b").union(found)).checkpoint()
+        compared = chosen
 
     place = one.select(*same, "doc").join(components, one["doc"] == components["node"], "left").select(*same, F.coalesce("component", "doc").alias("component"))
     return sketches.select("doc_id", *same).join(place, same, "left").select(
