@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,18 +14,10 @@ from pyspark.sql import functions as F
 UNICODE_SPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]"
 
 
-# Named character references decoded, as (reference, character); "&amp;"
-# is decoded last so that "&amp;lt;" becomes "&lt;", not "<".
-NAMED_REFERENCES = [
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&nbsp;", "\u00a0"),
-    ("&amp;", "&"),
-]
+# The named references that pages mostly use; the others are looked up in the standard table.
+COMMON_REFERENCES = {"amp": "&", "quot": '"', "lt": "<", "gt": ">", "apos": "'", "nbsp": "\u00a0"}
 
-_NUMERIC_REF = r"&#[0-9]{1,8};|&#[xX][0-9a-fA-F]{1,8};"
+_REFERENCE = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 
 
 def _code_point_text(ref: Column) -> Column:
@@ -33,33 +28,34 @@ def _code_point_text(ref: Column) -> Column:
     """
     is_hex = ref.startswith("&#x") | ref.startswith("&#X")
     digits = F.regexp_extract(ref, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
-    cp = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).cast("long")
+    short = F.regexp_replace(digits, "^0+(?=.)", "")
+    cp = F.when(F.length(short) > 8, F.lit(0)).otherwise(F.when(is_hex, F.conv(short, 16, 10)).otherwise(short).cast("long"))
     valid = (cp > 0) & (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
     char = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
     return F.when(valid, char).otherwise(F.lit("\ufffd"))
 
 
-def _decode_numeric(text: Column) -> Column:
-    # The text between references, and the references, interleaved again
-    # with each reference replaced by its character.
-    pieces = F.split(text, _NUMERIC_REF, -1)
-    refs = F.transform(F.regexp_extract_all(text, F.lit("(" + _NUMERIC_REF + ")"), F.lit(1)), _code_point_text)
-    return F.array_join(
-        F.zip_with(pieces, refs, lambda p, r: F.concat(p, F.coalesce(r, F.lit("")))), ""
-    )
+def _reference_text(ref: Column) -> Column:
+    """What one reference stands for; an unknown name stays as written."""
+    name = F.substring(ref, 2, 64)
+    found = F.when(ref.startswith("&#"), _code_point_text(ref))
+    for common, char in COMMON_REFERENCES.items():
+        found = found.when(ref == f"&{common};", F.lit(char))
+    every = F.from_json(F.lit(json.dumps({k: v for k, v in html5.items() if k.endswith(";")})), "map<string,string>")
+    return found.otherwise(F.coalesce(F.try_element_at(every, name), ref))
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode HTML character references: numeric (decimal and hex) and the
-    named ones in ``NAMED_REFERENCES``. Other named references stay as written.
+    """Decode HTML character references, numeric and named, each once.
 
-    Built from deterministic Spark functions only; text without "&" is
-    returned untouched.
+    The text between references, and the references, are put together again
+    with each reference replaced. Built from deterministic Spark functions
+    only; text without a reference is returned untouched.
     """
-    decoded = F.when(text.rlike(_NUMERIC_REF), _decode_numeric(text)).otherwise(text)
-    for ref, char in NAMED_REFERENCES:
-        decoded = F.replace(decoded, F.lit(ref), F.lit(char))
-    return F.when(text.contains("&"), decoded).otherwise(text)
+    pieces = F.split(text, _REFERENCE, -1)
+    refs = F.transform(F.regexp_extract_all(text, F.lit("(" + _REFERENCE + ")"), F.lit(1)), _reference_text)
+    joined = F.array_join(F.zip_with(pieces, refs, lambda p, r: F.concat(p, F.coalesce(r, F.lit("")))), "")
+    return F.when(text.rlike(_REFERENCE), joined).otherwise(text)
 
 
 def strip_parentheses(text: Column) -> Column:

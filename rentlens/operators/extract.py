@@ -1,7 +1,7 @@
 """Posts and their fields from saved search-result pages.
 
 Everything runs as JVM regular expressions inside the scan stage; pages are
-never shuffled. A page is cleaned of comments and script/style text, split
+never shuffled by key. A page is cleaned of comments and script/style text, split
 into its ``li`` elements whose class has the token ``result-row`` (in
 document order), and each post's fields are taken from the first matching
 element inside it:
@@ -47,58 +47,61 @@ REJECT_REASONS = [
     "below_floor",
 ]
 
-_COMMENT = r"(?s)<!--(?:[^-]|-(?!->))*(?:-->|$)"
-_SCRIPT = r"(?is)<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)"
+# Comments, scripts and styles go in one pass, so that a marker of one inside
+# another means nothing. Repetitions are possessive or of single characters:
+# the engine then needs no stack for them, however long the markup.
+_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\z)"
+_ATTRIBUTES = "(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+"
 
 
-def _text_until(stop: str) -> str:
+def _element(name: str) -> str:
+    """A whole element without another of its name inside."""
+    return rf"<{name}\b[^<]*+(?:<(?!/?{name}\b)[^<]*+)*+</{name}\s*>"
+
+
+def _text_until(stop: str, inner: str) -> str:
     """Text up to, not including, the first tag matching ``stop`` (a lookahead
-    body placed after "<"). Written as an unrolled loop so the engine tests
-    ``stop`` only at "<" instead of after every character."""
-    return r"[^<]*(?:<(?!" + stop + r")[^<]*)*"
+    body placed after "<"); elements named ``inner`` are passed over whole."""
+    return r"[^<]*+(?:(?:" + _element(inner) + r"|<(?!" + stop + r"))[^<]*+)*+"
+
+
+def _class(value: str) -> str:
+    """Lookahead body: the tag's class attribute is ``value``, in this case of letters."""
+    other = "(?:\\s+(?!class[\\s=])[^\\s=>\"']++(?:\\s*=\\s*(?:\"[^\"]*+\"|'[^']*+'|[^\\s>\"']++))?+)*+"
+    return other + "\\s+class\\s*=\\s*(?-i:" + value + ")"
 
 
 def _class_token(token: str) -> str:
     """Lookahead body: the tag has a class attribute holding ``token``."""
-    dq = '"(?:[^"]*\\s)?{t}(?:\\s[^"]*)?"'.format(t=token)
-    sq = "'(?:[^']*\\s)?{t}(?:\\s[^']*)?'".format(t=token)
-    bare = "{t}(?=[\\s/>])".format(t=token)
-    return "[^>]*\\sclass\\s*=\\s*(?:" + dq + "|" + sq + "|" + bare + ")"
+    return _class('"(?:[^"]*\\s)?{t}(?:\\s[^"]*)?"|\'(?:[^\']*\\s)?{t}(?:\\s[^\']*)?\'|{t}(?=[\\s/>])'.format(t=token))
 
 
 def _class_exact(value: str) -> str:
     """Lookahead body: the tag's class attribute is exactly ``value``."""
-    return "[^>]*\\sclass\\s*=\\s*(?:\"" + value + "\"|'" + value + "')(?=[\\s/>])"
+    return _class("\"" + value + "\"|'" + value + "'") + "(?=[\\s/>])"
 
 
 # One post: the body of an li with class token result-row, up to its end tag
 # (or the next li / end of list when the end tag is missing).
 POST_PATTERN = (
-    r"(?is)<li\b(?=" + _class_token("result-row") + r")[^>]*>("
-    + _text_until(r"/li\s*>|li\b|/ul\s*>|/ol\s*>")
-    + r")"
+    r"(?is)<li\b(?=" + _class_token("result-row") + ")" + _ATTRIBUTES + ">("
+    + _text_until(r"/li\s*>|li\b|/ul\s*>|/ol\s*>", "[uo]l") + ")"
 )
 # Each field pattern captures from just before the element's first
 # significant character, so group 1 is "" exactly when the element is
 # missing; one scan of the post gives both presence and value.
-TIME_TAG = r"(?is)<time\b(?=" + _class_token("result-date") + r")([^>]*>)"
-HOOD_SPAN = (
-    r"(?is)<span\b(?=" + _class_token("result-hood") + r")[^>]*(>" + _text_until(r"/span\s*>") + r")</span\s*>"
-)
-TITLE_ANCHOR = (
-    r"(?is)<a\b(?=" + _class_exact("result-title hdrlnk") + r")([^>]*>" + _text_until(r"/a\s*>") + r")</a\s*>"
-)
-FIRST_ANCHOR = r"(?is)<a\b[^>]*(>" + _text_until(r"/a\s*>") + r")</a\s*>"
+TIME_TAG = r"(?is)<time\b(?=" + _class_token("result-date") + ")(" + _ATTRIBUTES + ">)"
+HOOD_SPAN = r"(?is)<span\b(?=" + _class_token("result-hood") + ")" + _ATTRIBUTES + "(>" + _text_until(r"/span\s*>", "span") + r")</span\s*>"
+TITLE_ANCHOR = r"(?is)<a\b(?=" + _class_exact("result-title hdrlnk") + ")(" + _ATTRIBUTES + ">" + _text_until(r"/a\s*>", "a") + r")</a\s*>"
+FIRST_ANCHOR = r"(?is)<a\b" + _ATTRIBUTES + "(>" + _text_until(r"/a\s*>", "a") + r")</a\s*>"
 
 
 def clean_html(html: Column) -> Column:
     """Page markup without comments and script or style text.
 
-    Each removal pass runs only on pages that contain its opening marker.
+    Pages without an opening marker are left as they are.
     """
-    no_comments = F.when(html.contains("<!--"), F.regexp_replace(html, _COMMENT, "")).otherwise(html)
-    has_script = F.lower(no_comments).rlike("<(script|style)")
-    return F.when(has_script, F.regexp_replace(no_comments, _SCRIPT, "")).otherwise(no_comments)
+    return F.when(html.rlike("(?i)<(?:!--|script|style)"), F.regexp_replace(html, _HIDDEN, "")).otherwise(html)
 
 
 def post_bodies(html: Column) -> Column:
@@ -108,7 +111,7 @@ def post_bodies(html: Column) -> Column:
 
 def _after_first_gt(text: Column) -> Column:
     """Everything after the first ">" (the element's content)."""
-    return F.regexp_replace(text, r"^[^>]*>", "")
+    return F.regexp_replace(text, "^" + _ATTRIBUTES + ">", "")
 
 
 def explode_posts(pages: DataFrame) -> DataFrame:
@@ -134,7 +137,7 @@ def explode_posts(pages: DataFrame) -> DataFrame:
 
 
 def _strip_tags(fragment: Column) -> Column:
-    return F.regexp_replace(fragment, r"<[^>]*>", "")
+    return F.regexp_replace(fragment, "</?[A-Za-z]" + _ATTRIBUTES + ">", "")
 
 
 def _attribute_raw(tag: Column, name: str) -> Column:
@@ -171,7 +174,7 @@ def post_fields(posts: DataFrame) -> DataFrame:
         F.when(has_title, _strip_tags(_after_first_gt(F.col("_title")))).alias("_title_text"),
         F.when(
             has_title,
-            _attribute_raw(F.concat(F.lit(" "), F.substring_index(F.col("_title"), ">", 1), F.lit(">")), "href"),
+            _attribute_raw(F.concat(F.lit(" "), F.regexp_extract(F.col("_title"), "^" + _ATTRIBUTES + ">", 0)), "href"),
         ).alias("_href"),
         F.when(F.col("_a") != "", _strip_tags(_after_first_gt(F.col("_a")))).alias("_price_text"),
     )

@@ -30,13 +30,14 @@ class VersionedTable:
         self.base = base.rstrip("/")
 
     def versions(self) -> list[tuple[str, str]]:
-        """(label, path) of every complete version, oldest label first."""
+        """(label, path) of every complete version, in the order they were added."""
         out = []
         for p in child_paths(self.spark, self.base):
             name = p.rstrip("/").rsplit("/", 1)[-1]
             if name.startswith("v-") and path_exists(self.spark, p + "/_SUCCESS"):
-                out.append((name[2:].rsplit("-", 1)[0], p))
-        return sorted(out)
+                number, label = name[2:].rsplit("-", 1)[0].split("-", 1)
+                out.append((int(number), label, p))
+        return [(label, p) for _, label, p in sorted(out)]
 
     def version_path(self, label: str) -> str | None:
         """A complete version written under ``label``, if any."""
@@ -47,10 +48,11 @@ class VersionedTable:
 
     def write(self, df: DataFrame, label: str) -> str:
         """Add ``df`` as version ``label`` unless one is complete already; returns its path."""
-        existing = self.version_path(label)
-        if existing:
-            return existing
-        path = f"{self.base}/v-{label}-{uuid.uuid4().hex[:8]}"
+        versions = self.versions()
+        for known, path in versions:
+            if known == label:
+                return path
+        path = f"{self.base}/v-{len(versions):09d}-{label}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path
 

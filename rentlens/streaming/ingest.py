@@ -34,8 +34,10 @@ from rentlens.sources.versions import VersionedTable
 BatchHook = Callable[[SparkSession, ListingStore, DataFrame, int], None]
 
 
-def _batch_label(batch_id: int) -> str:
-    return f"stream-{batch_id:012d}"
+def _label(spark: SparkSession, batch_id: int) -> str:
+    """Names a micro-batch: batch numbers begin anew with each checkpoint, the stream's id is its own."""
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    return f"{stream}-{batch_id:012d}"
 
 
 def merge_micro_batch(
@@ -44,7 +46,7 @@ def merge_micro_batch(
     """Merge one micro-batch of pages into ``store``; returns the rows it adds."""
     pages = spread(pages)
     rows = new_listings(X.classified_posts(pages, min_price), store.keys(), X.is_accepted()).select(*PARSED_COLUMNS)
-    staged = store.stage_once(rows, _batch_label(batch_id))
+    staged = store.stage_once(rows, f"stream-{_label(spark, batch_id)}")
     store.publish(staged, idempotent=True)
     return staged
 
@@ -117,7 +119,7 @@ def median_refresher(stats_dir: str) -> BatchHook:
 
     def refresh(spark: SparkSession, store: ListingStore, staged: DataFrame, batch_id: int) -> None:
         table = VersionedTable(spark, stats_dir)
-        label = f"{batch_id:012d}"
+        label = _label(spark, batch_id)
         if table.version_path(label):
             return
         cols = ["post_date", "neighborhood", "median_price"]
@@ -160,7 +162,7 @@ def start_rejected_posts(
     table = VersionedTable(spark, quarantine_dir)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        label = f"{batch_id:012d}"
+        label = _label(spark, batch_id)
         if table.version_path(label):
             return
         rejected = X.rejected(X.one_per_post(X.classified_posts(spread(batch), min_price)))
@@ -206,7 +208,7 @@ def start_daily_post_counts(
     table = VersionedTable(spark, counts_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.select("post_date", "neighborhood", "posts"), f"{batch_id:012d}")
+        table.write(batch.select("post_date", "neighborhood", "posts"), _label(spark, batch_id))
 
     return (
         counts.writeStream.outputMode("complete")
