@@ -9,10 +9,11 @@ linked; a link is only made after both whole sets have been compared.
    Two sets that overlap by 0.75 share a band with probability 0.99997.
 2. Equal sets are folded into the one with the smallest id.
 3. Every band bucket has a hub, the member that shares most buckets with
-   others: among edited copies, the one closest to all. Buckets with the same
-   hub form a family. Documents are first compared with their hubs alone; only
-   those that this leaves in another component than their hub are compared with
-   the rest of the family, first with the most similar, then with all others.
+   others: among edited copies, the one closest to all, and of several the one
+   with the smallest id, as originals mostly come first. Buckets with the same
+   hub form a family. Documents are first compared with their hubs alone. One
+   that is not linked to its hub can only be linked to members that differ from
+   the hub in the same shingles; they are found by those, see ``_differences``.
    So a group of thousands of copies costs links, not pairs, and no partner is
    left out.
 4. Similarity is estimated by counting equal pairs of bits, corrected for those
@@ -122,6 +123,58 @@ def _enough(shared: str, sizes: str, percent: int):
     return F.expr(f"100L * ({shared}) >= {percent}L * ({sizes} - ({shared}))")
 
 
+def _placed(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with the component of each document column, as ``c1``, ``c2``."""
+    for n, column in enumerate(columns, 1):
+        rows = rows.join(components.toDF(column, f"c{n}"), column, "left").withColumn(f"c{n}", F.coalesce(f"c{n}", column))
+    return rows
+
+
+def _differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles in which members and hub differ: ``hub``, ``shingle``, ``doc``, ``outside``, ``early``, ``n``.
+
+    Let x be a document not linked to its hub of h shingles, y another member,
+    and let each lack d of the hub's shingles and have e others. If x and y are
+    linked, they share more than (100 d + percent e) / (100 + percent) of the
+    differences of y. So one of them is among the ``early`` ones of y, which are
+    all but that many. They also share ``percent`` of the shingles of y, which
+    leaves fewer early ones, all of them y's own, where y is far from the hub.
+    The rarest come first, so that edits made once and passages that many
+    members share bring few documents together.
+    """
+    hub = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("s"))
+    doc = sets.select(F.col("doc_id").alias("doc"), F.col("shingles").alias("t"))
+    both = members.join(hub, "hub").join(doc, "doc")
+    both = both.select("hub", "doc", "outside", F.size("t").alias("n"), F.array_except("t", "s").alias("own"), F.array_except("s", "t").alias("lacks"))
+    both = both.withColumn("most", F.expr(f"size(own) + size(lacks) - (100L * size(lacks) + {percent}L * size(own)) div {100 + percent}"))
+    both = both.withColumn("few", F.expr(f"n - ({percent}L * n + 99) div 100 + 1")).withColumn("far", F.expr("few <= least(most, size(own))"))
+    rows = both.select("hub", "doc", "outside", "n", F.expr("if(far, few, most)").alias("most"), F.expr("if(far, size(own), n + size(lacks))").alias("first"), F.posexplode(F.concat("own", "lacks")).alias("at", "shingle"))
+    rows = stored(rows.select("hub", "doc", "outside", "n", "most", (F.col("at") >= F.col("first")).alias("late"), "shingle"), "all-differences")
+    found = rows.groupBy("hub", "shingle").agg(F.count("*").alias("members"))
+    rarest = Window.partitionBy("hub", "doc").orderBy("late", "members", "shingle")
+    rows = rows.join(found, ["hub", "shingle"]).withColumn("early", F.row_number().over(rarest) <= F.col("most"))
+    return rows.filter("members > 1 and (outside or early)").select("hub", "shingle", "doc", "outside", "early", "n")
+
+
+def _with_one_each(differences: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of each document and the first that has the same early difference."""
+    early = differences.filter("early")
+    first = early.groupBy("hub", "shingle").agg(F.min("doc").alias("a"), F.max("doc").alias("last")).filter("a < last")
+    pairs = early.join(first, ["hub", "shingle"]).filter("doc <> a").select("a", F.col("doc").alias("b")).distinct()
+    return _placed(pairs, components, "a", "b").filter("c1 <> c2").select("a", "b")
+
+
+def _with_all(differences: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a``, ``b`` that can be linked by their sizes and differences and are in different components."""
+    placed = _placed(differences, components, "doc")
+    mixed = placed.groupBy("hub", "shingle").agg(F.min("c1").alias("low"), F.max("c1").alias("high")).filter("low < high")
+    placed = placed.join(mixed.select("hub", "shingle"), ["hub", "shingle"], "left_semi")
+    x, y = placed.filter("outside").alias("x"), placed.filter("early").alias("y")
+    alike = F.expr(f"x.c1 <> y.c1 and 100L * least(x.n, y.n) >= {percent}L * greatest(x.n, y.n)")
+    pairs = x.join(y, (F.col("x.hub") == F.col("y.hub")) & (F.col("x.shingle") == F.col("y.shingle")) & alike)
+    return pairs.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -141,10 +194,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     shared = one.select("doc", F.explode("bands").alias("key")).select("*", F.min("doc").over(bucket).alias("first"), F.max("doc").over(bucket).alias("last"), F.count("*").over(bucket).alias("members"))
     shared = stored(shared.filter("first <> last").select("key", "doc", "members"), "buckets")
     weights = shared.groupBy("doc").agg(F.sum("members").alias("weight"))
-    hubs = shared.join(weights, "doc").groupBy("key").agg(F.max(F.struct("weight", "doc"))["doc"].alias("hub"))
+    hubs = shared.join(weights, "doc").groupBy("key").agg(F.min(F.struct(-F.col("weight"), "doc"))["doc"].alias("hub"))
     stars = families = stored(shared.join(hubs, "key").select("hub", "doc").distinct(), "stars")
     for _ in range(2):  # families whose hubs share a bucket become one, so that few pairs are in several
-        ranked = families.join(weights.toDF("hub", "weight"), "hub").groupBy("doc").agg(F.max(F.struct("weight", "hub"))["hub"].alias("top"))
+        ranked = families.join(weights.toDF("hub", "weight"), "hub").groupBy("doc").agg(F.min(F.struct(-F.col("weight"), "hub"))["hub"].alias("top"))
         families = families.join(ranked.withColumnRenamed("doc", "hub"), "hub").select(F.col("top").alias("hub"), "doc").distinct()
     families = stored(families, "families")
     bits = one.select("doc", "bits")
@@ -153,27 +206,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
 
     hubs = _overlaps(stars.union(families).filter("doc <> hub").toDF("a", "b").distinct(), sets).checkpoint()
     links = hubs.filter(_enough("shared", "m + n", percent)).select("a", "b")
-    members = hubs.select(F.col("a").alias("hub"), F.col("b").alias("doc"), "n", "shared").join(families, ["hub", "doc"]).join(bits, "doc")
-    # Two members share at most what both share with the hub, and the smaller of their remainders.
-    most_shared = "least(x.shared, y.shared) + least(x.n - x.shared, y.n - y.shared)"
-    near = _estimate("x.bits", "y.bits")
     components = connected_components(links).checkpoint()
-    compared = None
-    for most in (8, NO_ID):  # most of what is linked at all is found among the nearest; then all others
-        of_doc, of_hub = components.toDF("doc", "c"), components.toDF("hub", "h")
-        placed = members.join(of_doc, "doc", "left").join(of_hub, "hub", "left").withColumns({"c": F.coalesce("c", "doc"), "h": F.coalesce("h", "hub")})
-        candidates = placed.filter("c <> h").alias("x").join(
-            placed.alias("y"), (F.col("x.hub") == F.col("y.hub")) & (F.col("x.c") != F.col("y.c")) & _enough(most_shared, "x.n + y.n", percent) & (near >= percent / 100 - SLACK)
-        )
-        candidates = candidates.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"), F.col("x.doc").alias("doc"), F.col("y.c").alias("other"), near.alias("near"))
-        if compared is not None:
-            candidates = candidates.join(compared, ["a", "b"], "left_anti")
-        best = Window.partitionBy("doc", "other").orderBy(F.desc("near"), "a", "b")
-        chosen = candidates.distinct().withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most).select("a", "b").distinct().checkpoint()
-        found = _overlaps(chosen, sets).filter(_enough("shared", "m + n", percent)).select("a", "b").checkpoint()
+    members = _placed(families.filter("doc <> hub"), components, "hub", "doc").withColumn("outside", F.col("c1") != F.col("c2"))
+    split = members.filter("outside").select("hub").distinct()
+    differences = stored(_differences(members.join(split, "hub", "left_semi"), sets, percent), "differences")
+    for candidates in (_with_one_each, _with_all):
+        pairs = candidates(differences, components, percent).join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b")
+        pairs = pairs.filter(_estimate("x", "y") >= percent / 100 - SLACK)
+        found = _overlaps(pairs, sets).filter(_enough("shared", "m + n", percent)).select("a", "b").checkpoint()
         if not found.isEmpty():
-            components = connected_components(components.select("node", "component").toDF("a", "b").union(found)).checkpoint()
-        compared = chosen
+            components = connected_components(components.toDF("a", "b").union(found)).checkpoint()
 
     place = one.select(*same, "doc").join(components, one["doc"] == components["node"], "left").select(*same, F.coalesce("component", "doc").alias("component"))
     return sketches.select("doc_id", *same).join(place, same, "left").select(

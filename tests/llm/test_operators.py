@@ -52,6 +52,27 @@ def test_near_duplicates(docs):
         assert (row.n_shingles, row.component_id, row.kept) == (len(sets[row.doc_id]), group[row.doc_id], group[row.doc_id] == row.doc_id)
 
 
+def test_near_duplicates_of_heavily_edited_copies(spark):
+    """Copies of one made-up text, many edited too far to be linked to it, some of these linked to each other."""
+    rng, base = random.Random(7), _words(150, 7)
+    texts = {1: base}
+    for doc in range(2, 120):
+        words = list(texts[rng.randrange(1, doc)] if doc % 3 == 0 else base)
+        for _ in range(rng.randrange(1, 14)):
+            words[rng.randrange(len(words))] = "".join(rng.choices("klmnop", k=5))
+        texts[doc] = words[: rng.randrange(100, 151)] if doc % 5 == 0 else words
+    sets = {doc: {tuple(w[i : i + 5]) for i in range(len(w) - 4)} for doc, w in texts.items()}
+    component = {doc: doc for doc in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and component[a] != component[b]:
+                low, high = sorted((component[a], component[b]))
+                component = {doc: low if c == high else c for doc, c in component.items()}
+    rows = spark.createDataFrame([(doc, " ".join(w)) for doc, w in texts.items()], "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in near_duplicates.near_duplicates(rows).collect()}
+    assert found == component
+    assert len({c for c in component.values() if c != 1 and list(component.values()).count(c) > 1}) > 0
+
 def test_repeated_lines(docs):
     key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(BLANKS))
     rank = lambda i: float("inf") if i is None else i
