@@ -36,8 +36,8 @@ def first_sightings(incoming: DataFrame, valid: Column | None = None) -> DataFra
     return firsts.where(valid) if valid is not None else firsts
 
 
-def stored_links_among(stored_keys: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Stored (category, post_link) rows whose link also arrives now.
+def stored_links_among(stored_keys: DataFrame, incoming: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    """Stored keys, by default (category, post_link), that also arrive now.
 
     A semi join whose build side is the incoming batch: adaptive execution
     broadcasts it when its measured size is small (a daily batch), so the
@@ -45,12 +45,12 @@ def stored_links_among(stored_keys: DataFrame, incoming: DataFrame) -> DataFrame
     falls back to a sort-merge join.
     """
     # distinct after the semi join collapses a link's stored copies map-side.
-    return stored_keys.select(*KEY).join(incoming.select(*KEY), KEY, "left_semi").distinct()
+    return stored_keys.select(*keys).join(incoming.select(*keys), keys, "left_semi").distinct()
 
 
-def unseen(incoming: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Incoming rows whose link is not stored in their category's table."""
-    return incoming.join(stored_links_among(stored_keys, incoming), KEY, "left_anti")
+def unseen(incoming: DataFrame, stored_keys: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    """Incoming rows whose key is not stored, by default the link in its category's table."""
+    return incoming.join(stored_links_among(stored_keys, incoming, keys), keys, "left_anti")
 
 
 def new_listings(

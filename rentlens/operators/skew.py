@@ -41,11 +41,12 @@ def join_key_stats(
     """``rows`` joined to ``stats`` (one row per ``key``, with its row count).
 
     ``key_counts`` (key and ``count_col`` only) may supply the counts when
-    they are cheaper to read there than from ``stats``, e.g. when ``stats``
-    is an expensive result keyed by a table that already holds the counts.
+    they are cheaper to read there than from ``stats``. The counts, or else the
+    statistics, are checkpointed: the total, the hot keys and the join read them.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    counts = stats if key_counts is None else key_counts
+    counts = (stats if key_counts is None else key_counts).checkpoint()
+    stats = counts if key_counts is None else stats
     total = counts.agg(F.sum(count_col).alias("n")).first()["n"] or 0
     threshold = max(1.0, total * hot_fraction)
     hot = counts.where(F.col(count_col) >= F.lit(threshold)).select(*keys).withColumn("_hot", F.lit(True))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.functions import post_date
-from rentlens.operators.heavy_hitters import frequent_items
 from rentlens.schema import COMMON_MIN_POSTS
 from rentlens.sources.tables import read_listings
 
@@ -23,19 +22,26 @@ def approx_common_neighborhoods(
 ) -> DataFrame:
     """Neighborhoods with about ``min_posts`` or more rows, from a bounded summary.
 
-    Uses k = ceil(1 / relative_error) counters per task, so each estimate is
-    at most ``relative_error * n`` below the true count (exact when n < k);
-    names estimated at ``min_posts`` or more are reported.
+    The summary tracks ten names for every ``1 / relative_error``, which keeps
+    each estimate within ``relative_error * n`` of the true count for n rows
+    (exact while it can track all names); names estimated at ``min_posts`` or
+    more are reported.
     """
-    k = int(math.ceil(1.0 / relative_error))
+    tracked = math.ceil(10 / relative_error)
     rows = read_listings(spark, tables_dir, table).where(F.col("neighborhood").isNotNull())
     return (
-        frequent_items(rows, "neighborhood", k)
-        .where(F.col("count") >= F.lit(min_posts))
-        .select(F.col("value").alias("neighborhood"), F.col("count").alias("posts"))
+        frequent_names(rows, "neighborhood", tracked)
+        .where(F.col("posts") >= F.lit(min_posts))
+        .withColumnRenamed("name", "neighborhood")
     )
 
 
+def frequent_names(rows: DataFrame, column: str, tracked: int) -> DataFrame:
+    """``name`` and estimated ``posts`` of the most frequent values of ``column``, at most ``tracked``."""
+    top = rows.agg(F.expr(f"approx_top_k({column}, {tracked}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).toDF("name", "posts")
+
+
 def approx_daily_median_series(spark: SparkSession, tables_dir: str, table: str = "rooms") -> DataFrame:
     """Exact post count and approximate median rent per (post_date, neighborhood)."""
     rows = read_listings(spark, tables_dir, table).withColumn("post_date", post_date(F.col("post_datetime")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions import fold_name, listing_id, post_date
@@ -37,19 +37,18 @@ def daily_new_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per (category, region, scrape_date), and how many carry a first-time link.
 
     A row is first-time when no row of its table has the same link on an
-    earlier scrape date. The earliest date per link is an aggregate joined
-    back with a link's many copies split across tasks (``join_key_stats``),
-    rather than a window that would hold one link's rows in one task.
+    earlier scrape date. Rows are first counted per link, region and date, so
+    the window over a link holds one row for each of its days, not its copies.
     """
-    rows = _both(spark, tables_dir).select("category", "region", "scrape_date", "post_link", "id")
-    link = ["category", "post_link"]
-    first = rows.groupBy(*link).agg(F.count(F.lit(1)).alias("_rows"), F.min("scrape_date").alias("_first"))
+    day = ["category", "region", "scrape_date"]
+    counts = _both(spark, tables_dir).groupBy(*day, "post_link").agg(F.count(F.lit(1)).alias("_rows"))
+    first = F.min("scrape_date").over(Window.partitionBy("category", "post_link"))
     return (
-        join_key_stats(rows, first, link, "_rows", ["id"])
-        .groupBy("category", "region", "scrape_date")
+        counts.withColumn("_first", first)
+        .groupBy(*day)
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.when(F.col("scrape_date") == F.col("_first"), 1).otherwise(0)).cast("long").alias("first_links"),
+            F.sum("_rows").alias("rows"),
+            F.sum(F.when(F.col("scrape_date") == F.col("_first"), F.col("_rows")).otherwise(0)).alias("first_links"),
         )
     )
 
@@ -74,7 +73,7 @@ def stored_listing_findings(listings: DataFrame, table_name: str, min_price: int
     """(table_name, id, rule, post_link) for every rule a stored row breaks."""
     first = listings.groupBy("post_link").agg(
         F.count(F.lit(1)).alias("_rows"), F.min(F.struct("scrape_date", "id")).alias("_first")
-    )
+    ).where("_rows > 1")
     rows = join_key_stats(listings, first, "post_link", "_rows", ["id"], how="left")
     repeated = F.struct("scrape_date", "id") != F.col("_first")
     rules = F.array(

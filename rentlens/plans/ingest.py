@@ -7,6 +7,8 @@ rerun, a replayed page or a restarted stream adds nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -217,6 +219,16 @@ def read_statistics(spark: SparkSession, stats_root: str, name: str) -> DataFram
     return VersionedTable(spark, f"{stats_root}/{name}").read_latest()
 
 
+def read_all_statistics(spark: SparkSession, stats_root: str) -> DataFrame:
+    """The current rows of the five result tables together, told apart by ``table_name``.
+
+    Columns that a table lacks are null.
+    """
+    tables = [read_statistics(spark, stats_root, name).withColumn("table_name", F.lit(name)) for name in STATISTICS_TABLES]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return rows.select("table_name", "neighborhood", "post_date", "posts", "median_price", "mean_price", "rank")
+
+
 def new_neighborhoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Neighborhoods in incoming posts that their category's table has never seen."""
     inc = parse_result_pages(spark, tables_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators import extract as X
+from rentlens.operators.stats import exact_median
 from rentlens.schema import MIN_PRICE
 from rentlens.session import scratch_dir
 from rentlens.sources.tables import read_result_pages, read_search_sets
@@ -155,6 +156,40 @@ def listing_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def listing_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between first and last sighting of the links, per (category, neighborhood)."""
+    return lifetimes(parse_result_pages(spark, tables_dir))
+
+
+def lifetimes(sightings: DataFrame) -> DataFrame:
+    """Listings, their lifetimes in days and how many are still listed, per (category, neighborhood).
+
+    A link belongs to the neighborhood of its first sighting. It is still
+    listed if it was seen on the last day on which its category was.
+    """
+    links = (
+        sightings.groupBy("category", "post_link")
+        .agg(
+            F.min_by("neighborhood", F.struct("scrape_date", "page_id", "pos")).alias("neighborhood"),
+            F.max("scrape_date").alias("last_seen"),
+            F.datediff(F.max("scrape_date"), F.min("scrape_date")).cast("long").alias("days"),
+        )
+        .checkpoint()
+    )
+    latest = links.groupBy("category").agg(F.max("last_seen").alias("latest"))
+    return (
+        links.join(latest, "category")
+        .groupBy("category", "neighborhood")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.count_if(F.col("last_seen") == F.col("latest")).alias("still_listed"),
+            exact_median(F.col("days")).alias("median_days"),
+            F.avg("days").alias("mean_days"),
+            F.max("days").alias("max_days"),
+        )
+    )
+
+
 def approx_distinct_links_per_day(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Pages (exact) and distinct links (HyperLogLog++, relative error ``rsd``) per search day."""
     rows = parse_result_pages(spark, tables_dir)

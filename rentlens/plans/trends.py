@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions import fold_name, post_date
+from rentlens.operators.enrich import enrich_listings
+from rentlens.operators.selection import Selection, apply_selection
 from rentlens.operators.skew import join_key_stats
-from rentlens.operators.stats import exact_median, non_null, whole_dollars
+from rentlens.operators.stats import exact_median, median_price_per_date, non_null, whole_dollars, with_series_columns
 from rentlens.sources.tables import read_listings
 
 
@@ -122,6 +124,26 @@ def canonical_neighborhood_prices(spark: SparkSession, tables_dir: str, table: s
     )
 
 
+def canonical_daily_median_series(
+    spark: SparkSession, tables_dir: str, neighborhoods=None, price_low=None, price_high=None, sizes=None, table: str = "rooms"
+) -> DataFrame:
+    """Daily exact median rent of each selected place, all its spellings together.
+
+    A selected name stands for every spelling that agrees with it after
+    folding case and white space. Medians are computed per folded name; only
+    these results are joined to the canonical names.
+    """
+    sel = Selection.of(neighborhoods, price_low, price_high, sizes)
+    selected = F.col("folded").isin([fold_name(F.lit(name)) for name in sel.neighborhoods])
+    rows = enrich_listings(read_listings(spark, tables_dir, table)).withColumn("folded", fold_name(F.col("neighborhood")))
+    kept = apply_selection(rows.where(selected), sel, neighborhoods=False)
+    medians = median_price_per_date(kept.withColumn("neighborhood", F.col("folded")))
+    names = neighborhood_canonical_names(spark, tables_dir, table).where(selected).select("folded", "canonical").distinct()
+    return with_series_columns(medians.join(names, F.col("neighborhood") == F.col("folded"))).select(
+        F.col("canonical").alias("neighborhood"), "post_date", "median_price", "post_date_delta", "format_date"
+    )
+
+
 def price_outlier_report(spark: SparkSession, tables_dir: str, table: str = "rooms", k: float = 1.5) -> DataFrame:
     """Rows priced outside their neighborhood's fences q1 - k*IQR .. q3 + k*IQR.
 

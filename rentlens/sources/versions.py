@@ -29,36 +29,40 @@ class VersionedTable:
         self.spark = spark
         self.base = base.rstrip("/")
 
-    def versions(self) -> list[tuple[str, str]]:
-        """(label, path) of every complete version, in the order they were added."""
+    def _named(self) -> list[tuple[int, str, str]]:
+        """(number, label, path) of every version, complete or not, in the order they were added."""
         out = []
         for p in child_paths(self.spark, self.base):
             name = p.rstrip("/").rsplit("/", 1)[-1]
-            if name.startswith("v-") and path_exists(self.spark, p + "/_SUCCESS"):
+            if name.startswith("v-"):
                 number, label = name[2:].rsplit("-", 1)[0].split("-", 1)
                 out.append((int(number), label, p))
-        return [(label, p) for _, label, p in sorted(out)]
+        return sorted(out)
+
+    def _complete(self, path: str) -> bool:
+        return path_exists(self.spark, path + "/_SUCCESS")
+
+    def versions(self) -> list[tuple[str, str]]:
+        """(label, path) of every complete version, in the order they were added."""
+        return [(label, p) for _, label, p in self._named() if self._complete(p)]
 
     def version_path(self, label: str) -> str | None:
         """A complete version written under ``label``, if any."""
-        for lab, path in self.versions():
-            if lab == label:
-                return path
-        return None
+        return next((p for _, known, p in self._named() if known == label and self._complete(p)), None)
 
     def write(self, df: DataFrame, label: str) -> str:
         """Add ``df`` as version ``label`` unless one is complete already; returns its path."""
-        versions = self.versions()
-        for known, path in versions:
-            if known == label:
+        named = self._named()
+        for _, known, path in named:
+            if known == label and self._complete(path):
                 return path
-        path = f"{self.base}/v-{len(versions):09d}-{label}-{uuid.uuid4().hex[:8]}"
+        number = named[-1][0] + 1 if named else 0
+        path = f"{self.base}/v-{number:09d}-{label}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
     def latest_path(self) -> str | None:
-        versions = self.versions()
-        return versions[-1][1] if versions else None
+        return next((p for _, _, p in reversed(self._named()) if self._complete(p)), None)
 
     def read_latest(self) -> DataFrame:
         path = self.latest_path()

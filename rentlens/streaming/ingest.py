@@ -7,8 +7,8 @@ watermark would readmit old links), which also makes replays harmless:
 
 * a micro-batch's new rows are staged under a name fixed by its batch id, so
   a replay after a crash reuses them instead of recomputing them;
-* publishing skips links the table already holds, so rows written just
-  before a crash are not appended again.
+* publishing reused rows skips links the table already holds, so rows
+  written just before a crash are not appended again.
 
 Progress is recorded in the stream checkpoint; pages are consumed in file
 order, one file at a time when ``max_files_per_trigger`` is 1.
@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.operators import extract as X
-from rentlens.operators.merge import new_listings
+from rentlens.operators.merge import new_listings, unseen
 from rentlens.operators.stats import median_price_per_date, posts_per_date
 from rentlens.operators.enrich import enrich_listings
+from rentlens.plans.ingest import refresh_statistics
 from rentlens.schema import LISTING_SCHEMA, MIN_PRICE, PARSED_COLUMNS, RAW_POST_COLUMNS
 from rentlens.sources.store import ListingStore
 from rentlens.sources.tables import spread, stream_result_pages
@@ -44,10 +45,15 @@ def merge_micro_batch(
     spark: SparkSession, store: ListingStore, pages: DataFrame, batch_id: int, min_price: int = MIN_PRICE
 ) -> DataFrame:
     """Merge one micro-batch of pages into ``store``; returns the rows it adds."""
+    label = f"stream-{_label(spark, batch_id)}"
+    staged = store.staged_once(label)
+    if staged is not None:  # a replay: its first attempt may have published some of the rows
+        store.publish(staged, idempotent=True)
+        return staged
     pages = spread(pages)
     rows = new_listings(X.classified_posts(pages, min_price), store.keys(), X.is_accepted()).select(*PARSED_COLUMNS)
-    staged = store.stage_once(rows, f"stream-{_label(spark, batch_id)}")
-    store.publish(staged, idempotent=True)
+    staged = store.stage_once(rows, label)
+    store.publish(staged)
     return staged
 
 
@@ -143,6 +149,17 @@ def median_refresher(stats_dir: str) -> BatchHook:
     return refresh
 
 
+def statistics_refresher(stats_root: str) -> BatchHook:
+    """After each micro-batch, bring all result tables below ``stats_root`` up to
+    date with the stored rooms rows (read them with ``read_statistics`` or
+    ``read_all_statistics``)."""
+
+    def refresh(spark: SparkSession, store: ListingStore, staged: DataFrame, batch_id: int) -> None:
+        refresh_statistics(spark, store.root, stats_root)
+
+    return refresh
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest complete version of a table a stream keeps replacing."""
     return VersionedTable(spark, table_dir).read_latest()
@@ -168,7 +185,7 @@ def start_rejected_posts(
         rejected = X.rejected(X.one_per_post(X.classified_posts(spread(batch), min_price)))
         earlier = table.read_all()
         if earlier is not None:
-            rejected = rejected.join(earlier.select("page_id", "pos"), ["page_id", "pos"], "left_anti")
+            rejected = unseen(rejected.checkpoint(), earlier, ["page_id", "pos"])
         table.write(rejected, label)
 
     return (

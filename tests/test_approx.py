@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rentlens.operators.heavy_hitters import frequent_items
 from rentlens.plans import approx, dashboard
 
 
@@ -31,17 +30,15 @@ def test_common_neighborhood_bounds(spark, rooms):
         assert abs(est - counts[name]) <= 0.001 * n
 
 
-def test_frequent_items_undercount_bound(spark):
-    # Skewed made-up values: one value holds a third of the rows.
-    values = ["hot"] * 3000 + [f"v{i % 997}" for i in range(6000)]
-    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(4)
-    k = 50
-    got = {r["value"]: r["count"] for r in frequent_items(df, "v", k).collect()}
-    truth = collections.Counter(values)
-    bound = len(values) / (k + 1)
-    assert truth["hot"] - bound <= got["hot"] <= truth["hot"]
-    for v, est in got.items():
-        assert truth[v] - bound <= est <= truth[v]
+def test_estimates_stay_close_with_more_names_than_the_summary_tracks(spark):
+    # Made-up names: one holds a third of the rows, the others are ten times as many as are tracked.
+    n, tracked = 300_000, 1000
+    name = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("v"), F.col("id") % 10_000))
+    rows = spark.range(0, n, 1, 4).select(name.alias("v"))
+    truth = {r["v"]: r["count"] for r in rows.groupBy("v").count().collect()}
+    got = {r["name"]: r["posts"] for r in approx.frequent_names(rows, "v", tracked).collect()}
+    assert len(truth) > tracked and "hot" in got
+    assert all(abs(posts - truth[v]) <= 10 / tracked * n for v, posts in got.items())
 
 
 def _rank_ok(sorted_prices, value, target, tol):

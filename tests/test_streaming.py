@@ -131,3 +131,15 @@ def test_stream_daily_post_counts_accept_late_rows(spark, sf001, scratch):
     assert _rows(S.read_current(spark, f"{scratch}/counts"), cols) == _rows(
         dashboard.posts_per_date(spark, sf001), cols
     )
+
+
+def test_statistics_follow_the_stream(spark, sf001, scratch, pages_table):
+    landing = land(pages_table, "page_id", f"{scratch}/landing", chunks=2)
+    store = _seed(spark, sf001, f"{scratch}/store")
+    S.run_page_ingest(spark, landing, store.root, f"{scratch}/ckpt", max_files_per_trigger=1,
+                      after_batch=S.statistics_refresher(f"{scratch}/statistics"))
+    got = ingest.read_all_statistics(spark, f"{scratch}/statistics")
+    store.read("rooms").write.parquet(f"{scratch}/after/rooms.parquet")
+    for name in ingest.STATISTICS_TABLES:
+        want = getattr(dashboard, name)(spark, f"{scratch}/after")
+        assert _rows(got.where(got["table_name"] == name), want.columns) == _rows(want, want.columns)
