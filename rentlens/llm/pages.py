@@ -5,7 +5,11 @@ elements with their classes. A node whose texts are the same on many pages has
 low importance, one whose texts differ has high importance; the measure is the
 entropy of each text over the pages. Branches of low importance are removed
 from every page, as are those whose element says what they are (menus, forms,
-adverts, comments). An article, where a page marks one, always stays.
+adverts, comments).
+
+An element marked as an article is further evidence: nodes inside one need half
+the importance, and where a site has too few pages to measure a node outside,
+it stays unless articles hold most of the page's text.
 """
 
 from __future__ import annotations
@@ -104,37 +108,43 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages: Counter[tuple[str, int, int]] = Counter()
         for host, page in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-            own = [(_key(host, node), _key("", text) or 1) for node, inside, text in blocks(page.as_py()) if not inside]
-            pages.update({(host, node, x) for node, text in own for x in (0, text)})
+            own = [(_key(host, node), inside, _key("", text) or 1) for node, inside, text in blocks(page.as_py())]
+            pages.update({(host, node, inside, x) for node, inside, text in own for x in (0, text)})
         if pages:
-            host, node, text = zip(*pages, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(host), pa.array(node), pa.array(text), pa.array(pages.values(), pa.int64())], ["host", "node", "text", "pages"])
+            columns = [pa.array(x) for x in zip(*pages, strict=True)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(pages.values(), pa.int64())], ["host", "node", "inside", "text", "pages"])
 
 
-def low_importance(pages: DataFrame, least: float, least_pages: int) -> DataFrame:
-    """``host`` and ``nodes``: the nodes of a site's tree that are less important than ``least``.
+def judged_nodes(pages: DataFrame, least: float, least_pages: int) -> DataFrame:
+    """``host``, ``low`` and ``high``: what the tree of a site says of its nodes.
 
     A text on k of a node's m pages has an entropy of log k to the base m; a
-    node's importance is one less the mean entropy of its texts.
+    node's importance is one less the mean entropy of its texts. ``low`` has the
+    nodes that are less important than ``least``, or half of it inside an
+    article; ``high`` has the other nodes outside articles.
     """
-    texts = pages.mapInArrow(_features, "host string, node long, text long, pages long").groupBy("host", "node", "text").agg(F.sum("pages").alias("k"))
+    node = ["host", "node", "inside"]
+    texts = pages.mapInArrow(_features, "host string, node long, inside boolean, text long, pages long").groupBy(*node, "text").agg(F.sum("pages").alias("k"))
     own = lambda value: F.when(F.col("text") != 0, value)
-    nodes = texts.groupBy("host", "node").agg(F.max(F.when(F.col("text") == 0, F.col("k"))).alias("m"), F.sum(own(F.col("k") * F.log("k"))).alias("logs"), F.sum(own(F.col("k"))).alias("all"))
+    nodes = texts.groupBy(*node).agg(F.max(F.when(F.col("text") == 0, F.col("k"))).alias("m"), F.sum(own(F.col("k") * F.log("k"))).alias("logs"), F.sum(own(F.col("k"))).alias("all"))
     importance = 1 - F.col("logs") / F.col("all") / F.log("m")
-    return nodes.filter((F.col("m") >= least_pages) & (importance < least)).groupBy("host").agg(F.collect_list("node").alias("nodes"))
+    nodes = nodes.filter(F.col("m") >= least_pages).withColumn("is_low", importance < F.when(F.col("inside"), least / 2).otherwise(least))
+    listed = lambda which: F.collect_list(F.when(F.expr(which), F.col("node")))
+    return nodes.groupBy("host").agg(listed("is_low").alias("low"), listed("not is_low and not inside").alias("high"))
+
+
+def _main_text(host: str, page: str, low: set[int], high: set[int]) -> str:
+    own = [(_key(host, node), inside, text) for node, inside, text in blocks(page)]
+    marked = sum(len(text) for _, inside, text in own if inside)
+    mostly = 2 * marked > sum(len(text) for _, _, text in own)
+    kept = [text for node, inside, text in own if node not in low and (inside or node in high or not mostly)]
+    return " ".join(kept or [text for _, inside, text in own if inside or not mostly])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for host, page, nodes in zip(batch["host"].to_pylist(), batch["html"], batch["nodes"], strict=True):
-            own = blocks(page.as_py())
-            if any(inside for _, inside, _ in own):
-                kept = [x for x in own if x[1]]
-            else:
-                low = set(nodes.as_py() or ())
-                kept = [x for x in own if _key(host, x[0]) not in low] or own
-            texts.append(" ".join(text for _, _, text in kept))
+        rows = zip(batch["host"].to_pylist(), batch["html"], batch["low"], batch["high"], strict=True)
+        texts = [_main_text(host, page.as_py(), set(low.as_py() or ()), set(high.as_py() or ())) for host, page, low, high in rows]
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -144,15 +154,16 @@ def extract_main_text(pages: DataFrame, least: float = 0.5, least_pages: int = 1
     Character references are decoded, white space within a block is one blank,
     and so is the space between blocks. A null or empty page has an empty text;
     pages without an address form one site. Sites with fewer than
-    ``least_pages`` pages of a kind are judged by their elements alone.
+    ``least_pages`` pages of a kind are judged by their elements alone. A page
+    of which nothing would be left keeps what its elements do not rule out.
     """
     address = F.coalesce(pages["url"], F.lit(""))
     rows = pages.select(
         F.coalesce(pages["page_id"].cast("long"), F.lit(NO_ID)).alias("page_id"), pages["url"].alias("url"),
         F.lower(F.regexp_extract(address, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)).alias("host"), F.coalesce(pages["html"], F.lit("")).alias("html"),
     )
-    low = stored(low_importance(rows, least, least_pages), "site-nodes")
-    return rows.join(low, "host", "left").mapInArrow(_extract, "page_id long, url string, text string").withColumn("page_id", public_id("page_id"))
+    judged = stored(judged_nodes(rows, least, least_pages), "site-nodes")
+    return rows.join(judged, "host", "left").mapInArrow(_extract, "page_id long, url string, text string").withColumn("page_id", public_id("page_id"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -203,6 +203,17 @@ def test_main_text(spark):
     assert {r.page_id: r.text for r in found.collect()} == {i: f"Text {i} & more line" for i in range(10)} | {20: "T A bc", 21: "", 22: "a b"}
 
 
+def test_main_text_beside_and_inside_articles(spark):
+    # Made-up pages: a teaser marked as an article beside the text, and notices that a site repeats inside its articles.
+    long = lambda i: " ".join(_words(30, i))
+    rows = [(i, f"http://a.example/{i}", f"<div class=text><p>{long(i)}</div><article>Read {i} too</article>") for i in range(12)]
+    rows += [(i, f"http://b.example/{i}", f"<main><div>Our rules</div><p>{long(i)}<p class=end>Write to us</main>") for i in range(20, 32)]
+    rows += [(40, "http://c.example/", f"<div><p>{long(40)}</div><article>Next</article>"), (41, "http://d.example/", f"<div>Shop</div><article>{long(41)}</article>")]
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    want = {i: f"{long(i)} Read {i} too" for i in range(12)} | {i: long(i) for i in range(20, 32)} | {40: f"{long(40)} Next", 41: long(41)}
+    assert {r.page_id: r.text for r in found.collect()} == want
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     tables = [near_duplicates.near_duplicates(none), lines.drop_repeated_lines(none), quality.judge_quality(none), decontamination.find_benchmark(none, none.withColumnRenamed("doc_id", "item_id"))]
