@@ -35,7 +35,7 @@ _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
 #: Elements that an opening element of the same name ends.
 _SELF_ENDING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 _ARTICLE = {"article", "main"}
-#: Elements, roles and words in class names of what surrounds an article.
+#: Elements, roles and class names of what surrounds an article; names may join several of the words.
 _FRAME = {"head", "nav", "header", "footer", "form", "button", "select", "dialog", "menu"}
 _FRAME_ROLES = {"navigation", "banner", "contentinfo", "search", "form", "dialog", "alert", "alertdialog", "menu"}
 _ASIDE_ROLES = {"complementary"}
@@ -47,17 +47,28 @@ _ASIDE_WORDS = set(
 Block = tuple[str, bool, str]  # node, whether in an article, text
 
 
+def _named_aside(names: str) -> bool:
+    """Whether one of the class names consists of such words alone: ``social-share``, but not ``has-sidebar``."""
+    return any((words := set(re.findall("[a-z]+", name))) and words <= _ASIDE_WORDS for name in names.split())
+
+
 def blocks(page: str) -> list[Block]:
-    """The texts of a page in order, without those that their element rules out."""
-    found: list[Block] = []
-    stack: list[tuple[str, str, bool, bool, bool]] = []  # element, node, left out, for good, in an article
+    """The texts of a page in order, without those that their element rules out.
+
+    A class name alone does not rule out the article: one that has such a name,
+    or lies in an element with one, stays if it is longer than all others that
+    have none.
+    """
+    found: list[tuple[Block, int]] = []  # with the number of the article that a class name speaks against, or 0
+    stack: list[tuple[str, str, bool, bool, bool, bool, int]] = []  # element, node, left out, for good, by class name, in an article, its number
     line: list[str] = []
+    doubtful = 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         line.clear()
         if text and not (stack and stack[-1][2]):
-            found.append((stack[-1][1] if stack else "", bool(stack) and stack[-1][4], text))
+            found.append(((stack[-1][1], stack[-1][5], text), stack[-1][6]) if stack else (("", False, text), 0))
 
     at = 0
     while tag := _TAG.search(page, at):
@@ -71,8 +82,8 @@ def blocks(page: str) -> list[Block]:
             at = end.end() if end else len(page)
             continue
         attributes = {} if not tag[3] or tag[1] else {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(tag[3])}
-        words = {w for k in ("class", "id") for w in re.split(r"[^a-z]+", attributes.get(k, ""))}
-        if name in _INLINE and not (words & _ASIDE_WORDS):
+        aside = bool(attributes) and _named_aside(f"{attributes.get('class', '')} {attributes.get('id', '')}")
+        if name in _INLINE and not aside:
             if not (tag[1] and any(s[0] == name for s in stack[-3:])):
                 continue
         flush()
@@ -86,17 +97,26 @@ def blocks(page: str) -> list[Block]:
             continue
         if stack and stack[-1][0] == "p" and name not in _INLINE or stack and name in _SELF_ENDING and stack[-1][0] == name:
             stack.pop()
-        _, path, out, for_good, inside = stack[-1] if stack else ("", "", False, False, False)
+        _, path, out, for_good, named, inside, article = stack[-1] if stack else ("", "", False, False, False, False, 0)
         role = attributes.get("role", "")
-        for_good |= name == "aside" or role in _ASIDE_ROLES or bool(words & _ASIDE_WORDS) and name not in ("html", "body")
+        for_good |= name == "aside" or role in _ASIDE_ROLES
+        named |= aside and name not in ("html", "body")
         if name in _ARTICLE and not for_good:
             out, inside = False, True  # also within a form or a menu that was never closed
+            if named:
+                doubtful += 1
+                named, article = False, doubtful
         else:
-            out |= for_good or (name in _FRAME and not (name == "header" and inside)) or role in _FRAME_ROLES
-        stack.append((name, f"{path}/{name}.{attributes.get('class', '')}"[-500:], out, for_good, inside))
+            out |= for_good or named or (name in _FRAME and not (name == "header" and inside)) or role in _FRAME_ROLES
+        stack.append((name, f"{path}/{name}.{attributes.get('class', '')}"[-500:], out, for_good, named, inside, article))
     line.append(page[at:])
     flush()
-    return found
+    if not doubtful:
+        return [block for block, _ in found]
+    sizes: Counter[int] = Counter()
+    for (_, inside, text), article in found:
+        sizes[article] += len(text) * inside
+    return [block for block, article in found if not article or sizes[article] > sizes[0]]
 
 
 def _key(host: str, text: str) -> int:

@@ -214,6 +214,15 @@ def test_main_text_beside_and_inside_articles(spark):
     assert {r.page_id: r.text for r in found.collect()} == want
 
 
+def test_class_names_do_not_rule_out_the_article():
+    # Made-up pages.
+    texts = lambda page: [text for _, _, text in pages.blocks(page)]
+    for name in ("content-sidebar-wrap", "layout has-sidebar", "sidebar"):
+        assert texts(f'<div class="{name}"><article>The text</article></div>') == ["The text"]
+    assert texts('<article class="post has-comments">The text<div class="comments"><article class="comment">Nice</article></div></article>') == ["The text"]
+    assert texts('<article class="notice">The text</article><div class="social-share">Send</div><p id="ad-1">Buy') == ["The text"]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     tables = [near_duplicates.near_duplicates(none), lines.drop_repeated_lines(none), quality.judge_quality(none), decontamination.find_benchmark(none, none.withColumnRenamed("doc_id", "item_id"))]
