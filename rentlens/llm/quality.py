@@ -3,7 +3,8 @@
 Fixed rules reject texts that are very short or repeat themselves. The others
 are compared with their own kind: for each language and source, the minimum
 covariance determinant method estimates where the bulk of the documents lies,
-and a document far from it, by Mahalanobis distance, is rejected.
+and a document far from it, by Mahalanobis distance, is rejected. Where a source
+has few documents, the estimate is that of the whole language, or of all.
 
 Everything is built from DataFrame functions.
 """
@@ -25,7 +26,7 @@ NAMES = tuple(FLOORS)
 CORE = 0.75
 #: Squared distance that one in a million documents exceeds if its group is normally distributed.
 LIMIT = 33.4
-#: Groups with fewer documents are judged by the fixed rules alone.
+#: Groups with fewer documents are judged by the estimate of a larger one.
 LEAST_GROUP = 30
 
 
@@ -92,7 +93,7 @@ def _factored(moments: DataFrame) -> DataFrame:
                 rest -= F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             factor = F.sqrt(F.greatest(rest, F.lit(1e-6))) if i == j else rest / F.col(f"l_{j}_{j}")
             moments = moments.withColumn(f"l_{i}_{j}", factor)
-    return moments.select("kind", "size", *(c for c in moments.columns if c[:2] in ("m_", "l_")))
+    return moments.select("kind", *(c for c in moments.columns if c[:2] in ("m_", "l_")))
 
 
 def _estimate(vectors: DataFrame, steps: int) -> DataFrame:
@@ -103,34 +104,52 @@ def _estimate(vectors: DataFrame, steps: int) -> DataFrame:
     """
     middle = [F.percentile_approx(name, 0.5, 1000).alias(f"m_{i}") for i, name in enumerate(NAMES)]
     start = [F.lit(FLOORS[a] ** 2 if i == j else 0.0).alias(f"c_{i}_{j}") for i, a in enumerate(NAMES) for j in range(i + 1)]
-    fit = _factored(vectors.groupBy("kind").agg(F.count("*").alias("size"), *middle).select("*", *start)).checkpoint()
+    fit = _factored(vectors.groupBy("kind").agg(*middle).select("*", *start)).checkpoint()
     for _ in range(steps):
         far = vectors.join(fit, "kind").withColumn("far", _distance())
         edge = far.groupBy("kind").agg(F.percentile_approx("far", CORE, 1000).alias("edge"))
         core = far.join(edge, "kind").filter("far <= edge")
         means = [F.avg(name).alias(f"m_{i}") for i, name in enumerate(NAMES)]
         spread = [(F.covar_pop(a, NAMES[j]) + (FLOORS[a] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}") for i, a in enumerate(NAMES) for j in range(i + 1)]
-        fit = _factored(core.groupBy("kind").agg(F.first("size").alias("size"), *means, *spread)).checkpoint()
+        fit = _factored(core.groupBy("kind").agg(*means, *spread)).checkpoint()
     return fit
 
 
+def _judges(rows: DataFrame) -> DataFrame:
+    """For each distinct ``kinds``: ``judge``, whose estimate it is judged by, and ``serves``, the estimates it is part of.
+
+    ``kinds`` leads from a document's own group to all documents. The first with
+    ``LEAST_GROUP`` documents that pass the fixed rules is the judge, or else the last.
+    """
+    groups = stored(rows.groupBy("kinds").agg(F.count_if(~F.col("base_failed")).alias("n")), "groups")
+    each = groups.select("kinds", "n", F.posexplode("kinds").alias("level", "kind"))
+    large = each.groupBy("kind").agg(F.sum("n").alias("size")).filter(F.col("size") >= LEAST_GROUP).select("kind")
+    first = each.filter(F.col("level") < F.size("kinds") - 1).join(large, "kind").groupBy("kinds").agg(F.min(F.struct("level", "kind"))["kind"].alias("judge"))
+    judged = stored(groups.join(first, "kinds", "left").select("kinds", F.coalesce("judge", F.element_at("kinds", -1)).alias("judge")), "judges")
+    serves = each.join(judged.select(F.col("judge").alias("kind")).distinct(), "kind").groupBy("kinds").agg(F.collect_list("kind").alias("serves"))
+    return judged.join(serves, "kinds")
+
+
 def judge_quality(docs: DataFrame, limit: float = LIMIT, steps: int = 3, text_column: str = "text", group_columns: tuple[str, ...] = ("lang", "source"), carry: tuple[str, ...] | None = None) -> DataFrame:
     """The columns ``carry`` (all by default) in ``doc``, the text's ``stats``, ``base_failed``, ``distance`` and ``kept``.
 
     ``limit`` is the squared distance beyond which a document is an outlier. A
     null text has no words and fails the fixed rules, as does every text of
     fewer than 50 words, or with over half of its words in repeated runs of
-    three. Missing group values form a group of their own. ``distance`` is null
-    in groups of fewer than 30 documents, which are judged by the rules alone.
+    three. Missing group values form a group of their own. A group of fewer than
+    30 documents that pass these rules is judged by the documents that share all
+    but the last of ``group_columns``, and so on up to all documents.
     """
-    kind = F.xxhash64(*(F.coalesce(docs[c].cast("string"), F.lit("\0")) for c in group_columns))
-    rows = docs.select(F.struct(*(docs[c] for c in carry or docs.columns)).alias("doc"), kind.alias("kind"), text_statistics(F.coalesce(docs[text_column], F.lit(""))).alias("stats"))
+    values = [F.coalesce(docs[c].cast("string"), F.lit("\0")) for c in group_columns]
+    kinds = F.array(*(F.xxhash64(F.lit(n), *values[:n]) for n in range(len(values), -1, -1)))
+    rows = docs.select(F.struct(*(docs[c] for c in carry or docs.columns)).alias("doc"), kinds.alias("kinds"), text_statistics(F.coalesce(docs[text_column], F.lit(""))).alias("stats"))
     failed = (F.col("stats.n_words") < 50) | (F.col("stats.n_repeat_words") * 100 > F.col("stats.n_words") * 50)
     rows = stored(rows.select("*", failed.alias("base_failed")), "text-statistics")
-    vectors = rows.select("*", "stats.*").select("doc", "kind", "stats", "base_failed", *(v.alias(k) for k, v in _vector().items()))
-    fit = _estimate(vectors.filter("not base_failed").select("kind", *NAMES), steps)
-    distance = F.when(F.col("size") >= LEAST_GROUP, _distance())
-    judged = vectors.join(fit, "kind", "left").select("doc", "stats", "base_failed", distance.alias("distance"))
+    vectors = rows.select("*", "stats.*").select("doc", "kinds", "stats", "base_failed", *(v.alias(k) for k, v in _vector().items()))
+    judges = stored(_judges(rows), "quality-groups")
+    members = vectors.filter("not base_failed").join(judges, "kinds").select(F.explode("serves").alias("kind"), *NAMES)
+    fit = stored(judges.join(_estimate(members, steps).withColumnRenamed("kind", "judge"), "judge").drop("judge", "serves"), "quality-estimates")
+    judged = vectors.join(fit, "kinds", "left").select("doc", "stats", "base_failed", _distance().alias("distance"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit))
 
 

@@ -128,6 +128,15 @@ def test_statistics_and_outliers(spark, docs):
     assert 99 not in kept and 100 not in kept and set(range(20, 60)) <= kept
 
 
+def test_outliers_of_small_groups(spark):
+    """The same outlier is rejected in a source of any size; languages with few documents are judged by all."""
+    text = lambda i, mark="": " ".join(w + mark for w in _words(80, i))
+    rows = [(i, text(i), "x", "large") for i in range(40)] + [(i, text(i), "x", f"small {i % 4}") for i in range(40, 52)] + [(60, text(60), "y", None)]
+    rows += [(100, text(100, "###"), "x", "large"), (101, text(101, "###"), "x", "small 1"), (102, text(102, "###"), "y", "other"), (103, text(103, "###"), None, None)]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).select("doc.doc_id", "distance", "kept").collect()
+    assert len(judged) == len(rows) and all(r.distance is not None and r.kept == (r.doc_id < 100) for r in judged)
+
+
 def _base_spans(text):
     found = []
     for kind, pattern in enumerate([r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]):
