@@ -6,8 +6,9 @@ transitions, trained in numpy on generated spans inside real text, adds
 spellings that the rules miss, such as phone numbers without a country code.
 
 Every kind holds a digit or an at sign, so the tagger reads windows around
-those characters only. Windows overlap; of all spans that they propose for a
-text, the set without overlaps that has the highest total score stays.
+those characters only. Windows overlap; where none has a span whole, wider ones
+are read. Of all spans that they propose for a text, the set without overlaps
+that has the highest total score stays.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +85,8 @@ def by_rules(text: str) -> list[Span]:
 
 TAGS = 1 + 2 * len(KINDS)
 WIDTH, STRIDE, HIDDEN = 64, 32, 24
+#: Half of it, by which the widest windows overlap, exceeds the longest valid e-mail address (320 characters).
+WIDEST = 1024
 _SYMBOLS = 99
 
 
@@ -288,32 +292,58 @@ def _plausible(text: str, start: int, end: int, kind: int) -> bool:
     return (lambda: "@" in text and "." in text, lambda: _is_ip(text), lambda: _is_card(text), lambda: 9 <= digits <= 15)[kind]()
 
 
-def by_tagger(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
-    """Spans that the tagger finds in each text."""
-    places = [(n, start) for n, text in enumerate(texts) for start in _windows(text)]
-    proposed: list[dict[Span, float]] = [{} for _ in texts]
-    for low in range(0, len(places), 512):
-        part = places[low : low + 512]
-        codes = np.zeros((len(part), WIDTH), np.int64)
+def _can_grow(piece: str, kind: int) -> bool:
+    """Whether a span that a window cuts can be of its kind once it is whole."""
+    if kind and any(c.isalpha() for c in piece):
+        return False
+    return kind < 2 or len(_digits(piece)) <= (19 if kind == 2 else 15)
+
+
+def _propose(tagger: Tagger, texts: list[str], places: list[tuple[int, int]], width: int, proposed: list[dict[Span, float]]) -> dict[tuple[int, int], list[tuple[int, int]]]:
+    """Adds the whole spans in windows at ``places`` to ``proposed``; returns the cut ones by text and kind."""
+    cut: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    most = 512 * WIDTH // width
+    for low in range(0, len(places), most):
+        part = places[low : low + most]
+        codes = np.zeros((len(part), width), np.int64)
         for row, (n, start) in enumerate(part):
-            own = _codes(texts[n][start : start + WIDTH])
+            own = _codes(texts[n][start : start + width])
             codes[row, : len(own)] = own
         tags, gains = tagger.decode(codes)
         for (n, start), own, gain in zip(part, tags, gains, strict=True):
             if not own.any():
                 continue
-            size, t = min(WIDTH, len(texts[n]) - start), 0
+            size, t = min(width, len(texts[n]) - start), 0
             while t < size:
                 end = t + 1
                 if own[t]:
-                    kind = (own[t] - 1) // 2
+                    kind = int(own[t] - 1) // 2
                     while end < size and own[end] == 2 + 2 * kind:
                         end += 1
-                    cut = (t == 0 and start > 0) or (end == WIDTH and start + end < len(texts[n]))
-                    if not cut and _plausible(texts[n], start + t, start + end, kind):  # else another window has it whole
-                        span = (start + t, int(kind), start + end)
+                    if (t == 0 and start > 0) or (end == width and start + end < len(texts[n])):
+                        if _can_grow(texts[n][start + t : start + end], kind):
+                            cut.setdefault((n, kind), []).append((start + t, start + end))
+                    elif _plausible(texts[n], start + t, start + end, kind):
+                        span = (start + t, kind, start + end)
                         proposed[n][span] = max(proposed[n].get(span, 0), float(gain[t:end].sum()))
                 t = end
+    return cut
+
+
+def by_tagger(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
+    """Spans that the tagger finds in each text."""
+    proposed: list[dict[Span, float]] = [{} for _ in texts]
+    places, width = [(n, start) for n, text in enumerate(texts) for start in _windows(text)], WIDTH
+    while places and width <= WIDEST:
+        cut = _propose(tagger, texts, places, width, proposed)
+        wider: set[tuple[int, int]] = set()
+        for (n, kind), pieces in cut.items():
+            whole = sorted(s for s in proposed[n] if s[1] == kind)
+            starts, reach = [s[0] for s in whole], [0, *accumulate((s[2] for s in whole), max)]
+            for a, b in pieces:
+                if reach[bisect_right(starts, a)] < b:  # no other window has it whole
+                    wider.update((n, start) for start in range(max(0, a // width - 1) * width, b, width))
+        places, width = sorted(wider), 2 * width
     return [_apart(p) if p else [] for p in proposed]
 
 

@@ -164,6 +164,18 @@ def test_personal_data(spark):
     assert {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(rows, tagger).collect()} == {1: [], 2: [(2, "email", 8, True)], 3: []}
 
 
+def test_personal_data_longer_than_a_window():
+    """Made-up addresses in a spelling that the rules do not know, at every place relative to the windows."""
+    plain = _words(3000, 9, "etaoinshr")
+    tagger = personal_data.train_tagger([" ".join(plain)])
+    around = " ".join(plain[:40])
+    for value in ("maximilian.mustermann @ example-company.com", "maximilian.mustermann.von.der.langen.strasse @ example-company.example.com"):
+        texts = [f"{around[-100 - k:]} {value} {around}" for k in range(32)]
+        found = personal_data.by_tagger(tagger, texts)
+        missed = [k for k, spans in enumerate(found) if (101 + k, 0, 101 + k + len(value)) not in spans]
+        assert not missed, (value, missed)
+
+
 def test_languages(spark):
     rows = [(i, " ".join(_words(40, i, letters)), name) for i in range(80) for name, letters in [("aa", "abcdef"), ("bb", "fghijk")]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
