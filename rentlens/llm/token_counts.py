@@ -4,6 +4,10 @@ The best segmentation of a text is the one with the highest sum of scores. An
 Aho-Corasick automaton lists the vocabulary entries that end at each character;
 dynamic programming carries only the best score and its number of pieces. Of
 equal scores the one whose last piece is longest wins, as in the tokenizer.
+
+A vocabulary made for byte-pair encoding is read as a unigram one too: its merge
+ranks serve as scores. The counts are then those of a unigram tokenizer with
+these entries, mostly higher than those of the vocabulary's own tokenizer.
 """
 
 from __future__ import annotations
