@@ -1,6 +1,6 @@
 """Words of UTF-8 texts as 64-bit hashes, found and hashed in numpy.
 
-A-Z and a-z hash alike. A word is a run of bytes of a given class; since each
+A-Z and a-z hash alike, unless asked not to. A word is a run of bytes of a given class; since each
 byte of a non-ASCII character is 0x80 or above, classes that treat those bytes
 alike cut texts exactly where a pattern over characters would.
 """
@@ -18,7 +18,8 @@ ALPHANUMERIC = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_VALUES = np.random.default_rng(20).integers(1, 1 << 64, 256, dtype=np.uint64)
+_EXACT = np.random.default_rng(20).integers(1, 1 << 64, 256, dtype=np.uint64)
+_VALUES = _EXACT.copy()
 _VALUES[ord("A") : ord("Z") + 1] = _VALUES[ord("a") : ord("z") + 1]
 
 
@@ -50,9 +51,10 @@ def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
     return np.flatnonzero(opens) + low, np.flatnonzero(closes) + low + 1
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int = 1 << 20) -> np.ndarray:
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int = 1 << 20, exact_case: bool = False) -> np.ndarray:
     """A 64-bit hash of each word, from prefix sums over about ``step`` bytes at a time."""
     out = np.empty(len(starts), np.uint64)
+    values = _EXACT if exact_case else _VALUES
     i = 0
     while i < len(starts):
         low = int(starts[i])
@@ -60,7 +62,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int
         size = int(ends[j - 1]) - low
         up, down = _powers(1 << max(20, size.bit_length()))
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_VALUES[data[low : low + size]] * up[:size], out=sums[1:])
+        np.cumsum(values[data[low : low + size]] * up[:size], out=sums[1:])
         out[i:j] = (sums[ends[i:j] - low] - sums[starts[i:j] - low]) * down[starts[i:j] - low]
         i = j
     return mix(out)
