@@ -29,7 +29,7 @@ PARTS = 1_000_000_000
 #: A-Z in lower case, other letters and all non-ASCII characters as they are, the rest blank.
 _TERM_BYTES = bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha() else 0x20 for b in range(256))
 #: Terms that a task counts before it hands them on.
-MOST_TERMS = 1 << 18
+MOST_TERMS = 1 << 19
 #: Sources of one language that a task compares at a time with as many others.
 BLOCK = 128
 
@@ -40,10 +40,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 0
 
     def summed() -> pa.RecordBatch:
-        rows = [(*group, term.decode(), n, docs[term]) for group, (found, docs) in counts.items() for term, n in found.items()]
-        kinds = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()]
-        columns = zip(*rows, strict=True) if rows else [()] * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["lang", "source", "term", "n", "docs"])
+        langs, sources, terms, n, held = [], [], [], [], []
+        for (lang, source), (found, docs) in counts.items():
+            langs += [lang] * len(found)
+            sources += [source] * len(found)
+            terms += found
+            n += found.values()
+            held += map(docs.__getitem__, found)
+        columns = [pa.array(langs, pa.string()), pa.array(sources, pa.string()), pa.array(terms, pa.binary()).cast(pa.string()), pa.array(n, pa.int64()), pa.array(held, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
 
     for batch in batches:
         for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"], strict=True):
@@ -117,6 +122,13 @@ def _keep_best(k: int, most_waiting: int = 1 << 14):
     return keep
 
 
+def _flat(shares: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place and share of every entry of a column of lists."""
+    flat = shares.flatten()
+    rows = np.repeat(np.arange(len(shares)), shares.value_lengths().to_numpy())
+    return rows, flat.field("at").to_numpy(), flat.field("share").to_numpy()
+
+
 def _differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums, over all terms given, the differences between the sources of two blocks."""
     sums: dict[tuple[str, int, int], np.ndarray] = {}
@@ -128,19 +140,18 @@ def _differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["lang", "x", "y", "width", "sums"])
 
     for batch in batches:
-        places = zip(batch["lang"].to_pylist(), batch["x"].to_pylist(), batch["y"].to_pylist(), strict=True)
-        rows: dict[tuple[str, int, int], list[int]] = {}
-        for i, key in enumerate(places):
-            rows.setdefault(key, []).append(i)
-        for key, own in rows.items():
-            sides = []
-            for absent, present in (("absent_x", "shares_x"), ("absent_y", "shares_y")):
-                shares = np.tile(np.array(batch[absent][own[0]].as_py(), np.int64), (len(own), 1))
-                for row, i in enumerate(own):
-                    for place in batch[present][i].as_py() or ():
-                        shares[row, place["at"]] = place["share"]
-                sides.append(shares)
-            p, q = sides
+        keys = list(zip(batch["lang"].to_pylist(), batch["x"].to_pylist(), batch["y"].to_pylist(), strict=True))
+        sides = [(batch[f"absent_{side}"], *_flat(batch[f"shares_{side}"])) for side in "xy"]
+        for key in set(keys):
+            own = np.array([k == key for k in keys])
+            place = np.cumsum(own) - 1
+            shares = []
+            for absent, rows, at, share in sides:
+                share_of = np.tile(np.array(absent[int(own.argmax())].as_py(), np.int64), (int(own.sum()), 1))
+                mine = own[rows]
+                share_of[place[rows[mine]], at[mine]] = share[mine]
+                shares.append(share_of)
+            p, q = shares
             total = np.stack([((p[:, i : i + 1] - q) ** 2 // (p[:, i : i + 1] + q)).sum(axis=0) for i in range(p.shape[1])])
             sums[key] = sums[key] + total if key in sums else total
         if len(sums) >= 64:
