@@ -50,7 +50,20 @@ class VersionedTable:
         """A complete version written under ``label``, if any."""
         return next((p for _, known, p in self._named() if known == label and self._complete(p)), None)
 
-    def write(self, df: DataFrame, label: str) -> str:
+    def since(self, prefix: str) -> list[str]:
+        """Paths of the newest complete version whose label starts with ``prefix`` and of those added after it.
+
+        All complete versions if there is none. Looks at no version before it.
+        """
+        found = []
+        for _, label, path in reversed(self._named()):
+            if self._complete(path):
+                found.append(path)
+                if label.startswith(prefix):
+                    break
+        return found
+
+    def write(self, df: DataFrame, label: str, *partition_by: str) -> str:
         """Add ``df`` as version ``label`` unless one is complete already; returns its path."""
         named = self._named()
         for _, known, path in named:
@@ -58,7 +71,7 @@ class VersionedTable:
                 return path
         number = named[-1][0] + 1 if named else 0
         path = f"{self.base}/v-{number:09d}-{label}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
     def latest_path(self) -> str | None:

@@ -26,7 +26,6 @@ from rentlens.operators import extract as X
 from rentlens.operators.merge import new_listings, unseen
 from rentlens.operators.stats import median_price_per_date, posts_per_date
 from rentlens.operators.enrich import enrich_listings
-from rentlens.plans.ingest import refresh_statistics
 from rentlens.schema import LISTING_SCHEMA, MIN_PRICE, PARSED_COLUMNS, RAW_POST_COLUMNS
 from rentlens.sources.store import ListingStore
 from rentlens.sources.tables import spread, stream_result_pages
@@ -35,7 +34,7 @@ from rentlens.sources.versions import VersionedTable
 BatchHook = Callable[[SparkSession, ListingStore, DataFrame, int], None]
 
 
-def _label(spark: SparkSession, batch_id: int) -> str:
+def batch_label(spark: SparkSession, batch_id: int) -> str:
     """Names a micro-batch: batch numbers begin anew with each checkpoint, the stream's id is its own."""
     stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
     return f"{stream}-{batch_id:012d}"
@@ -45,7 +44,7 @@ def merge_micro_batch(
     spark: SparkSession, store: ListingStore, pages: DataFrame, batch_id: int, min_price: int = MIN_PRICE
 ) -> DataFrame:
     """Merge one micro-batch of pages into ``store``; returns the rows it adds."""
-    label = f"stream-{_label(spark, batch_id)}"
+    label = f"stream-{batch_label(spark, batch_id)}"
     staged = store.staged_once(label)
     if staged is not None:  # a replay: its first attempt may have published some of the rows
         store.publish(staged, idempotent=True)
@@ -125,7 +124,7 @@ def median_refresher(stats_dir: str) -> BatchHook:
 
     def refresh(spark: SparkSession, store: ListingStore, staged: DataFrame, batch_id: int) -> None:
         table = VersionedTable(spark, stats_dir)
-        label = _label(spark, batch_id)
+        label = batch_label(spark, batch_id)
         if table.version_path(label):
             return
         cols = ["post_date", "neighborhood", "median_price"]
@@ -149,17 +148,6 @@ def median_refresher(stats_dir: str) -> BatchHook:
     return refresh
 
 
-def statistics_refresher(stats_root: str) -> BatchHook:
-    """After each micro-batch, bring all result tables below ``stats_root`` up to
-    date with the stored rooms rows (read them with ``read_statistics`` or
-    ``read_all_statistics``)."""
-
-    def refresh(spark: SparkSession, store: ListingStore, staged: DataFrame, batch_id: int) -> None:
-        refresh_statistics(spark, store.root, stats_root)
-
-    return refresh
-
-
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest complete version of a table a stream keeps replacing."""
     return VersionedTable(spark, table_dir).read_latest()
@@ -179,7 +167,7 @@ def start_rejected_posts(
     table = VersionedTable(spark, quarantine_dir)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        label = _label(spark, batch_id)
+        label = batch_label(spark, batch_id)
         if table.version_path(label):
             return
         rejected = X.rejected(X.one_per_post(X.classified_posts(spread(batch), min_price)))
@@ -225,7 +213,7 @@ def start_daily_post_counts(
     table = VersionedTable(spark, counts_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.select("post_date", "neighborhood", "posts"), _label(spark, batch_id))
+        table.write(batch.select("post_date", "neighborhood", "posts"), batch_label(spark, batch_id))
 
     return (
         counts.writeStream.outputMode("complete")

@@ -10,6 +10,7 @@ from rentlens.schema import LISTING_COLUMNS, PARSED_COLUMNS, RAW_POST_COLUMNS
 from rentlens.sources.store import ListingStore
 from rentlens.sources.tables import read_listings
 from rentlens.streaming import ingest as S
+from rentlens.streaming.statistics import statistics_refresher
 from tests.compare import _norm
 
 
@@ -137,7 +138,7 @@ def test_statistics_follow_the_stream(spark, sf001, scratch, pages_table):
     landing = land(pages_table, "page_id", f"{scratch}/landing", chunks=2)
     store = _seed(spark, sf001, f"{scratch}/store")
     S.run_page_ingest(spark, landing, store.root, f"{scratch}/ckpt", max_files_per_trigger=1,
-                      after_batch=S.statistics_refresher(f"{scratch}/statistics"))
+                      after_batch=statistics_refresher(f"{scratch}/statistics"))
     got = ingest.read_all_statistics(spark, f"{scratch}/statistics")
     store.read("rooms").write.parquet(f"{scratch}/after/rooms.parquet")
     for name in ingest.STATISTICS_TABLES:
