@@ -17,7 +17,13 @@ UNICODE_SPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]"
 # The named references that pages mostly use; the others are looked up in the standard table.
 COMMON_REFERENCES = {"amp": "&", "quot": '"', "lt": "<", "gt": ">", "apos": "'", "nbsp": "\u00a0"}
 
-_REFERENCE = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
+# Names that browsers also know without the semicolon, the longest first.
+_OPEN_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=lambda name: (-len(name), name)))
+_REFERENCE = "&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)"
+# In an attribute, such as a link with several parameters, "&copy=2" is no reference.
+_ATTRIBUTE_REFERENCE = "&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*(?:;|(?![=A-Za-z0-9])))"
+# Numbers that pages use for characters of the Windows code page.
+_WINDOWS = {code: bytes([code]).decode("cp1252", "ignore") for code in range(0x80, 0xA0)}
 
 
 def _code_point_text(ref: Column) -> Column:
@@ -26,36 +32,46 @@ def _code_point_text(ref: Column) -> Column:
     Code points that name no character (0, surrogates, above U+10FFFF)
     become U+FFFD, as HTML parsers do.
     """
+    windows = F.create_map(*(F.lit(x) for code, char in _WINDOWS.items() if char for x in (code, char)))
     is_hex = ref.startswith("&#x") | ref.startswith("&#X")
-    digits = F.regexp_extract(ref, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
+    digits = F.regexp_extract(ref, r"^&#[xX]?([0-9a-fA-F]+);?$", 1)
     short = F.regexp_replace(digits, "^0+(?=.)", "")
     cp = F.when(F.length(short) > 8, F.lit(0)).otherwise(F.when(is_hex, F.conv(short, 16, 10)).otherwise(short).cast("long"))
     valid = (cp > 0) & (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
     char = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
-    return F.when(valid, char).otherwise(F.lit("\ufffd"))
+    return F.when(valid, F.coalesce(F.try_element_at(windows, cp.cast("int")), char)).otherwise(F.lit("\ufffd"))
 
 
-def _reference_text(ref: Column) -> Column:
-    """What one reference stands for; an unknown name stays as written."""
+def _reference_text(ref: Column, in_attribute: bool) -> Column:
+    """What one reference stands for; an unknown name stays as written.
+
+    In a text, a name without semicolon may go over into the next word.
+    """
     name = F.substring(ref, 2, 64)
+    open_name = F.regexp_extract(ref, f"^&({_OPEN_NAMES})", 1)  # "&ampx;" is "&amp" and "x;"
     found = F.when(ref.startswith("&#"), _code_point_text(ref))
     for common, char in COMMON_REFERENCES.items():
         found = found.when(ref == f"&{common};", F.lit(char))
-    every = F.from_json(F.lit(json.dumps({k: v for k, v in html5.items() if k.endswith(";")})), "map<string,string>")
-    return found.otherwise(F.coalesce(F.try_element_at(every, name), ref))
+    every = F.from_json(F.lit(json.dumps(html5)), "map<string,string>")
+    prefix = F.concat(F.try_element_at(every, open_name), F.regexp_replace(ref, f"^&(?:{_OPEN_NAMES})", ""))
+    known = F.try_element_at(every, name)
+    return found.otherwise(F.coalesce(known, ref) if in_attribute else F.coalesce(known, prefix, ref))
 
 
-def decode_entities(text: Column) -> Column:
+def decode_entities(text: Column, in_attribute: bool = False) -> Column:
     """Decode HTML character references, numeric and named, each once.
 
+    As in browsers, the semicolon may be missing behind numbers and some names.
+
     The text between references, and the references, are put together again
     with each reference replaced. Built from deterministic Spark functions
     only; text without a reference is returned untouched.
     """
-    pieces = F.split(text, _REFERENCE, -1)
-    refs = F.transform(F.regexp_extract_all(text, F.lit("(" + _REFERENCE + ")"), F.lit(1)), _reference_text)
+    reference = _ATTRIBUTE_REFERENCE if in_attribute else _REFERENCE
+    pieces = F.split(text, reference, -1)
+    refs = F.transform(F.regexp_extract_all(text, F.lit("(" + reference + ")"), F.lit(1)), lambda ref: _reference_text(ref, in_attribute))
     joined = F.array_join(F.zip_with(pieces, refs, lambda p, r: F.concat(p, F.coalesce(r, F.lit("")))), "")
-    return F.when(text.rlike(_REFERENCE), joined).otherwise(text)
+    return F.when(text.contains("&"), joined).otherwise(text)
 
 
 def strip_parentheses(text: Column) -> Column:

@@ -34,6 +34,7 @@ from rentlens.functions import (
     strip_parentheses,
     trim_leading_space,
 )
+from rentlens.operators.nesting import inner_markup, list_items, nested_twice
 from rentlens.schema import MIN_PRICE, PARSED_COLUMNS, RAW_POST_COLUMNS
 
 # Reasons a post is not stored, in the order they are tested.
@@ -83,15 +84,17 @@ def _class_exact(value: str) -> str:
 
 # One post: the body of an li with class token result-row, up to its end tag
 # (or the next li / end of list when the end tag is missing).
+POST_TAG = r"<li\b(?=" + _class_token("result-row") + ")" + _ATTRIBUTES + ">"
 POST_PATTERN = (
-    r"(?is)<li\b(?=" + _class_token("result-row") + ")" + _ATTRIBUTES + ">("
+    "(?is)" + POST_TAG + "("
     + _text_until(r"/li\s*>|li\b|/ul\s*>|/ol\s*>", "[uo]l") + ")"
 )
 # Each field pattern captures from just before the element's first
 # significant character, so group 1 is "" exactly when the element is
 # missing; one scan of the post gives both presence and value.
 TIME_TAG = r"(?is)<time\b(?=" + _class_token("result-date") + ")(" + _ATTRIBUTES + ">)"
-HOOD_SPAN = r"(?is)<span\b(?=" + _class_token("result-hood") + ")" + _ATTRIBUTES + "(>" + _text_until(r"/span\s*>", "span") + r")</span\s*>"
+HOOD_TAG = r"(?is)<span\b(?=" + _class_token("result-hood") + ")" + _ATTRIBUTES
+HOOD_SPAN = HOOD_TAG + "(>" + _text_until(r"/span\s*>", "span") + r")</span\s*>"
 TITLE_ANCHOR = r"(?is)<a\b(?=" + _class_exact("result-title hdrlnk") + ")(" + _ATTRIBUTES + ">" + _text_until(r"/a\s*>", "a") + r")</a\s*>"
 FIRST_ANCHOR = r"(?is)<a\b" + _ATTRIBUTES + "(>" + _text_until(r"/a\s*>", "a") + r")</a\s*>"
 
@@ -104,9 +107,16 @@ def clean_html(html: Column) -> Column:
     return F.when(html.rlike("(?i)<(?:!--|script|style)"), F.regexp_replace(html, _HIDDEN, "")).otherwise(html)
 
 
+def _bodies(page: Column) -> Column:
+    """Array of the post bodies of a clean page, in document order."""
+    by_pattern = F.regexp_extract_all(page, F.lit(POST_PATTERN), F.lit(1))
+    return F.when(nested_twice(page, "[uo]l"), list_items(page, "(?is)^" + POST_TAG)).otherwise(by_pattern)
+
+
 def post_bodies(html: Column) -> Column:
     """Array of the page's post bodies, in document order."""
-    return F.regexp_extract_all(clean_html(html), F.lit(POST_PATTERN), F.lit(1))
+    # As an array's only element, the page is cleaned once for all that read it.
+    return F.get(F.transform(F.array(clean_html(html)), _bodies), F.lit(0))
 
 
 def _after_first_gt(text: Column) -> Column:
@@ -126,7 +136,9 @@ def explode_posts(pages: DataFrame) -> DataFrame:
     the page regex as a pushed-down filter.
     """
     keys = ["page_id", "category", "region", "scrape_date"]
-    with_posts = pages.select(*keys, post_bodies(F.col("html")).alias("_posts")).select(
+    # A projection for each step: what several later expressions read is computed once.
+    cleaned = pages.select(*keys, clean_html(F.col("html")).alias("_page"))
+    with_posts = cleaned.select(*keys, _bodies(F.col("_page")).alias("_posts")).select(
         *keys, F.size("_posts").cast("long").alias("n_posts"), "_posts"
     )
     return (
@@ -147,6 +159,13 @@ def _attribute_raw(tag: Column, name: str) -> Column:
     return F.when(raw != F.lit(""), F.regexp_replace(raw, "^([\"'])(.*)\\1$", "$2"))
 
 
+def _hood_markup(body: Column) -> Column:
+    """The neighborhood element from the end of its start tag on; "" if there is none."""
+    hood = F.regexp_extract(body, HOOD_SPAN, 1)
+    deep = F.concat(F.lit(">"), inner_markup(F.regexp_extract(body, HOOD_TAG + ">(.*)", 1), "span"))
+    return F.when(nested_twice(hood, "span"), F.coalesce(deep, hood)).otherwise(hood)
+
+
 def post_fields(posts: DataFrame) -> DataFrame:
     """Raw field texts of each post plus the element-presence flags.
 
@@ -159,7 +178,7 @@ def post_fields(posts: DataFrame) -> DataFrame:
     scanned = posts.select(
         *keep,
         F.regexp_extract(body, TIME_TAG, 1).alias("_time"),
-        F.regexp_extract(body, HOOD_SPAN, 1).alias("_hood"),
+        _hood_markup(body).alias("_hood"),
         F.regexp_extract(body, TITLE_ANCHOR, 1).alias("_title"),
         F.regexp_extract(body, FIRST_ANCHOR, 1).alias("_a"),
     )
@@ -182,11 +201,11 @@ def post_fields(posts: DataFrame) -> DataFrame:
         *keep,
         "_has_time",
         "_has_title",
-        decode_entities(F.col("_dt")).alias("datetime_text"),
+        decode_entities(F.col("_dt"), in_attribute=True).alias("datetime_text"),
         decode_entities(F.col("_hood_text")).alias("hood_text"),
         decode_entities(F.col("_title_text")).alias("title_text"),
         decode_entities(F.col("_price_text")).alias("price_text"),
-        decode_entities(F.col("_href")).alias("post_link"),
+        decode_entities(F.col("_href"), in_attribute=True).alias("post_link"),
     )
 
 
