@@ -7,7 +7,6 @@ a fixed size and goes to all executors. Scoring adds up table rows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -24,7 +23,6 @@ BITS = 15
 #: Row of n-grams without a letter; it tells nothing.
 SILENT = 1 << BITS
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _STEP = 1 << 19
 
 
@@ -125,7 +123,7 @@ def classify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
                 odds = np.exp(total - total.max(axis=1, keepdims=True))
                 odds /= odds.sum(axis=1, keepdims=True)
                 for text, best, row in zip(texts, odds.argmax(axis=1), odds, strict=True):
-                    letter = _LETTER.search(text)
+                    letter = any(map(str.isalpha, text))
                     names.append(model.languages[best] if letter else UNDETERMINED)
                     scores.append(float(row[best]) if letter else 0.0)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])

@@ -19,6 +19,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rentlens.llm.tables import id_and_text, public_id, read_table
 
@@ -37,6 +38,23 @@ def byte_bpe(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@lru_cache(maxsize=1)
+def _slower(ranks_file: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+
+
+def token_ids(ranks_file: str, text: str) -> list[int]:
+    """The ids of ``text``.
+
+    The fast encoder gives up on very long white space; the same vocabulary as a
+    ``.json`` file beside ``ranks_file`` serves then.
+    """
+    try:
+        return byte_bpe(ranks_file).encode(text, allowed_special="all")
+    except ValueError:
+        return _slower(ranks_file).encode(text, add_special_tokens=False).ids
+
+
 class OpenWindows:
     """Windows that still have room, by how much they have."""
 
@@ -87,7 +105,6 @@ def best_fit(lengths: list[int], size: int) -> tuple[list[int], list[int], int]:
 
 def _packer(ranks_file: str, size: int, pool_tokens: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_bpe(ranks_file)
         next_id = TaskContext.get().partitionId() << 32
         full, rest, waiting = [], [], 0
 
@@ -105,7 +122,7 @@ def _packer(ranks_file: str, size: int, pool_tokens: int):
 
         for batch in batches:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.array([*encoding.encode(text.as_py(), allowed_special="all"), 0], "<u4")
+                ids = np.array([*token_ids(ranks_file, text.as_py()), 0], "<u4")
                 for start in range(0, len(ids), size):
                     piece = ids[start : start + size]
                     (full if len(piece) == size else rest).append((doc, start, piece, len(ids)))

@@ -182,7 +182,7 @@ def test_languages(spark):
     model = languages.train(docs.filter("doc_id % 4 <> 0"))
     held_out = docs.filter("doc_id % 4 = 0").withColumn("doc_id", F.when(F.col("lang") == "aa", 1).otherwise(2))
     assert {(r.doc_id, r.lang_pred) for r in languages.classify(held_out, model).collect()} == {(1, "aa"), (2, "bb")}
-    odd = spark.createDataFrame([(1, None), (2, "12 !"), (3, "")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, "12 !"), (3, ""), (4, "½ ² Ⅷ ①")], "doc_id long, text string")
     assert {r.lang_pred for r in languages.classify(odd, model).collect()} == {"und"}
     assert {r.lang_pred for r in languages.classify(docs, languages.train(docs.limit(0))).collect()} == {"und"}
 
@@ -204,6 +204,15 @@ def test_packing(docs):
         assert b"".join(own.ids) == b"".join(i.to_bytes(4, "little") for i in ids) and (own.doc_tokens == len(ids)).all()
 
 
+def test_ids_of_long_white_space():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in (" " * 1_000_000, "one" + " " * 1_000_000 + "two", "\n" * 1_000_000 + "three"):
+        assert packing.token_ids(os.path.join(folder, "byte_bpe_50k.tiktoken"), text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_counts(docs):
     from tokenizers import Tokenizer, models
     import sentencepiece
@@ -248,3 +257,23 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     tables = [near_duplicates.near_duplicates(none), lines.drop_repeated_lines(none), quality.judge_quality(none), decontamination.find_benchmark(none, none.withColumnRenamed("doc_id", "item_id"))]
     assert [t.count() for t in tables] == [0] * 4
+
+
+def test_near_duplicates_without_the_original(spark):
+    """Edited copies of a made-up text that is not there itself, the first of them edited the most."""
+    rng, base = random.Random(9), _words(150, 9)
+    texts = {}
+    for doc in range(1, 150):
+        words = list(base)
+        for _ in range(9 if doc == 1 else rng.randrange(1, 10)):
+            words[rng.randrange(len(words))] = "".join(rng.choices("klmnop", k=5))
+        texts[doc] = words
+    sets = {doc: {tuple(w[i : i + 5]) for i in range(len(w) - 4)} for doc, w in texts.items()}
+    component = {doc: doc for doc in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and component[a] != component[b]:
+                low, high = sorted((component[a], component[b]))
+                component = {doc: low if c == high else c for doc, c in component.items()}
+    rows = spark.createDataFrame([(doc, " ".join(w)) for doc, w in texts.items()], "doc_id long, text string")
+    assert {row.doc_id: row.component_id for row in near_duplicates.near_duplicates(rows).collect()} == component
