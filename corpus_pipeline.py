@@ -18,7 +18,7 @@ from rentlens.llm.lines import drop_repeated_lines
 from rentlens.llm.near_duplicates import near_duplicates
 from rentlens.llm.packing import pack_sequences
 from rentlens.llm.quality import judge_quality
-from rentlens.llm.tables import NO_ID, carried, read_table, stored
+from rentlens.llm.tables import carried, read_table, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,10 +34,20 @@ def drop_known_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    others = near_duplicates(docs).filter("not kept").select(key.alias("other")).distinct()
-    return docs.join(others, key == F.col("other"), "left_anti")
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Rows without an id are told apart by their texts; they go if they are like a
+    document with an id, and one of each group of them stays otherwise. Rows that
+    share an id stay or go together.
+    """
+    # numbers beyond all ids
+    by_text = F.expr("4611686018427387904 + (xxhash64(text) & 4611686018427387903)")
+    key = F.coalesce(docs["doc_id"].cast("long"), by_text)
+    judged = near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    others = judged.filter("not kept").select(F.col("doc_id").alias("other")).distinct().checkpoint()
+    left = docs.join(others, key == F.col("other"), "left_anti")
+    nameless = F.col("doc_id").isNull() & F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    return left.filter(~nameless).union(left.filter(nameless).dropDuplicates(["text"]))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
