@@ -8,14 +8,12 @@ linked; a link is only made after both whole sets have been compared.
    384 minima, packed into twelve longs, and 38 band keys of five minima each.
    Two sets that overlap by 0.75 share a band with probability 0.99997.
 2. Equal sets are folded into the one with the smallest id.
-3. Every band bucket has a hub, the member that shares most buckets with
-   others: among edited copies, the one closest to all, and of several the one
-   with the smallest id, as originals mostly come first. Buckets with the same
-   hub form a family. Documents are first compared with their hubs alone. One
-   that is not linked to its hub can only be linked to members that differ from
-   the hub in the same shingles; they are found by those, see ``_differences``.
-   So a group of thousands of copies costs links, not pairs, and no partner is
-   left out.
+3. Documents that share a bucket form a family. Its core is what more than half
+   of its members hold, and its hub the member closest to that. Documents are
+   first compared with their hubs alone. One that is not linked to its hub can
+   only be linked to members that differ from the core in the same shingles; they
+   are found by those, see ``_differences``. So a group of thousands of copies
+   costs links, not pairs, and no partner is left out.
 4. Similarity is estimated by counting equal pairs of bits, corrected for those
    that agree by chance; pairs far below the threshold are dropped, the rest
    are confirmed on the full sets.
@@ -130,48 +128,75 @@ def _placed(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
-def _differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles in which members and hub differ: ``hub``, ``shingle``, ``doc``, ``outside``, ``early``, ``n``.
+def _families(one: DataFrame) -> DataFrame:
+    """``family`` and ``doc``: documents that share a band key are in one family at least, named by its smallest id."""
+    keys = one.select("doc", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("doc").alias("family"), F.max("doc").alias("last")).filter("family < last").drop("last")
+    families = stored(keys.join(shared, "key").select("family", "doc").distinct(), "buckets")
+    for _ in range(2):  # a family whose first document is in another one moves there, so that few pairs are in several
+        top = families.groupBy("doc").agg(F.min("family").alias("top")).withColumnRenamed("doc", "family")
+        families = families.join(top, "family").select(F.col("top").alias("family"), "doc").distinct()
+    return stored(families, "families")
 
-    Let x be a document not linked to its hub of h shingles, y another member,
-    and let each lack d of the hub's shingles and have e others. If x and y are
-    linked, they share more than (100 d + percent e) / (100 + percent) of the
-    differences of y. So one of them is among the ``early`` ones of y, which are
-    all but that many. They also share ``percent`` of the shingles of y, which
-    leaves fewer early ones, all of them y's own, where y is far from the hub.
-    The rarest come first, so that edits made once and passages that many
-    members share bring few documents together.
+
+def _from_core(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How each member departs from its family's core: the shingles, and their ``weight``.
+
+    A shingle that the member lacks weighs 100, one of its own ``percent``.
+    """
+    sets = sets.withColumnRenamed("doc_id", "doc")
+    members = families.groupBy("family").agg(F.count("*").alias("members"))
+    held = families.join(sets, "doc").select("family", F.explode("shingles").alias("shingle")).groupBy("family", "shingle").agg(F.count("*").alias("held"))
+    # at most twice as long as the members' sets are on average
+    cores = held.join(members, "family").filter("2 * held > members").groupBy("family").agg(F.collect_list("shingle").alias("core"))
+    both = families.join(cores, "family", "left").withColumn("core", F.coalesce("core", F.array().cast("array<long>"))).join(sets, "doc")
+    both = both.select("family", "doc", F.size("shingles").alias("size"), F.size("core").alias("core"), F.array_except("shingles", "core").alias("own"), F.array_except("core", "shingles").alias("lacks"))
+    return both.withColumn("weight", F.expr(f"100L * size(lacks) + {percent}L * size(own)"))
+
+
+def _differences(members: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which documents that are not linked to their hub can meet others of the family.
+
+    Two members with weights v and w are linked only if they share at least
+    (v + w - (100 - percent) * core) / (100 + percent) of their differences from
+    the core. With a member that is not linked to the hub, which has the smallest
+    weight, that is more than none. If two documents share k differences, they
+    share one of the first n - k + 1 that each has, in any common order. The
+    rarest come first here, so that edits made once and passages that many
+    members share bring few documents together. ``at`` is a difference's place.
     """
-    hub = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("s"))
-    doc = sets.select(F.col("doc_id").alias("doc"), F.col("shingles").alias("t"))
-    both = members.join(hub, "hub").join(doc, "doc")
-    both = both.select("hub", "doc", "outside", F.size("t").alias("n"), F.array_except("t", "s").alias("own"), F.array_except("s", "t").alias("lacks"))
-    both = both.withColumn("most", F.expr(f"size(own) + size(lacks) - (100L * size(lacks) + {percent}L * size(own)) div {100 + percent}"))
-    both = both.withColumn("few", F.expr(f"n - ({percent}L * n + 99) div 100 + 1")).withColumn("far", F.expr("few <= least(most, size(own))"))
-    rows = both.select("hub", "doc", "outside", "n", F.expr("if(far, few, most)").alias("most"), F.expr("if(far, size(own), n + size(lacks))").alias("first"), F.posexplode(F.concat("own", "lacks")).alias("at", "shingle"))
-    rows = stored(rows.select("hub", "doc", "outside", "n", "most", (F.col("at") >= F.col("first")).alias("late"), "shingle"), "all-differences")
-    found = rows.groupBy("hub", "shingle").agg(F.count("*").alias("members"))
-    rarest = Window.partitionBy("hub", "doc").orderBy("late", "members", "shingle")
-    rows = rows.join(found, ["hub", "shingle"]).withColumn("early", F.row_number().over(rarest) <= F.col("most"))
-    return rows.filter("members > 1 and (outside or early)").select("hub", "shingle", "doc", "outside", "early", "n")
+    least = members.groupBy("family").agg(F.min("weight").alias("least"), F.min(F.when(F.col("outside"), F.col("weight"))).alias("least_outside")).filter("least_outside is not null")
+    rows = members.join(least, "family").withColumn("n", F.expr("size(own) + size(lacks)"))
+    needed = _needed("weight", "if(outside, least, least_outside)", "core", percent)
+    rows = rows.select("family", "doc", "outside", "size", "core", "weight", "n", needed.alias("needed"), F.explode(F.concat("own", "lacks")).alias("shingle"))
+    rows = stored(rows, "all-differences")
+    found = rows.groupBy("family", "shingle").agg(F.count("*").alias("members"))
+    rarest = Window.partitionBy("family", "doc").orderBy("members", "shingle")
+    rows = rows.join(found, ["family", "shingle"]).withColumn("at", F.row_number().over(rarest) - 1)
+    return rows.filter("members > 1 and at <= n - needed").drop("members", "needed")
+
+
+def _needed(v: str, w: str, core: str, percent: int):
+    """How many differences two members must share at least."""
+    return F.expr(f"greatest(1L, ({v} + {w} - {100 - percent}L * {core} + {99 + percent}L) div {100 + percent}L)")
 
 
 def _with_one_each(differences: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of each document and the first that has the same early difference."""
-    early = differences.filter("early")
-    first = early.groupBy("hub", "shingle").agg(F.min("doc").alias("a"), F.max("doc").alias("last")).filter("a < last")
-    pairs = early.join(first, ["hub", "shingle"]).filter("doc <> a").select("a", F.col("doc").alias("b")).distinct()
+    """Pairs ``a``, ``b`` of each document and the first that has the same difference."""
+    first = differences.groupBy("family", "shingle").agg(F.min("doc").alias("a"), F.max("doc").alias("last")).filter("a < last")
+    pairs = differences.join(first, ["family", "shingle"]).filter("doc <> a").select("a", F.col("doc").alias("b")).distinct()
     return _placed(pairs, components, "a", "b").filter("c1 <> c2").select("a", "b")
 
 
 def _with_all(differences: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """All pairs ``a``, ``b`` that can be linked by their sizes and differences and are in different components."""
     placed = _placed(differences, components, "doc")
-    mixed = placed.groupBy("hub", "shingle").agg(F.min("c1").alias("low"), F.max("c1").alias("high")).filter("low < high")
-    placed = placed.join(mixed.select("hub", "shingle"), ["hub", "shingle"], "left_semi")
-    x, y = placed.filter("outside").alias("x"), placed.filter("early").alias("y")
-    alike = F.expr(f"x.c1 <> y.c1 and 100L * least(x.n, y.n) >= {percent}L * greatest(x.n, y.n)")
-    pairs = x.join(y, (F.col("x.hub") == F.col("y.hub")) & (F.col("x.shingle") == F.col("y.shingle")) & alike)
+    mixed = placed.groupBy("family", "shingle").agg(F.min("c1").alias("low"), F.max("c1").alias("high")).filter("low < high")
+    placed = placed.join(mixed.select("family", "shingle"), ["family", "shingle"], "left_semi")
+    x, y = placed.filter("outside").alias("x"), placed.alias("y")
+    alike = F.expr(f"x.c1 <> y.c1 and 100L * least(x.size, y.size) >= {percent}L * greatest(x.size, y.size)")
+    early = _needed("x.weight", "y.weight", "x.core", percent) <= F.expr("least(x.n - x.at, y.n - y.at)")
+    pairs = x.join(y, (F.col("x.family") == F.col("y.family")) & (F.col("x.shingle") == F.col("y.shingle")) & alike & early)
     return pairs.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
 
 
@@ -190,26 +215,19 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     one = sketches.filter("size > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"), F.first("bits").alias("bits"), F.first("bands").alias("bands"))
     one = stored(one, "distinct-sets")
 
-    bucket = Window.partitionBy("key")
-    shared = one.select("doc", F.explode("bands").alias("key")).select("*", F.min("doc").over(bucket).alias("first"), F.max("doc").over(bucket).alias("last"), F.count("*").over(bucket).alias("members"))
-    shared = stored(shared.filter("first <> last").select("key", "doc", "members"), "buckets")
-    weights = shared.groupBy("doc").agg(F.sum("members").alias("weight"))
-    hubs = shared.join(weights, "doc").groupBy("key").agg(F.min(F.struct(-F.col("weight"), "doc"))["doc"].alias("hub"))
-    stars = families = stored(shared.join(hubs, "key").select("hub", "doc").distinct(), "stars")
-    for _ in range(2):  # families whose hubs share a bucket become one, so that few pairs are in several
-        ranked = families.join(weights.toDF("hub", "weight"), "hub").groupBy("doc").agg(F.min(F.struct(-F.col("weight"), "hub"))["hub"].alias("top"))
-        families = families.join(ranked.withColumnRenamed("doc", "hub"), "hub").select(F.col("top").alias("hub"), "doc").distinct()
-    families = stored(families, "families")
+    families = _families(one)
     bits = one.select("doc", "bits")
     texts = rows.join(families.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = stored(texts.mapInArrow(_shingles, "doc_id long, shingles array<long>").distinct(), "shingle-sets")
 
-    hubs = _overlaps(stars.union(families).filter("doc <> hub").toDF("a", "b").distinct(), sets).checkpoint()
-    links = hubs.filter(_enough("shared", "m + n", percent)).select("a", "b")
+    members = stored(_from_core(families, sets, percent), "members")
+    hubs = members.groupBy("family").agg(F.min(F.struct("weight", "doc"))["doc"].alias("hub"))
+    members = members.join(hubs, "family")
+    compared = _overlaps(members.filter("doc <> hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct(), sets)
+    links = compared.filter(_enough("shared", "m + n", percent)).select("a", "b")
     components = connected_components(links).checkpoint()
-    members = _placed(families.filter("doc <> hub"), components, "hub", "doc").withColumn("outside", F.col("c1") != F.col("c2"))
-    split = members.filter("outside").select("hub").distinct()
-    differences = stored(_differences(members.join(split, "hub", "left_semi"), sets, percent), "differences")
+    members = _placed(members, components, "hub", "doc").withColumn("outside", F.col("c1") != F.col("c2")).drop("c1", "c2")
+    differences = stored(_differences(members, percent), "differences")
     for candidates in (_with_one_each, _with_all):
         pairs = candidates(differences, components, percent).join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b")
         pairs = pairs.filter(_estimate("x", "y") >= percent / 100 - SLACK)
