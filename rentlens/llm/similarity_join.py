@@ -5,9 +5,10 @@ shared part of both sets is at least the wanted share of all that they hold.
 No link is left to chance:
 
 1. All runs have one global order, rare ones first, by how often runs of the same
-   hash bucket occur in the corpus. Similar sets must share one of their first
-   few runs in that order, so documents meet by those. The document with the
-   smallest id among those that meet is the hub of a family.
+   hash bucket occur in the corpus. Similar sets must share some of their first
+   runs in that order, and the more the longer they are. Documents that share
+   too few of theirs with any other are left out; the others meet by those runs.
+   The document with the smallest id among those that meet is the hub of a family.
 2. A family is joined in a tree that stores its sets from common runs to rare
    ones, so that similar sets share a long path. All documents to be compared
    walk down together; what they share with a path is counted once for all sets
@@ -39,6 +40,8 @@ BUCKETS = 1 << 20
 SEGMENT = 1 << 14
 #: Word sequences that one block of a family holds, a longer document aside.
 BLOCK = 1 << 20
+#: Of a set's runs, how many percent it must at least share with a similar one among its first.
+SHARED_FIRST = 3
 #: Documents that walk down a tree together.
 WALKERS = 256
 
@@ -107,7 +110,11 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _sketch(counts, percent: int):
-    """Size and checksums of each set, and the first runs in the global order: all but as many as a similar set must share."""
+    """Size and checksums of each set, and its first runs in the global order.
+
+    These are all but as many as a similar set must share, and ``SHARED_FIRST``
+    percent and one more. Two similar sets share that many of their first runs.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = counts.value
@@ -118,7 +125,7 @@ def _sketch(counts, percent: int):
                 sizes.append(n)
                 sums.append(np.add.reduce(mix(runs + np.uint64(1)), dtype=np.uint64))
                 folds.append(np.bitwise_xor.reduce(runs, initial=np.uint64(0)))
-                few = n - (percent * n + 99) // 100 + 1 if n else 0
+                few = n - (percent * n + 99) // 100 + 1 + SHARED_FIRST * n // 100 if n else 0
                 firsts.append(runs[np.argsort(frequency[_bucket(runs)], kind="stable")[:few]])
             if sizes:
                 columns = [batch["doc_id"], pa.array(sizes, pa.int64()), np.array(sums, np.uint64).view(np.int64), np.array(folds, np.uint64).view(np.int64), _lists(firsts)]
@@ -251,9 +258,16 @@ def _join(counts, percent: int):
     return join
 
 
-def _families(one: DataFrame) -> DataFrame:
-    """``hub``, ``doc``, ``size`` and number of ``blocks``: documents that meet by one of their first runs are in one family at least."""
-    keys = one.select("doc", "size", F.explode("firsts").alias("run"))
+def _families(one: DataFrame, percent: int) -> DataFrame:
+    """``hub``, ``doc``, ``size`` and number of ``blocks``: documents that may be similar are in one family at least."""
+    keys = one.select("doc", F.explode("firsts").alias("run"))
+    shared = keys.groupBy("run").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high").select("run")
+    counts = keys.join(shared, "run").groupBy("doc").agg(F.count("*").alias("n"))
+    # a similar set may be that much smaller, and have to share fewer
+    enough = F.expr(f"n > {SHARED_FIRST} * (({percent} * size + 99) div 100) div 100")
+    near = stored(counts.join(one.select("doc", "size"), "doc").filter(enough).select("doc").distinct(), "near-documents")
+
+    keys = one.join(near, "doc", "left_semi").select("doc", "size", F.explode("firsts").alias("run"))
     meets = keys.groupBy("run").agg(F.min("doc").alias("hub"), F.max("doc").alias("last")).filter("hub < last").drop("last")
     families = stored(keys.join(meets, "run").groupBy("hub", "doc").agg(F.max("size").alias("size")), "stars")
     top = families.groupBy("doc").agg(F.min("hub").alias("top"))
@@ -277,9 +291,9 @@ def similar_documents(docs: DataFrame, percent: int = 85, id_column: str = "doc_
     sketches = stored(rows.mapInArrow(_sketch(counts, percent), "doc_id long, size long, sum long, fold long, firsts array<long>"), "run-sketches")
     same = ["size", "sum", "fold"]
     one = stored(sketches.filter("size > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"), F.first("firsts").alias("firsts")), "distinct-sets")
-    families = _families(one)
-    met = families.select(F.col("doc").alias("doc_id")).distinct()
-    sets = stored(rows.join(met, "doc_id", "left_semi").mapInArrow(_runs, "doc long, runs array<long>").distinct(), "run-sets")
+    families = _families(one, percent)
+    met = stored(families.select(F.col("doc").alias("doc_id")).distinct(), "met")  # of known size, so that texts needn't move
+    sets = stored(rows.join(met, "doc_id", "left_semi").mapInArrow(_runs, "doc long, runs array<long>"), "run-sets")
 
     def links(members: DataFrame) -> DataFrame:
         block = ["hub", "i", "j"]
