@@ -35,7 +35,7 @@ from rentlens.llm.words import NOT_BLANK, find_words, hash_runs, hash_words, mix
 
 WORDS = 4
 #: Buckets whose sizes give the global order; a fixed table, whatever the input.
-BUCKETS = 1 << 20
+BUCKETS = 1 << 22
 #: Bytes of the table that travel together when the tasks' counts are summed.
 SEGMENT = 1 << 14
 #: Word sequences that one block of a family holds, a longer document aside.
@@ -101,7 +101,7 @@ def _frequencies(rows: DataFrame) -> np.ndarray:
     counts = np.zeros(BUCKETS, np.int64)
     for row in summed.collect():  # BUCKETS numbers at most
         counts[row["segment"] : row["segment"] + SEGMENT] = np.frombuffer(zlib.decompress(row["counts"]), np.int64)
-    return counts
+    return counts.astype(np.float32)  # only their order matters
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -135,9 +135,11 @@ def _sketch(counts, percent: int):
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The whole set of each text in place of the text."""
     for batch in batches:
         if len(batch):
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], _lists([*_sets(batch)])], ["doc", "runs"])
+            rest = batch.drop_columns(["text"])
+            yield pa.RecordBatch.from_arrays([*rest.columns, _lists([*_sets(batch)])], [*rest.schema.names, "runs"])
 
 
 class Tree:
@@ -275,7 +277,7 @@ def _families(one: DataFrame, percent: int) -> DataFrame:
     families = families.join(top.withColumnRenamed("doc", "hub"), "hub").groupBy(F.col("top").alias("hub"), "doc").agg(F.max("size").alias("size"))
     families = stored(families, "families")
     blocks = families.groupBy("hub").agg(F.expr(f"1 + sum(size) div {BLOCK}").alias("blocks"))
-    return families.join(blocks, "hub")
+    return stored(families.join(blocks, "hub"), "family-blocks")
 
 
 def similar_documents(docs: DataFrame, percent: int = 85, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -292,13 +294,13 @@ def similar_documents(docs: DataFrame, percent: int = 85, id_column: str = "doc_
     same = ["size", "sum", "fold"]
     one = stored(sketches.filter("size > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"), F.first("firsts").alias("firsts")), "distinct-sets")
     families = _families(one, percent)
-    met = stored(families.select(F.col("doc").alias("doc_id")).distinct(), "met")  # of known size, so that texts needn't move
-    sets = stored(rows.join(met, "doc_id", "left_semi").mapInArrow(_runs, "doc long, runs array<long>"), "run-sets")
 
     def links(members: DataFrame) -> DataFrame:
-        block = ["hub", "i", "j"]
-        given = members.join(sets, "doc").select(*block, "doc", "group", "walks", "stands", "runs")
-        return given.repartition(*block).sortWithinPartitions(*block).mapInArrow(_join(counts, percent), "a long, b long")
+        # Stored, the members have a known size: while they are few, texts needn't move to meet them.
+        members = stored(members.withColumnRenamed("doc", "doc_id"), "block-members")
+        given = rows.join(members, "doc_id").select("text", "hub", "i", "j", F.col("doc_id").alias("doc"), "group", "walks", "stands")
+        given = given.mapInArrow(_runs, "hub long, i long, j long, doc long, group long, walks boolean, stands boolean, runs array<long>")
+        return given.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j").mapInArrow(_join(counts, percent), "a long, b long")
 
     own_block = F.when(F.col("doc") == F.col("hub"), F.expr("sequence(0L, blocks - 1)")).otherwise(F.array(F.expr("pmod(xxhash64(doc), blocks)")))
     first = families.withColumn("i", F.explode(own_block)).select("hub", "i", F.col("i").alias("j"), "doc", F.col("doc").alias("group"), F.lit(True).alias("walks"), F.lit(True).alias("stands"))
