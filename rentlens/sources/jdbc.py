@@ -40,7 +40,7 @@ def read_listings_jdbc(
     ``partition_sql`` is a numeric SQL expression to split on; by default
     the epoch day of ``scrape_date`` for the URL's dialect.
     """
-    props = dict(properties or {})
+    props = {"preferTimestampNTZ": "true"} | dict(properties or {})  # post times have no zone
     part = partition_sql or EPOCH_DAY_SQL.get(_dialect(url))
     if part is None:
         raise ValueError(f"no default partition expression for {url!r}; pass partition_sql")
