@@ -77,23 +77,31 @@ def _sel(neighborhoods, price_low, price_high, sizes) -> Selection:
 
 
 def daily_post_series(
-    spark, tables_dir, neighborhoods=None, price_low=None, price_high=None, sizes=None, table="rooms"
+    spark, tables_dir, neighborhoods=None, price_low=None, price_high=None, sizes=None, table="rooms", ordered=False
 ) -> DataFrame:
-    """Daily post counts of each selected neighborhood; days without posts have no row."""
+    """Daily post counts of each selected neighborhood; days without posts have no row.
+
+    ``ordered`` sorts them by date, then neighborhood, as a chart draws them.
+    """
     rows = apply_selection(enriched(spark, tables_dir, table), _sel(neighborhoods, price_low, price_high, sizes))
-    return with_series_columns(_posts_per_date(rows)).select(
+    series = with_series_columns(_posts_per_date(rows)).select(
         "neighborhood", "post_date", "posts", "post_date_delta", "format_date"
     )
+    return series.orderBy("post_date", "neighborhood") if ordered else series
 
 
 def daily_median_series(
-    spark, tables_dir, neighborhoods=None, price_low=None, price_high=None, sizes=None, table="rooms"
+    spark, tables_dir, neighborhoods=None, price_low=None, price_high=None, sizes=None, table="rooms", ordered=False
 ) -> DataFrame:
-    """Daily exact median rent of each selected neighborhood (the main chart)."""
+    """Daily exact median rent of each selected neighborhood (the main chart).
+
+    ``ordered`` sorts them by date, then neighborhood, as a chart draws them.
+    """
     rows = apply_selection(enriched(spark, tables_dir, table), _sel(neighborhoods, price_low, price_high, sizes))
-    return with_series_columns(_median_per_date(rows)).select(
+    series = with_series_columns(_median_per_date(rows)).select(
         "neighborhood", "post_date", "median_price", "post_date_delta", "format_date"
     )
+    return series.orderBy("post_date", "neighborhood") if ordered else series
 
 
 def _selected_stat(spark, tables_dir, neighborhoods, stat: str, table: str) -> DataFrame:

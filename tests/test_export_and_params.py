@@ -55,3 +55,11 @@ def _sql_with(name, hoods, low, high, sizes):
 def test_selections(spark, sf001, name, hoods, low, high, sizes):
     df = getattr(dashboard, name)(spark, sf001, neighborhoods=hoods, price_low=low, price_high=high, sizes=sizes)
     assert_same_rows(df, duck(sf001), _sql_with(name, hoods, low, high, sizes))
+
+
+def test_series_in_order_of_date(spark, sf001):
+    from rentlens.plans import dashboard
+
+    for series in (dashboard.daily_post_series, dashboard.daily_median_series):
+        rows = [tuple(r) for r in series(spark, sf001, ordered=True).collect()]
+        assert rows == sorted(series(spark, sf001).collect(), key=lambda r: (r["post_date"], r["neighborhood"])) and rows
