@@ -14,6 +14,7 @@ from rentlens.functions.text import (
     fold_name,
     lower_text,
     parse_price,
+    parse_written_price,
     price_digits,
     strip_parentheses,
     trim_leading_space,
@@ -31,6 +32,7 @@ __all__ = [
     "lower_text",
     "parse_post_datetime",
     "parse_price",
+    "parse_written_price",
     "post_date",
     "price_digits",
     "strip_parentheses",

@@ -116,6 +116,17 @@ def parse_price(price_text: Column, allow_thousands: bool = False) -> Column:
     return F.when(digits.rlike(r"^[+-]?[0-9]+$"), digits.try_cast("long"))
 
 
+def parse_written_price(price_text: Column) -> Column:
+    """Whole dollars of a price as people write it, or null.
+
+    Reads what ``parse_price`` refuses: commas before each group of three digits
+    ("$1,150"), cents, which are dropped ("$1150.00"), and a "$" apart from the number.
+    """
+    text = trim_space(F.translate(price_text, "$", ""))
+    written = text.rlike(r"^(?:[0-9]+|[0-9]{1,3}(?:,[0-9]{3})+)(?:\.[0-9]{2})?$")
+    return F.when(written, F.translate(F.substring_index(text, ".", 1), ",", "").try_cast("long"))
+
+
 def fold_name(name: Column) -> Column:
     """Lower-cased name with every white-space run collapsed to one space, trimmed."""
     return trim_space(F.regexp_replace(F.lower(name), f"{UNICODE_SPACE_CLASS}+", " "))

@@ -209,6 +209,19 @@ def post_fields(posts: DataFrame) -> DataFrame:
     )
 
 
+def with_listing_columns(fields: DataFrame, post_price: Column) -> DataFrame:
+    """Raw posts with the columns of a listing: their fields cleaned, and ``post_price``."""
+    return fields.withColumns(
+        {
+            "post_datetime": parse_post_datetime(F.col("datetime_text")),
+            "neighborhood": trim_leading_space(strip_parentheses(F.col("hood_text"))),
+            "post_title_text": F.col("title_text"),
+            "post_price": post_price,
+            "id": listing_id(F.col("post_link"), F.col("scrape_date")),
+        }
+    )
+
+
 def classify_posts(
     fields: DataFrame, min_price: int = MIN_PRICE, drop_last: bool = True, allow_thousands: bool = False
 ) -> DataFrame:
@@ -218,15 +231,7 @@ def classify_posts(
     each page is never read (``drop_last``), matching how the collector has
     always skipped it.
     """
-    parsed = fields.withColumns(
-        {
-            "post_datetime": parse_post_datetime(F.col("datetime_text")),
-            "neighborhood": trim_leading_space(strip_parentheses(F.col("hood_text"))),
-            "post_title_text": F.col("title_text"),
-            "post_price": parse_price(F.col("price_text"), allow_thousands),
-            "id": listing_id(F.col("post_link"), F.col("scrape_date")),
-        }
-    )
+    parsed = with_listing_columns(fields, parse_price(F.col("price_text"), allow_thousands))
     reason = (
         F.when(F.lit(drop_last) & (F.col("pos") == F.col("n_posts") - 1), F.lit("last_row"))
         .when(F.col("hood_text").isNull(), F.lit("no_neighborhood"))

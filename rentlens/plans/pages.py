@@ -14,6 +14,8 @@ from rentlens.operators import extract as X
 from rentlens.operators.stats import exact_median
 from rentlens.schema import MIN_PRICE
 from rentlens.session import scratch_dir
+from rentlens.sources.fs import path_exists
+from rentlens.sources.page_files import read_page_files
 from rentlens.sources.tables import read_result_pages, read_search_sets
 
 
@@ -37,6 +39,11 @@ def parse_result_pages(spark: SparkSession, tables_dir: str, min_price: int = MI
     return parse_pages(read_result_pages(spark, tables_dir), min_price)
 
 
+def parse_page_files(spark: SparkSession, pages_dir: str, min_price: int = MIN_PRICE) -> DataFrame:
+    """Clean, keyed listings from pages saved as HTML files, one per valid post."""
+    return parse_pages(read_page_files(spark, pages_dir), min_price)
+
+
 def rejected_posts(pages: DataFrame, min_price: int = MIN_PRICE) -> DataFrame:
     """Posts of ``pages`` that do not become listings, with the first failed rule."""
     return X.rejected(X.one_per_post(X.classified_posts(pages, min_price)))
@@ -48,10 +55,14 @@ def quarantine_rejected_posts(
     """Write every rejected post with its reason to a quarantine table; return it.
 
     Without ``quarantine_dir`` the table goes to a new folder below the
-    session's checkpoint folder.
+    session's checkpoint folder. Posts that an existing table already holds are
+    not written again.
     """
     out = quarantine_dir or scratch_dir(spark, "quarantine")
-    rejected_posts(read_result_pages(spark, tables_dir), min_price).write.mode("append").parquet(out)
+    posts = rejected_posts(read_result_pages(spark, tables_dir), min_price)
+    if path_exists(spark, out):
+        posts = posts.join(spark.read.parquet(out).select("page_id", "pos"), ["page_id", "pos"], "left_anti")
+    posts.write.mode("append").parquet(out)
     return spark.read.parquet(out)
 
 

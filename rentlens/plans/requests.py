@@ -78,9 +78,15 @@ def answer_requests(requests: DataFrame, listings: DataFrame, bucket_width: int
     )
 
 
-def _answer_selections(selections: DataFrame, listings: DataFrame, bucket_width: int) -> DataFrame:
-    """Posts and exact median per distinct selection (one row each, kept by ``_sel``)."""
-    counts = price_counts(listings, bucket_width)
+def meet_prices(
+    selections: DataFrame, keep: list[str], prices: DataFrame, listings: DataFrame, bucket_width: int = BUCKET_WIDTH, how: str = "left"
+) -> DataFrame:
+    """Each selection (its columns ``keep``) with every row of ``prices`` inside it.
+
+    ``selections`` hold ``neighborhood``, ``price_low``, ``price_high`` and
+    ``_sizes``; ``prices`` has a row per neighborhood, size and price of the
+    ``listings``, with its ``_bucket``. A left join keeps selections that meet none.
+    """
     # Two numbers: the table's price range, which bounds every selection's
     # buckets (a scan of the price column alone).
     bounds = listings.agg(F.min("post_price").alias("lo"), F.max("post_price").alias("hi")).first()
@@ -92,11 +98,12 @@ def _answer_selections(selections: DataFrame, listings: DataFrame, bucket_width:
     first_bucket = F.floor(F.greatest(lo, F.lit(lo_all)) / F.lit(bucket_width))
     last_bucket = F.floor(F.least(hi, F.lit(hi_all)) / F.lit(bucket_width))
     useful = lo.isNotNull() & hi.isNotNull() & (lo <= hi) & (first_bucket <= last_bucket)
+    inner = [c for c in ("neighborhood", "price_low", "price_high") if c not in keep]
     wanted = selections.select(
-        "_sel", "_requests", *SELECTION,
+        *keep, *inner,
         F.explode_outer("_sizes").alias("size"),
         F.when(useful, F.sequence(first_bucket, last_bucket)).alias("_buckets"),
-    ).select("_sel", "_requests", *SELECTION, "size", F.explode_outer("_buckets").alias("_bucket"))
+    ).select(*keep, *inner, "size", F.explode_outer("_buckets").alias("_bucket"))
     # The join below multiplies rows (each selection-bucket meets up to
     # bucket_width prices), which adaptive execution cannot see in the small
     # input sizes; partitioning this side explicitly on the join keys, at the
@@ -104,19 +111,25 @@ def _answer_selections(selections: DataFrame, listings: DataFrame, bucket_width:
     # single task.
     width = int(selections.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = wanted.repartition(width, "neighborhood", "size", "_bucket")
-    w, c = wanted.alias("w"), counts.alias("c")
-    joined = w.join(
-        c,
+    joined = wanted.alias("w").join(
+        prices.alias("c"),
         (F.col("w.neighborhood") == F.col("c.neighborhood"))
         & (F.col("w.size") == F.col("c.size"))
         & (F.col("w._bucket") == F.col("c._bucket"))
         & F.col("c.post_price").between(F.col("w.price_low"), F.col("w.price_high")),
-        "left",
+        how,
     )
-    keys = [F.col(f"w.{k}").alias(k) for k in ["_sel", "_requests"] + SELECTION]
+    met = [c for c in prices.columns if c not in ("neighborhood", "size", "_bucket")]
+    return joined.select(*[F.col(f"w.{c}").alias(c) for c in keep], *[F.col(f"c.{c}").alias(c) for c in met])
+
+
+def _answer_selections(selections: DataFrame, listings: DataFrame, bucket_width: int) -> DataFrame:
+    """Posts and exact median per distinct selection (one row each, kept by ``_sel``)."""
+    keys = ["_sel", "_requests", *SELECTION]
+    joined = meet_prices(selections, keys, price_counts(listings, bucket_width), listings, bucket_width)
     return joined.groupBy(*keys).agg(
-        F.coalesce(F.sum("c._n"), F.lit(0)).cast("long").alias("posts"),
-        F.percentile(F.col("c.post_price"), F.lit(0.5), F.col("c._n")).cast("double").alias("median_price"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("posts"),
+        F.percentile(F.col("post_price"), F.lit(0.5), F.col("_n")).cast("double").alias("median_price"),
     )
 
 
