@@ -29,26 +29,36 @@ SHIFT_BITS = 18
 
 
 class Windows:
-    """Windows of one length, with their shift table and suffix buckets."""
+    """Windows of one length, with their shift table and suffix buckets.
 
-    def __init__(self, windows: dict[bytes, set[int]], length: int):
-        self.length, self.block = length, min(2, length)
-        order = np.frombuffer(b"".join(windows), np.uint64).reshape(-1, length)
-        last = self.blocks(order, np.full(len(order), length - 1), np.arange(len(order)))
+    A window is the place in ``text``, the words of all items one after another,
+    where it first occurs; the items that hold window w are
+    ``items[cuts[w] : cuts[w + 1]]``.
+    """
+
+    def __init__(self, text: np.ndarray, starts: np.ndarray, items: np.ndarray, length: int):
+        self.text, self.length, self.block = text, length, min(2, length)
+        key = np.zeros(len(starts), np.uint64)
+        for k in range(length):
+            key = mix(key * np.uint64(3) + text[starts + k])
+        order = np.argsort(key, kind="stable")
+        starts, self.items = starts[order], items[order]
+        same = np.ones(len(starts) - 1, bool)
+        for k in range(length):
+            same &= text[starts[1:] + k] == text[starts[:-1] + k]
+        first = np.flatnonzero(np.append(True, ~same))
+        self.cuts, starts = np.append(first, len(starts)), starts[first]
+        last = self.blocks(text, starts + length - 1)
         self.order = np.argsort(last, kind="stable")
-        self.suffix, self.words = last[self.order], order[self.order]
-        self.items = [sorted(x) for x in windows.values()]
+        self.suffix, self.starts = last[self.order], starts[self.order]
         self.shift = np.full(1 << SHIFT_BITS, length - self.block + 1, np.int64)
         for end in range(self.block - 1, length):
-            at = self.blocks(order, np.full(len(order), end), np.arange(len(order))) >> np.uint64(64 - SHIFT_BITS)
+            at = self.blocks(text, starts + end) >> np.uint64(64 - SHIFT_BITS)
             np.minimum.at(self.shift, at.astype(np.int64), length - 1 - end)
 
-    def blocks(self, words: np.ndarray, end: np.ndarray, row: np.ndarray | None = None) -> np.ndarray:
+    def blocks(self, words: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of the block of words that ends at ``end``."""
-        last = words[end] if row is None else words[row, end]
-        if self.block == 1:
-            return mix(last)
-        return mix(last * np.uint64(3) + (words[end - 1] if row is None else words[row, end - 1]))
+        return mix(words[end]) if self.block == 1 else mix(words[end] * np.uint64(3) + words[end - 1])
 
     def search(self, words: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Last word of each occurrence and its window; texts lie between ``cuts``."""
@@ -68,7 +78,7 @@ class Windows:
                 window = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
                 at = np.repeat(at, size)
                 for k in range(self.length):
-                    same = words[at - k] == self.words[window, self.length - 1 - k]
+                    same = words[at - k] == self.text[self.starts[window] + self.length - 1 - k]
                     at, window = at[same], window[same]
                 ends.append(at)
                 found.append(self.order[window])
@@ -77,16 +87,24 @@ class Windows:
         return (np.concatenate(ends), np.concatenate(found)) if ends else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
-def build(items: list[tuple[int, str]], size: int = WINDOW) -> list[Windows]:
-    """Search tables of all windows of ``items``, one for each length."""
-    by_length: dict[int, dict[bytes, set[int]]] = defaultdict(lambda: defaultdict(set))
-    for item, text in items:
-        data = np.frombuffer(text.encode(), np.uint8)
-        words = hash_words(data, *find_words(data, np.array([0, len(data)]), ALPHANUMERIC))
-        length = min(size, len(words))
-        for k in range(len(words) - length + 1 if length else 0):
-            by_length[length][words[k : k + length].tobytes()].add(item)
-    return [Windows(windows, length) for length, windows in sorted(by_length.items())]
+def build(items: pa.Table, size: int = WINDOW) -> list[Windows]:
+    """Search tables of all windows of ``items`` (``item_id``, ``text``), one for each length."""
+    items = items.combine_chunks()
+    if not items.num_rows:
+        return []
+    data, offsets = utf8(items["text"].chunk(0))
+    starts, ends = find_words(data, offsets, ALPHANUMERIC)
+    text, cuts = hash_words(data, starts, ends), np.searchsorted(starts, offsets)
+    del starts, ends
+    ids, counts = items["item_id"].to_numpy(), np.diff(cuts)
+    found = []
+    for length in np.unique(np.minimum(counts, size)):
+        own = np.flatnonzero(np.minimum(counts, size) == length)
+        windows = counts[own] - length + 1
+        if length:
+            first = np.repeat(cuts[own] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+            found.append(Windows(text, first, np.repeat(ids[own], windows), int(length)))
+    return found
 
 
 def _search(shared, keep_text: bool):
@@ -105,7 +123,7 @@ def _search(shared, keep_text: bool):
                     np.add.at(marks, at - table.length + 1, 1)
                     np.add.at(marks, at + 1, -1)
                     for doc, w in {*zip(np.searchsorted(cuts, at, "right") - 1, window, strict=True)}:
-                        of[doc].update(table.items[w])
+                        of[doc].update(table.items[table.cuts[w] : table.cuts[w + 1]].tolist())
                 hit = np.cumsum(marks[:-1]) > 0
                 for doc in range(high - low):
                     own = hit[cuts[doc] : cuts[doc + 1]]
@@ -125,7 +143,7 @@ def _search(shared, keep_text: bool):
     return search
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, most_chars: int = 50_000_000, id_column: str = "doc_id", text_column: str = "text", carry: bool = False) -> DataFrame:
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, most_chars: int = 20_000_000, id_column: str = "doc_id", text_column: str = "text", carry: bool = False) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit``, ``hits`` and ``items`` of every row of ``docs``.
 
     ``hits`` are the ranges of word positions that lie in an occurrence of a
@@ -135,7 +153,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, most_chars: int = 50_0
     without a text or an id are left out.
 
     The search tables go to every executor. Their size is checked: a benchmark
-    of more than ``most_chars`` characters is searched for in several passes.
+    of more than ``most_chars`` characters (about 120 MB of tables) is searched for
+    in several passes.
     With ``carry``, ``text`` and the other columns, in ``doc``, come along.
     """
     spark = docs.sparkSession
@@ -145,7 +164,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, most_chars: int = 50_0
         {"n_words": F.lit(0).cast("long"), "hits": F.array().cast("array<struct<first: long, last: long>>"), "items": F.array().cast("array<long>")}
     )
     for k in range(passes):
-        part = tests.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
+        part = tests.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).toArrow()
         keep_text = carry or k < passes - 1
         kind = StructType([f for f in found.schema if keep_text or f.name != "text"])
         found = found.mapInArrow(_search(spark.sparkContext.broadcast(build(part)), keep_text), kind)
