@@ -14,7 +14,7 @@ that has the highest total score stays.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -369,8 +369,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, id_column: str = "doc_id
                     rows.append(row)
             for row, found in zip(rows, by_tagger(shared.value, texts), strict=True):
                 ruled = spans[row]
-                taken = [(a, b) for a, _, b, _ in ruled]
-                spans[row] = sorted(ruled + [(*s, False) for s in found if all(s[2] <= a or b <= s[0] for a, b in taken)])
+                starts, reach = [s[0] for s in ruled], [0, *accumulate((s[2] for s in ruled), max)]
+                spans[row] = sorted(ruled + [(*s, False) for s in found if reach[bisect_left(starts, s[2])] <= s[0]])
             out = [[{"start": a, "kind": KINDS[k], "end": b, "by_rule": r} for a, k, b, r in own] for own in spans]
             fields = pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64()), ("by_rule", pa.bool_())])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out, pa.list_(fields))], ["doc_id", "spans"])
