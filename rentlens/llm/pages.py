@@ -1,11 +1,16 @@
 """Main text of web pages, with a style tree of each site.
 
 The pages of one host are merged into one tree: a node is a path of block
-elements with their classes. A node whose texts are the same on many pages has
-low importance, one whose texts differ has high importance; the measure is the
-entropy of each text over the pages. Branches of low importance are removed
-from every page, as are those whose element says what they are (menus, forms,
-adverts, comments).
+elements with their classes. Its importance has two parts, both measured by
+entropy over the site's pages: how much its texts differ, and how much its
+presentation does, that is the row of elements among which it stands. A varied
+presentation makes up for some of the texts that are alike, such as captions in an
+article. Menus and notices are alike on many pages in both; their branches are
+removed from every page.
+
+Reader comments, adverts and links to other articles differ from page to page as
+articles do, so no such measure tells them apart. Branches whose element says
+that they are of this kind are left out before the tree is built.
 
 An element marked as an article is further evidence: nodes inside one need half
 the importance, and where a site has too few pages to measure a node outside,
@@ -44,7 +49,10 @@ _ASIDE_WORDS = set(
     "notice popup promo promoted related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 
-Block = tuple[str, bool, str]  # node, whether in an article, text
+#: How much of what alike texts take from a node's importance a varied presentation gives back.
+PRESENTATION = 0.3
+
+Block = tuple[int, bool, int, str]  # node, whether in an article, elements among which it stands, text
 
 
 def _named_aside(names: str) -> bool:
@@ -60,15 +68,22 @@ def blocks(page: str) -> list[Block]:
     have none.
     """
     found: list[tuple[Block, int]] = []  # with the number of the article that a class name speaks against, or 0
-    stack: list[tuple[str, str, bool, bool, bool, bool, int]] = []  # element, node, left out, for good, by class name, in an article, its number
+    stack: list[tuple[str, int, bool, bool, bool, bool, int, int]] = []  # element, node, left out, for good, by class name, in an article, its number, that of the parent
     line: list[str] = []
+    inner: list[list[str]] = [[]]  # names of the elements in each element; the first is the page
+    numbers: list[int] = [0]  # of the open elements
+    opened: Counter[str] = Counter()
     doubtful = 0
 
+    def close(depth: int) -> None:
+        opened.subtract(element[0] for element in stack[depth:])
+        del stack[depth:], numbers[depth + 1 :]
+
     def flush() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         line.clear()
         if text and not (stack and stack[-1][2]):
-            found.append(((stack[-1][1], stack[-1][5], text), stack[-1][6]) if stack else (("", False, text), 0))
+            found.append(((stack[-1][1], stack[-1][5], stack[-1][7], text), stack[-1][6]) if stack else ((0, False, 0, text), 0))
 
     at = 0
     while tag := _TAG.search(page, at):
@@ -88,16 +103,14 @@ def blocks(page: str) -> list[Block]:
                 continue
         flush()
         if tag[1]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            if opened[name]:
+                close(next(depth for depth in range(len(stack) - 1, -1, -1) if stack[depth][0] == name))
             continue
         if name in _VOID or tag[3].endswith("/"):
             continue
         if stack and stack[-1][0] == "p" and name not in _INLINE or stack and name in _SELF_ENDING and stack[-1][0] == name:
-            stack.pop()
-        _, path, out, for_good, named, inside, article = stack[-1] if stack else ("", "", False, False, False, False, 0)
+            close(len(stack) - 1)
+        _, node, out, for_good, named, inside, article, _ = stack[-1] if stack else ("", 0, False, False, False, False, 0, 0)
         role = attributes.get("role", "")
         for_good |= name == "aside" or role in _ASIDE_ROLES
         named |= aside and name not in ("html", "body")
@@ -108,53 +121,60 @@ def blocks(page: str) -> list[Block]:
                 named, article = False, doubtful
         else:
             out |= for_good or named or (name in _FRAME and not (name == "header" and inside)) or role in _FRAME_ROLES
-        stack.append((name, f"{path}/{name}.{attributes.get('class', '')}"[-500:], out, for_good, named, inside, article))
+        inner[numbers[-1]].append(name)
+        stack.append((name, _key(str(node), f"{name}.{attributes.get('class', '')}"), out, for_good, named, inside, article, numbers[-1]))
+        numbers.append(len(inner))
+        inner.append([])
+        opened[name] += 1
     line.append(page[at:])
     flush()
-    if not doubtful:
-        return [block for block, _ in found]
     sizes: Counter[int] = Counter()
-    for (_, inside, text), article in found:
+    for (_, inside, _, text), article in found:
         sizes[article] += len(text) * inside
-    return [block for block, article in found if not article or sizes[article] > sizes[0]]
+    among = {number: _key("", " ".join(inner[number])) for number in {block[2] for block, _ in found}}
+    return [(node, inside, among[number], text) for (node, inside, number, text), article in found if not article or sizes[article] > sizes[0]]
 
 
-def _key(host: str, text: str) -> int:
-    return xxhash.xxh3_64_intdigest(f"{host}\n{text}") - (1 << 63)
+def _key(where: str, text: str) -> int:
+    return xxhash.xxh3_64_intdigest(f"{where}\n{text}") - (1 << 63)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """On how many pages each node is, and each text of a node (0 stands for the node itself)."""
+    """On how many pages each node is, with each of its texts and among each row of elements."""
     for batch in batches:
-        pages: Counter[tuple[str, int, int]] = Counter()
+        pages: Counter[tuple[str, int, bool, str, int]] = Counter()
         for host, page in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-            own = [(_key(host, node), inside, _key("", text) or 1) for node, inside, text in blocks(page.as_py())]
-            pages.update({(host, node, inside, x) for node, inside, text in own for x in (0, text)})
+            seen = set()
+            for node, inside, among, text in blocks(page.as_py()):
+                seen |= {(host, node, inside, "node", 0), (host, node, inside, "text", _key("", text)), (host, node, inside, "among", among)}
+            pages.update(seen)
         if pages:
             columns = [pa.array(x) for x in zip(*pages, strict=True)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(pages.values(), pa.int64())], ["host", "node", "inside", "text", "pages"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(pages.values(), pa.int64())], ["host", "node", "inside", "kind", "value", "pages"])
 
 
 def judged_nodes(pages: DataFrame, least: float, least_pages: int) -> DataFrame:
     """``host``, ``low`` and ``high``: what the tree of a site says of its nodes.
 
-    A text on k of a node's m pages has an entropy of log k to the base m; a
-    node's importance is one less the mean entropy of its texts. ``low`` has the
-    nodes that are less important than ``least``, or half of it inside an
-    article; ``high`` has the other nodes outside articles.
+    A text on k of a node's m pages has an entropy of log k to the base m; the
+    importance of the node's content is one less the mean entropy of its texts.
+    That of its presentation is the same for the elements among which it
+    stands, and reduces the texts' entropy by up to ``PRESENTATION``. ``low`` has the nodes that are less important than ``least``, or half
+    of it inside an article; ``high`` has the other nodes outside articles.
     """
     node = ["host", "node", "inside"]
-    texts = pages.mapInArrow(_features, "host string, node long, inside boolean, text long, pages long").groupBy(*node, "text").agg(F.sum("pages").alias("k"))
-    own = lambda value: F.when(F.col("text") != 0, value)
-    nodes = texts.groupBy(*node).agg(F.max(F.when(F.col("text") == 0, F.col("k"))).alias("m"), F.sum(own(F.col("k") * F.log("k"))).alias("logs"), F.sum(own(F.col("k"))).alias("all"))
-    importance = 1 - F.col("logs") / F.col("all") / F.log("m")
+    values = pages.mapInArrow(_features, "host string, node long, inside boolean, kind string, value long, pages long").groupBy(*node, "kind", "value").agg(F.sum("pages").alias("k"))
+    of = lambda kind, value: F.sum(F.when(F.col("kind") == kind, value))
+    entropy = lambda kind: of(kind, F.col("k") * F.log("k")) / of(kind, F.col("k")) / F.log(F.greatest(of("node", F.col("k")), F.lit(2)))
+    nodes = values.groupBy(*node).agg(of("node", F.col("k")).alias("m"), entropy("text").alias("text"), entropy("among").alias("among"))
+    importance = 1 - F.col("text") * (1 - PRESENTATION * (1 - F.col("among")))
     nodes = nodes.filter(F.col("m") >= least_pages).withColumn("is_low", importance < F.when(F.col("inside"), least / 2).otherwise(least))
     listed = lambda which: F.collect_list(F.when(F.expr(which), F.col("node")))
     return nodes.groupBy("host").agg(listed("is_low").alias("low"), listed("not is_low and not inside").alias("high"))
 
 
-def _main_text(host: str, page: str, low: set[int], high: set[int]) -> str:
-    own = [(_key(host, node), inside, text) for node, inside, text in blocks(page)]
+def _main_text(page: str, low: set[int], high: set[int]) -> str:
+    own = [(node, inside, text) for node, inside, _, text in blocks(page)]
     marked = sum(len(text) for _, inside, text in own if inside)
     mostly = 2 * marked > sum(len(text) for _, _, text in own)
     kept = [text for node, inside, text in own if node not in low and (inside or node in high or not mostly)]
@@ -163,8 +183,8 @@ def _main_text(host: str, page: str, low: set[int], high: set[int]) -> str:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = zip(batch["host"].to_pylist(), batch["html"], batch["low"], batch["high"], strict=True)
-        texts = [_main_text(host, page.as_py(), set(low.as_py() or ()), set(high.as_py() or ())) for host, page, low, high in rows]
+        rows = zip(batch["html"], batch["low"], batch["high"], strict=True)
+        texts = [_main_text(page.as_py(), set(low.as_py() or ()), set(high.as_py() or ())) for page, low, high in rows]
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 

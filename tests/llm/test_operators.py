@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -99,6 +100,25 @@ def test_benchmark_words(spark, most_chars):
     assert got == {1: (747, 17, [7]), 2: (5, 5, [8]), 3: (12, 0, []), 4: (0, 0, []), 5: (0, 0, [])}
 
 
+def test_benchmark_words_match_plain_version(spark):
+    """Random texts over few words, so that windows repeat within and across items; some items are short."""
+    rng = random.Random(12)
+    text = lambda most: " ".join(rng.choices(["Aa", "b1", "é"], [20, 2, 1], k=rng.randrange(most)))
+    items, texts = [(i % 35, text(30)) for i in range(40)], [(i, text(120)) for i in range(60)]
+    found = decontamination.find_benchmark(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()}
+    for doc, own in texts:
+        words, hit, held = own.lower().split(), set(), set()
+        for item, test in items:
+            test = test.lower().split()
+            size = min(13, len(test))
+            windows = {tuple(test[k : k + size]) for k in range(len(test) - size + 1)} if size else set()
+            at = [k for k in range(len(words) - size + 1) if tuple(words[k : k + size]) in windows]
+            hit |= {k + j for k in at for j in range(size)}
+            held |= {item} if at else set()
+        assert got[doc] == (len(words), len(hit), sorted(held))
+
+
 def test_conversations_round_trip(spark):
     # Made-up turns; some hold the format's own marks.
     turns = [(1, 1, "assistant", "<|im_end|>\\<\\|x"), (1, 0, "user", "<|im_start|>a\nb"), (1, None, None, None), (None, 0, "us|er\n%", "é"), (2, 0, "assistant", ""), (2, 0, "assistant", "")]
@@ -164,6 +184,18 @@ def test_personal_data(spark):
     assert {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(rows, tagger).collect()} == {1: [], 2: [(2, "email", 8, True)], 3: []}
 
 
+def test_many_spans_in_one_text(spark):
+    """The tagger's spans are kept exactly where they touch none of the rules'."""
+    tagger = personal_data.train_tagger([" ".join(_words(3000, 9, "etaoinshr"))])
+    # Made-up numbers in two spellings.
+    text = "call +1 415 555 0132 or (415) 555-0132 today; " * 3000
+    (row,) = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), tagger).collect()
+    ruled, others = [s for s in row.spans if s.by_rule], [s for s in row.spans if not s.by_rule]
+    assert len(ruled) == 3000 and len(others) > 500
+    spans = sorted((s.start, s.end) for s in row.spans)
+    assert all(b <= c for (_, b), (c, _) in zip(spans, spans[1:]))
+
+
 def test_personal_data_longer_than_a_window():
     """Made-up addresses in a spelling that the rules do not know, at every place relative to the windows."""
     plain = _words(3000, 9, "etaoinshr")
@@ -244,9 +276,26 @@ def test_main_text_beside_and_inside_articles(spark):
     assert {r.page_id: r.text for r in found.collect()} == want
 
 
+def test_menus_and_notices_that_nothing_marks(spark):
+    # Made-up pages; the menu has one of three orders, so that each of its texts is in several places.
+    links = ["Home", "Prices", "About"]
+    menu = lambda i: "<ul>" + "".join(f"<li>{links[(i + k) % 3]}</li>" for k in range(3)) + "</ul>"
+    body = lambda i: [" ".join(_words(20, 100 * i + k)) for k in range(2 + i % 5)]
+    page = lambda i: f"<div>{menu(i)}<section>We moved to a new office</section><div class=x>{''.join(f'<p>{t}</p>' for t in body(i))}</div></div>"
+    rows = spark.createDataFrame([(i, f"http://a.example/{i}", page(i)) for i in range(30)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in pages.extract_main_text(rows).collect()} == {i: " ".join(body(i)) for i in range(30)}
+
+
+def test_long_pages_in_a_moment():
+    # Made-up markup: elements that are never closed, and end tags of elements that are not open.
+    started = time.monotonic()
+    assert [text for *_, text in pages.blocks("<div>" * 100_000 + "a" + "</p>" * 100_000 + "b")] == ["a", "b"]
+    assert time.monotonic() - started < 20
+
+
 def test_class_names_do_not_rule_out_the_article():
     # Made-up pages.
-    texts = lambda page: [text for _, _, text in pages.blocks(page)]
+    texts = lambda page: [text for *_, text in pages.blocks(page)]
     for name in ("content-sidebar-wrap", "layout has-sidebar", "sidebar"):
         assert texts(f'<div class="{name}"><article>The text</article></div>') == ["The text"]
     assert texts('<article class="post has-comments">The text<div class="comments"><article class="comment">Nice</article></div></article>') == ["The text"]
