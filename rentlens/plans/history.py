@@ -1,5 +1,6 @@
 """What the insert-only tables leave out: later prices of a listing, ads posted
-again under a new link, and posts missed between two pages of a search."""
+again under a new link, posts missed between two pages of a search, and how often
+a search must be fetched to miss none."""
 
 from __future__ import annotations
 
@@ -14,7 +15,7 @@ from rentlens.operators.merge import KEY
 from rentlens.plans.pages import classified, parse_result_pages
 from rentlens.schema import CATEGORIES, MIN_PRICE
 from rentlens.session import scratch_dir
-from rentlens.sources.tables import read_listings
+from rentlens.sources.tables import read_listings, read_search_sets
 from rentlens.sources.versions import VersionedTable, run_label
 
 
@@ -162,3 +163,42 @@ def page_overlaps(posts: DataFrame) -> DataFrame:
 def collection_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where a search was fetched too late: pages that share no post with the page before."""
     return page_overlaps(X.raw_posts(classified(spark, tables_dir)))
+
+
+def busiest_spans(arrivals: DataFrame, capacities: DataFrame) -> DataFrame:
+    """The shortest time in which more listings arrived at a search than one of its pages lists.
+
+    ``arrivals`` hold ``category``, ``region``, ``post_link`` and ``post_datetime``;
+    a link counts once, at its earliest time. ``capacities`` give each search's
+    ``page_listings``. Listings are first counted per post time, of which there is
+    one a minute at most, so no task holds all listings of a search. Of the
+    listings posted at one time the first is followed soonest by a full page.
+    """
+    search = ["category", "region"]
+    links = arrivals.groupBy(*search, "post_link").agg(F.min("post_datetime").alias("at"))
+    times = links.groupBy(*search, "at").agg(F.count(F.lit(1)).alias("n")).where(F.col("at").isNotNull())
+    times = times.withColumn("place", F.sum("n").over(Window.partitionBy(*search).orderBy("at"))).join(capacities, search)
+    never = F.lit(None).cast("timestamp_ntz")
+    reached = times.select(*search, "place", F.col("at").alias("until"), never.alias("since"))
+    asked = times.select(*search, (F.col("place") - F.col("n") + 1 + F.col("page_listings")).alias("place"), never.alias("until"), F.col("at").alias("since"))
+    # From the last place back, the time last passed is the first by which a place was reached.
+    back = Window.partitionBy(*search).orderBy(F.desc("place"), F.desc_nulls_last("until")).rowsBetween(Window.unboundedPreceding, 0)
+    pairs = reached.unionByName(asked).withColumn("until", F.last("until", ignorenulls=True).over(back)).where("since is not null and until is not null")
+    of_day = lambda time: F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+    seconds = F.datediff("until", "since").cast("long") * 86400 + of_day("until") - of_day("since")
+    shortest = pairs.groupBy(*search).agg(F.min(F.struct(seconds.alias("seconds"), "since")).alias("_pair"))
+    return shortest.select(*search, F.floor(F.col("_pair.seconds") / 60).cast("long").alias("minutes"), F.col("_pair.since").alias("busiest_from"))
+
+
+def longest_fetch_interval(spark: SparkSession, tables_dir: str, min_price: int = MIN_PRICE) -> DataFrame:
+    """How many minutes may pass between two fetches of each search before its one page can miss listings.
+
+    Searches without listings on their pages, or with no more stored listings
+    than a page holds, have none.
+    """
+    search = ["category", "region"]
+    per_page = parse_result_pages(spark, tables_dir, min_price).groupBy(*search, "page_id").agg(F.count(F.lit(1)).alias("n"))
+    capacities = per_page.groupBy(*search).agg(F.max("n").alias("page_listings")).checkpoint()
+    spans = busiest_spans(_stored_listings(spark, tables_dir), capacities)
+    searches = read_search_sets(spark, tables_dir).select("search_id", *search)
+    return searches.join(capacities, search, "left").join(spans, search, "left").select("search_id", *search, "page_listings", "minutes", "busiest_from")

@@ -1,13 +1,14 @@
 """Price versions, reposted ads and collection gaps, against plain versions and made-up rows."""
 
 import datetime as dt
+from collections import Counter
 from itertools import groupby
 
 import pytest
 
 from rentlens.plans import history, pages
 from rentlens.plans.sql import reference_sql
-from rentlens.sources.tables import read_listings
+from rentlens.sources.tables import read_listings, read_search_sets
 from tests.compare import assert_same_rows, duck, rows_of_spark
 
 DAY = dt.date(2021, 3, 1)
@@ -109,3 +110,32 @@ def test_gap_between_pages(spark):
     df = spark.createDataFrame(rows, "category string, region string, scrape_date date, page_id long, post_link string, datetime_text string")
     found = [tuple(r)[3:] for r in history.page_overlaps(df).orderBy("page_id").collect()]
     assert found == [(2, 1, 2, 1, False, None, None), (4, 2, 2, 0, True, dt.datetime(2021, 3, 1, 11), dt.datetime(2021, 3, 4, 8))]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_fetch_intervals_match_plain_version(spark, test_data_root, which):
+    d = f"{test_data_root}/{which}"
+    per_page = Counter((r.category, r.region, r.page_id) for r in pages.parse_result_pages(spark, d).collect())
+    times = {}
+    for table in ("rooms", "apartments"):
+        for r in read_listings(spark, d, table).collect():
+            own = times.setdefault((table, r.region), {})
+            own[r.post_link] = min(own.get(r.post_link, r.post_datetime), r.post_datetime)
+    want = []
+    for s in read_search_sets(spark, d).collect():
+        most = max((n for (c, r, _), n in per_page.items() if (c, r) == (s.category, s.region)), default=None)
+        own = sorted(times.get((s.category, s.region), {}).values())
+        spans = [(b - a, a) for a, b in zip(own, own[most:])] if most else []
+        shortest = min(spans, default=None)
+        want.append((s.search_id, s.category, s.region, most, shortest and shortest[0] // dt.timedelta(minutes=1), shortest and shortest[1]))
+    assert sorted(map(tuple, history.longest_fetch_interval(spark, d).collect())) == sorted(want)
+
+
+def test_busiest_span_of_few_listings(spark):
+    # Made-up listings: three within an hour, two of them at once; one is stored again later.
+    posts = [("a", 0), ("b", 300), ("c", 300), ("d", 340), ("d", 900), ("e", 1500)]
+    start = dt.datetime(2021, 3, 27, 22)
+    rows = spark.createDataFrame([("rooms", "r", link, start + dt.timedelta(minutes=m)) for link, m in posts], "category string, region string, post_link string, post_datetime timestamp_ntz")
+    for size, minutes, since in ((1, 0, 300), (2, 40, 300), (4, 1500, 0), (5, None, None)):
+        found = history.busiest_spans(rows, spark.createDataFrame([("rooms", "r", size)], "category string, region string, page_listings long")).collect()
+        assert [tuple(r)[2:] for r in found] == ([] if minutes is None else [(minutes, start + dt.timedelta(minutes=since))])
