@@ -24,6 +24,8 @@ FLOORS = {"symbols": 0.05, "word_length": 0.12, "repeats": 0.1, "lines": 0.15}
 NAMES = tuple(FLOORS)
 #: Share of a group's documents that the estimate rests on.
 CORE = 0.75
+#: What the covariance of the nearest ``CORE`` is of that of all, for four normally distributed statistics.
+CORE_SPREAD = 0.673
 #: Squared distance that one in a million documents exceeds if its group is normally distributed.
 LIMIT = 33.4
 #: Groups with fewer documents are judged by the estimate of a larger one.
@@ -110,7 +112,7 @@ def _estimate(vectors: DataFrame, steps: int) -> DataFrame:
         edge = far.groupBy("kind").agg(F.percentile_approx("far", CORE, 1000).alias("edge"))
         core = far.join(edge, "kind").filter("far <= edge")
         means = [F.avg(name).alias(f"m_{i}") for i, name in enumerate(NAMES)]
-        spread = [(F.covar_pop(a, NAMES[j]) + (FLOORS[a] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}") for i, a in enumerate(NAMES) for j in range(i + 1)]
+        spread = [(F.covar_pop(a, NAMES[j]) / CORE_SPREAD + (FLOORS[a] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}") for i, a in enumerate(NAMES) for j in range(i + 1)]
         fit = _factored(core.groupBy("kind").agg(*means, *spread)).checkpoint()
     return fit
 
