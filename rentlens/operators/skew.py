@@ -47,6 +47,18 @@ def join_key_stats(
     keys = [key] if isinstance(key, str) else list(key)
     counts = (stats if key_counts is None else key_counts).checkpoint()
     stats = counts if key_counts is None else stats
+    salted_rows, salted_stats = split_hot_keys(rows, stats, keys, counts, count_col, salt_cols, hot_fraction, buckets)
+    return salted_rows.join(salted_stats, keys + ["_salt"], how).drop("_salt")
+
+
+def split_hot_keys(
+    rows: DataFrame, others: DataFrame, keys: list[str], counts: DataFrame, count_col: str, salt_cols: list[str],
+    hot_fraction: float = HOT_FRACTION, buckets: int = BUCKETS,
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``_salt`` that spreads the ``rows`` of hot keys; ``others`` repeat those keys for every salt.
+
+    ``counts`` has the number of rows per key. It is read several times.
+    """
     total = counts.agg(F.sum(count_col).alias("n")).first()["n"] or 0
     threshold = max(1.0, total * hot_fraction)
     hot = counts.where(F.col(count_col) >= F.lit(threshold)).select(*keys).withColumn("_hot", F.lit(True))
@@ -58,11 +70,11 @@ def join_key_stats(
             F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(buckets))
         ).otherwise(F.lit(0)).cast("long"),
     ).drop("_hot")
-    salted_stats = stats.join(hot, keys, "left").withColumn(
+    salted_others = others.join(hot, keys, "left").withColumn(
         "_salt",
         F.explode(
             F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>"))
             .otherwise(F.array(F.lit(0).cast("bigint")))
         ),
     ).drop("_hot")
-    return salted_rows.join(salted_stats, keys + ["_salt"], how).drop("_salt")
+    return salted_rows, salted_others

@@ -18,10 +18,16 @@ execution splits any remaining hot partition across tasks.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.operators.skew import join_key_stats
+from rentlens.operators.skew import join_key_stats, split_hot_keys
 from rentlens.plans.dashboard import enriched
 from rentlens.sources.tables import read_view_requests
 
@@ -123,6 +129,55 @@ def meet_prices(
     return joined.select(*[F.col(f"w.{c}").alias(c) for c in keep], *[F.col(f"c.{c}").alias(c) for c in met])
 
 
+def meet_selections(requests: DataFrame, listed: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``answer`` of each neighborhood's selections and its rows of ``listed``.
+
+    The selections have a row per request and distinct neighborhood, with
+    ``price_low``, ``price_high`` and ``_sizes`` (null if the range is empty).
+    ``listed`` should be bounded by the different prices of a neighborhood: a
+    group holds all of them, and popular neighborhoods have several groups.
+    """
+    asked = requests.dropDuplicates(["request_id"]).select(
+        "request_id", "price_low", "price_high",
+        F.when(F.col("price_low") <= F.col("price_high"), F.array_sort(F.array_distinct("sizes"))).alias("_sizes"),
+        F.explode(F.array_distinct("neighborhoods")).alias("neighborhood"),
+    )
+    counts = asked.groupBy("neighborhood").agg(F.count(F.lit(1)).alias("_requests")).checkpoint()
+    listed = listed.join(counts.select("neighborhood"), "neighborhood", "left_semi")
+    asked, listed = split_hot_keys(asked, listed, ["neighborhood"], counts, "_requests", ["request_id"], hot_fraction=0.02, buckets=16)
+    group = ["neighborhood", "_salt"]
+    return asked.groupBy(*group).cogroup(listed.groupBy(*group)).applyInArrow(answer, schema)
+
+
+def rows_by_sizes(asked: pa.Table) -> dict[tuple[str, ...], np.ndarray]:
+    """Numbers of the selections with each set of sizes, without those that nothing can match."""
+    rows = defaultdict(list)
+    for row, sizes in enumerate(asked["_sizes"].to_pylist()):
+        if sizes:
+            rows[tuple(sizes)].append(row)
+    return {sizes: np.array(found) for sizes, found in rows.items()}
+
+
+def price_range(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Lowest and highest price of each selection."""
+    low, high = (asked[c].fill_null(0).to_numpy() for c in ("price_low", "price_high"))
+    return low, high
+
+
+def of_sizes(listed: pa.Table, sizes: tuple[str, ...]) -> np.ndarray:
+    """Whether each row of ``listed`` has one of the ``sizes``."""
+    return pc.is_in(listed["size"], value_set=pa.array(sizes, listed["size"].type)).to_numpy()
+
+
+def counts_within(prices: pa.Table, sizes: tuple[str, ...], low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For ``prices`` in ascending order: those of the ``sizes``, the posts before each (and all), and each range's posts before and inside it."""
+    chosen = of_sizes(prices, sizes)
+    price = prices["post_price"].to_numpy()[chosen]
+    before = np.concatenate([[0], np.cumsum(prices["_n"].to_numpy()[chosen])]).astype("int64")
+    first = before[np.searchsorted(price, low)]
+    return price, before, first, before[np.searchsorted(price, high, "right")] - first
+
+
 def _answer_selections(selections: DataFrame, listings: DataFrame, bucket_width: int) -> DataFrame:
     """Posts and exact median per distinct selection (one row each, kept by ``_sel``)."""
     keys = ["_sel", "_requests", *SELECTION]

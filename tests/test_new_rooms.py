@@ -6,7 +6,7 @@ from pathlib import Path
 from rentlens.functions import parse_written_price
 from rentlens.operators.enrich import enrich_listings
 from rentlens.plans import digest, pages, recovery
-from rentlens.schema import LISTING_SCHEMA, RAW_POST_COLUMNS, RESULT_PAGE_SCHEMA
+from rentlens.schema import LISTING_SCHEMA, RAW_POST_COLUMNS, RESULT_PAGE_SCHEMA, VIEW_REQUEST_SCHEMA
 from rentlens.sources.page_files import page_file_name, read_page_files
 from rentlens.sources.store import ListingStore
 from rentlens.sources.tables import read_listings, read_view_requests
@@ -93,3 +93,13 @@ def test_digest_matches_plain_version(spark, test_data_root):
             want = _digest(requests.collect(), enrich_listings(rooms).collect(), most)
             assert len(got) == len(want) and set(got) == want and want
     assert digest.new_rooms_digest(requests, rooms.limit(0)).count() == 0
+
+
+def test_digest_of_any_price_range(spark):
+    # Made-up rooms, one at an absurd price, and made-up selections.
+    day = dt.datetime(2021, 3, 4)
+    prices = [900, 10**13, *[1000 + i for i in range(1500)]]
+    rooms = [(f"id{i:04d}", "rooms", "eastport", day - dt.timedelta(i), "Bay", "studio", p, f"l{i}", DAY, 1, i) for i, p in enumerate(prices)]
+    asked = [(1, day, ["Bay", "Cove"], 0, 10**14, ["studio"]), (2, day, ["Bay"], 2400, 10**12, ["studio"]), (3, day, ["Cove"], 0, 10**14, ["studio"])]
+    got = digest.new_rooms_digest(spark.createDataFrame(asked, VIEW_REQUEST_SCHEMA), spark.createDataFrame(rooms, LISTING_SCHEMA), 2)
+    assert sorted((r.request_id, r.rank, r.matches, r.id) for r in got.collect()) == [(1, 1, 1502, "id0000"), (1, 2, 1502, "id0001"), (2, 1, 100, "id1402"), (2, 2, 100, "id1403")]
