@@ -1,19 +1,12 @@
 """Answer logged dashboard selections in bulk.
 
-Requests repeating a selection share one answer: the distinct selections
-are answered, then joined back to the requests.
-
 Each request names neighborhoods, an inclusive price range and sizes. The
-listings are first reduced to a count per (neighborhood, size, price), and
-each price is tagged with its bucket (``bucket_width`` dollars). A request
-is exploded into (neighborhood, size, bucket) rows for the buckets its range
-covers, clamped to the prices the table holds, and joined on all three keys;
-only edge buckets hold prices outside the range, which a filter drops. A
-request therefore meets only the prices inside its range (plus two partial
-buckets), never all prices of a neighborhood, and never listing rows. The
-exact median comes from ``percentile`` with the counts as frequencies.
-Requests for a popular neighborhood spread over its buckets; adaptive
-execution splits any remaining hot partition across tasks.
+listings are first reduced to a count per (neighborhood, size, price). Then
+every neighborhood's selections meet its prices in one group, where the
+prices are sorted and their counts summed up once per set of sizes. A binary
+search in these sums gives a selection's posts, and another the exact median,
+so no selection is ever joined to the prices inside its range. The selections
+of a popular neighborhood are split among several groups.
 """
 
 from __future__ import annotations
@@ -27,106 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.operators.skew import join_key_stats, split_hot_keys
+from rentlens.operators.skew import split_hot_keys
 from rentlens.plans.dashboard import enriched
 from rentlens.sources.tables import read_view_requests
 
 
-BUCKET_WIDTH = 100
-
-
-def price_counts(listings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """Rows per (neighborhood, size, post_price), with the price's bucket."""
+def price_counts(listings: DataFrame) -> DataFrame:
+    """Rows per (neighborhood, size, post_price)."""
     return (
         listings.where(F.col("neighborhood").isNotNull() & F.col("post_price").isNotNull())
         .groupBy("neighborhood", "size", "post_price")
         .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_bucket", F.floor(F.col("post_price") / F.lit(bucket_width)))
-    )
-
-
-SELECTION = ["neighborhood", "price_low", "price_high", "_sizes"]
-
-
-def answer_requests(requests: DataFrame, listings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """Posts and exact median rent per (request_id, selected neighborhood).
-
-    Each distinct selection (neighborhood, range, set of sizes) is answered
-    once, however many requests repeat it (a dashboard's default selection
-    typically dominates the log), and the answers are joined back to the
-    requests with hot selections split across tasks. Pairs whose range is
-    empty or inverted, whose sizes are empty or unknown, or whose
-    neighborhood has no listing in range come out with 0 posts and a null
-    median.
-    """
-    pairs = (
-        requests.dropDuplicates(["request_id"])
-        .select(
-            "request_id", "price_low", "price_high",
-            F.array_sort(F.array_distinct("sizes")).alias("_sizes"),
-            F.explode(F.array_distinct("neighborhoods")).alias("neighborhood"),
-        )
-        .withColumn("_sel", F.xxhash64(*[F.col(c) for c in SELECTION]))
-    )
-    selections = pairs.groupBy("_sel", *SELECTION).agg(F.count(F.lit(1)).alias("_requests")).checkpoint(eager=True)
-    answers = _answer_selections(selections, listings, bucket_width)
-    # The selection id is a hash; the join also compares the selection itself.
-    joined = join_key_stats(
-        pairs.select("request_id", "_sel", *[F.col(c).alias(f"_p{c}") for c in SELECTION]),
-        answers, "_sel", "_requests", ["request_id"],
-        key_counts=selections.select("_sel", "_requests"),
     )
-    same = F.lit(True)
-    for c in SELECTION:
-        same = same & F.col(f"_p{c}").eqNullSafe(F.col(c))
-    return joined.where(same).select(
-        "request_id", F.col("_pneighborhood").alias("neighborhood"), "posts", "median_price"
-    )
-
-
-def meet_prices(
-    selections: DataFrame, keep: list[str], prices: DataFrame, listings: DataFrame, bucket_width: int = BUCKET_WIDTH, how: str = "left"
-) -> DataFrame:
-    """Each selection (its columns ``keep``) with every row of ``prices`` inside it.
-
-    ``selections`` hold ``neighborhood``, ``price_low``, ``price_high`` and
-    ``_sizes``; ``prices`` has a row per neighborhood, size and price of the
-    ``listings``, with its ``_bucket``. A left join keeps selections that meet none.
-    """
-    # Two numbers: the table's price range, which bounds every selection's
-    # buckets (a scan of the price column alone).
-    bounds = listings.agg(F.min("post_price").alias("lo"), F.max("post_price").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        lo_all, hi_all = 0, -1
-    else:
-        lo_all, hi_all = int(bounds["lo"]), int(bounds["hi"])
-    lo, hi = F.col("price_low"), F.col("price_high")
-    first_bucket = F.floor(F.greatest(lo, F.lit(lo_all)) / F.lit(bucket_width))
-    last_bucket = F.floor(F.least(hi, F.lit(hi_all)) / F.lit(bucket_width))
-    useful = lo.isNotNull() & hi.isNotNull() & (lo <= hi) & (first_bucket <= last_bucket)
-    inner = [c for c in ("neighborhood", "price_low", "price_high") if c not in keep]
-    wanted = selections.select(
-        *keep, *inner,
-        F.explode_outer("_sizes").alias("size"),
-        F.when(useful, F.sequence(first_bucket, last_bucket)).alias("_buckets"),
-    ).select(*keep, *inner, "size", F.explode_outer("_buckets").alias("_bucket"))
-    # The join below multiplies rows (each selection-bucket meets up to
-    # bucket_width prices), which adaptive execution cannot see in the small
-    # input sizes; partitioning this side explicitly on the join keys, at the
-    # configured shuffle width, keeps that stage from being merged into a
-    # single task.
-    width = int(selections.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = wanted.repartition(width, "neighborhood", "size", "_bucket")
-    joined = wanted.alias("w").join(
-        prices.alias("c"),
-        (F.col("w.neighborhood") == F.col("c.neighborhood"))
-        & (F.col("w.size") == F.col("c.size"))
-        & (F.col("w._bucket") == F.col("c._bucket"))
-        & F.col("c.post_price").between(F.col("w.price_low"), F.col("w.price_high")),
-        how,
-    )
-    met = [c for c in prices.columns if c not in ("neighborhood", "size", "_bucket")]
-    return joined.select(*[F.col(f"w.{c}").alias(c) for c in keep], *[F.col(f"c.{c}").alias(c) for c in met])
 
 
 def meet_selections(requests: DataFrame, listed: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -178,14 +83,31 @@ def counts_within(prices: pa.Table, sizes: tuple[str, ...], low: np.ndarray, hig
     return price, before, first, before[np.searchsorted(price, high, "right")] - first
 
 
-def _answer_selections(selections: DataFrame, listings: DataFrame, bucket_width: int) -> DataFrame:
-    """Posts and exact median per distinct selection (one row each, kept by ``_sel``)."""
-    keys = ["_sel", "_requests", *SELECTION]
-    joined = meet_prices(selections, keys, price_counts(listings, bucket_width), listings, bucket_width)
-    return joined.groupBy(*keys).agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("posts"),
-        F.percentile(F.col("post_price"), F.lit(0.5), F.col("_n")).cast("double").alias("median_price"),
-    )
+def _posts_and_median(asked: pa.Table, prices: pa.Table) -> pa.Table:
+    prices = prices.sort_by("post_price")
+    low, high = price_range(asked)
+    posts, median = np.zeros(len(asked), "int64"), np.zeros(len(asked))
+    for sizes, rows in rows_by_sizes(asked).items():
+        price, before, first, n = counts_within(prices, sizes, low[rows], high[rows])
+        rows, first, n = rows[n > 0], first[n > 0], n[n > 0]
+        posts[rows] = n
+        for middle in ((n - 1) // 2, n // 2):
+            median[rows] += 0.5 * price[np.searchsorted(before, first + middle, "right") - 1]
+    return pa.table({
+        "request_id": asked["request_id"], "neighborhood": asked["neighborhood"],
+        "posts": pa.array(posts), "median_price": pa.array(median, mask=posts == 0),
+    })
+
+
+def answer_requests(requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """Posts and exact median rent per (request_id, selected neighborhood).
+
+    Pairs whose range is empty or inverted, whose sizes are empty or unknown,
+    or whose neighborhood has no listing in range come out with 0 posts and a
+    null median.
+    """
+    schema = "request_id long, neighborhood string, posts long, median_price double"
+    return meet_selections(requests, price_counts(listings), _posts_and_median, schema)
 
 
 def answer_view_requests(spark: SparkSession, tables_dir: str, table: str = "rooms") -> DataFrame:

@@ -84,3 +84,16 @@ def test_answer_view_requests_edge_cases(spark):
         (7, "Bay", 0, None),
         (8, "Bay", 3, 1001.0),
     ]
+
+
+def test_a_selection_may_cover_any_price_range(spark):
+    import datetime as dt
+
+    from rentlens.schema import VIEW_REQUEST_SCHEMA
+
+    # Listings and requests below are made up for the test.
+    prices = [900, 10**13, 1000, 1100, 900]
+    listings = spark.createDataFrame([("Bay", "studio", p) for p in prices], "neighborhood string, size string, post_price long")
+    asked = [(i, dt.datetime(2020, 4, 8), ["Bay"], low, high, ["studio"]) for i, (low, high) in enumerate([(0, 10**14), (1000, 10**13), (901, 999)])]
+    got = requests.answer_requests(spark.createDataFrame(asked, VIEW_REQUEST_SCHEMA), listings).collect()
+    assert sorted(map(tuple, got)) == [(0, "Bay", 5, 1000.0), (1, "Bay", 3, 1100.0), (2, "Bay", 0, None)]
