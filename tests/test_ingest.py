@@ -95,6 +95,16 @@ def test_replay_equals_one_merge(spark, case, scratch):
     assert _rows(got) == _want(_expected_inserts(accepted, stored))
 
 
+def test_days_of_a_replay_leave_older_rows_alone(spark, sf0001, scratch, monkeypatch):
+    store, looked_up, merge = _seeded(spark, sf0001, f"{scratch}/store"), [], ingest.new_listings
+    stored = store.read_all().select("scrape_date").collect()
+    monkeypatch.setattr(ingest, "new_listings", lambda todays, keys: looked_up.append(keys.count()) or merge(todays, keys))
+    added = ingest.replay_daily_ingest(spark, sf0001, store.root, f"{scratch}/work").count()
+    first = spark.read.parquet(f"{sf0001}/result_pages.parquet").agg(F.min("scrape_date")).first()[0]
+    recent = sum(r.scrape_date >= first for r in stored)
+    assert len(looked_up) > 1 and recent <= max(looked_up) <= recent + added < len(stored)
+
+
 def test_merge_stage_counts(spark, case):
     d, accepted, stored = case
     ids = {(c, r["id"]) for c, rows in stored.items() for r in rows}
