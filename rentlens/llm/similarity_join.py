@@ -44,6 +44,8 @@ BLOCK = 1 << 20
 SHARED_FIRST = 3
 #: Documents that walk down a tree together.
 WALKERS = 256
+#: Bits of the table that tells most documents without a family; a fixed table, whatever the input.
+MARKS = 1 << 26
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -134,12 +136,26 @@ def _sketch(counts, percent: int):
     return sketch
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The whole set of each text in place of the text."""
-    for batch in batches:
-        if len(batch):
-            rest = batch.drop_columns(["text"])
-            yield pa.RecordBatch.from_arrays([*rest.columns, _lists([*_sets(batch)])], [*rest.schema.names, "runs"])
+def _texts_of(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` is among the members, and a few others.
+
+    They are picked where they are read, so that the other texts needn't be
+    shuffled to find out that they have no family.
+    """
+    mark = F.expr(f"1 + pmod(xxhash64(doc_id), {MARKS})")
+    found = members.select(mark.alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    table = np.zeros(MARKS // 8, np.uint8)
+    for row in found.collect():  # MARKS bits at most
+        part = np.frombuffer(row["bits"], np.uint8)
+        table[(row["part"] - 1) * len(part) :][: len(part)] = part
+    marked = rows.sparkSession.sparkContext.broadcast(table)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["mark"].to_numpy() - 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array((marked.value[at >> 3] >> (at & 7)) & 1 == 1))
+
+    return rows.select("doc_id", "text", mark.alias("mark")).mapInArrow(pick, "doc_id long, text string")
 
 
 class Tree:
@@ -248,12 +264,12 @@ def _join(counts, percent: int):
         for batch in batches:
             blocks = zip(*(batch[c].to_pylist() for c in ("hub", "i", "j")), strict=True)
             rest = zip(*(batch[c].to_pylist() for c in ("doc", "group", "walks", "stands")), strict=True)
-            for own, values, runs in zip(blocks, rest, batch["runs"], strict=True):
+            for own, values, runs in zip(blocks, rest, _sets(batch), strict=True):
                 if own != block and rows:
                     yield links()
                     rows = []
                 block = own
-                rows.append((*values, runs.values.to_numpy().view(np.uint64)))
+                rows.append((*values, runs))
         if rows:
             yield links()
 
@@ -263,7 +279,7 @@ def _join(counts, percent: int):
 def _families(one: DataFrame, percent: int) -> DataFrame:
     """``hub``, ``doc``, ``size`` and number of ``blocks``: documents that may be similar are in one family at least."""
     keys = one.select("doc", F.explode("firsts").alias("run"))
-    shared = keys.groupBy("run").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high").select("run")
+    shared = keys.groupBy("run").count().filter("count > 1").select("run")
     counts = keys.join(shared, "run").groupBy("doc").agg(F.count("*").alias("n"))
     # a similar set may be that much smaller, and have to share fewer
     enough = F.expr(f"n > {SHARED_FIRST} * (({percent} * size + 99) div 100) div 100")
@@ -298,8 +314,7 @@ def similar_documents(docs: DataFrame, percent: int = 85, id_column: str = "doc_
     def links(members: DataFrame) -> DataFrame:
         # Stored, the members have a known size: while they are few, texts needn't move to meet them.
         members = stored(members.withColumnRenamed("doc", "doc_id"), "block-members")
-        given = rows.join(members, "doc_id").select("text", "hub", "i", "j", F.col("doc_id").alias("doc"), "group", "walks", "stands")
-        given = given.mapInArrow(_runs, "hub long, i long, j long, doc long, group long, walks boolean, stands boolean, runs array<long>")
+        given = _texts_of(rows, members).join(members, "doc_id").select("text", "hub", "i", "j", F.col("doc_id").alias("doc"), "group", "walks", "stands")
         return given.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j").mapInArrow(_join(counts, percent), "a long, b long")
 
     own_block = F.when(F.col("doc") == F.col("hub"), F.expr("sequence(0L, blocks - 1)")).otherwise(F.array(F.expr("pmod(xxhash64(doc), blocks)")))

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from rentlens.llm import similarity_join
+from rentlens.llm.tables import NO_ID
 
 
 def word(rng, letters="abcdefgh"):
@@ -59,3 +60,14 @@ def test_missing_and_repeated_ids(spark):
     found = sorted((tuple(r) for r in similarity_join.similar_documents(docs).collect()), key=repr)
     assert found == sorted([(7, 2, 7), (7, 2, 7), (None, 2, 7), (None, 1, None), (9, 1, 9)], key=repr)
     assert similarity_join.similar_documents(docs.limit(0)).collect() == []
+
+
+def test_only_texts_with_a_family_are_shuffled(spark):
+    """Texts that can't be similar to another are left where they are read."""
+    rows = spark.range(-1000, 4000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    members = spark.createDataFrame([(i, 0) for i in (-7, 0, 0, 5, 3999, NO_ID)], "doc_id long, hub long")
+    rows = rows.union(spark.createDataFrame([(5, "again"), (NO_ID, "no id")], rows.schema))
+    found = {tuple(r) for r in similarity_join._texts_of(rows, members).collect()}
+    assert found >= {(-7, "text -7"), (0, "text 0"), (5, "text 5"), (5, "again"), (3999, "text 3999"), (NO_ID, "no id")}
+    assert len(found) < 10
+    assert similarity_join._texts_of(rows, members.limit(0)).collect() == []
