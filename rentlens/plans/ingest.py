merge_stage_counts: sum posts up per id before looking up stored rows

Symptom: Counting the stages of a merge shuffled far more data than it read: every stored id, every stored link and every incoming post several times.
Evidence: On 0.06 GB of tables it wrote 133 MB of shuffle data and read 145 MB; a third of what it wrote moved stored ids of days that no incoming page is from.
Fix: Posts are summed up per id first, stored ids are kept only if they end with a day of the incoming pages, and distinct ids and links are counted by plain sums per link.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 821 -> 679 s, shuffle 1.17 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 441 -> 239 MB; at 6 GB of input CPU 2710 -> 2503 s, shuffle 7.02 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 133 -> 149 s, peak JVM execution memory of a task 640 -> 570 MB; with hot keys, at 1 GB of input CPU 794 -> 771 s, shuffle 1.17 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 441 -> 244 MB.

@@ -68,27 +68,39 @@ def merge_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many incoming listings each stage of the insert keeps, per category.
 
     incoming -> new_id (id not stored) -> distinct_id -> new_link (link not
-    stored) -> inserted (one per new link). Each incoming row is flagged by
-    two left joins against the stored ids and links (each first narrowed to
-    the incoming keys), and one aggregation counts every stage.
+    stored) -> inserted (one per new link). An id is made of its link and the
+    day it was collected, so posts are first summed up per id: these rows are
+    flagged by two left joins against the stored ids and links, and summed up
+    per link, then per category.
     """
-    # Parsed once and checkpointed: three branches below read it.
-    inc = parse_result_pages(spark, tables_dir).select("category", "id", "post_link").checkpoint(eager=True)
+    # Checkpointed: several branches below read it.
+    seen = (
+        parse_result_pages(spark, tables_dir).groupBy("category", "id", "post_link")
+        .agg(F.count(F.lit(1)).alias("posts")).checkpoint(eager=True)
+    )
     stored = read_listings(spark, tables_dir, "rooms").unionByName(read_listings(spark, tables_dir, "apartments"))
+    # Stored ids that end with another day can't arrive now. One row per collection day: bounded by the calendar.
+    day = F.right("id", F.lit(10)).alias("_day")
+    days = F.broadcast(seen.select(day).distinct())
     stored_ids = (
-        stored.select("category", "id").join(inc.select("category", "id"), ["category", "id"], "left_semi")
-        .distinct().withColumn("_id_stored", F.lit(True))
+        stored.select("category", "id", day).join(days, "_day", "left_semi")
+        .select("category", "id").distinct().withColumn("_id_stored", F.lit(True))
     )
-    stored_links = stored_links_among(stored.select(*KEY), inc).distinct().withColumn("_link_stored", F.lit(True))
-    flagged = inc.join(stored_ids, ["category", "id"], "left").join(stored_links, KEY, "left")
+    stored_links = stored_links_among(stored.select(*KEY), seen).withColumn("_link_stored", F.lit(True))
+    flagged = seen.join(stored_ids, ["category", "id"], "left").join(stored_links, KEY, "left")
     new_id = F.col("_id_stored").isNull()
-    new_link = new_id & F.col("_link_stored").isNull()
-    return flagged.groupBy("category").agg(
-        F.count(F.lit(1)).alias("incoming"),
-        F.count(F.when(new_id, F.lit(1))).alias("new_id"),
-        F.count_distinct(F.when(new_id, F.col("id"))).alias("distinct_id"),
-        F.count_distinct(F.when(new_link, F.col("id"))).alias("new_link"),
-        F.count_distinct(F.when(new_link, F.col("post_link"))).alias("inserted"),
+    links = flagged.groupBy(*KEY, "_link_stored").agg(
+        F.sum("posts").alias("incoming"),
+        F.sum(F.when(new_id, F.col("posts")).otherwise(0)).alias("new_id"),
+        F.count(F.when(new_id, F.col("id"))).alias("distinct_id"),
+    )
+    new_link = F.col("_link_stored").isNull()
+    return links.groupBy("category").agg(
+        F.sum("incoming").alias("incoming"),
+        F.sum("new_id").alias("new_id"),
+        F.sum("distinct_id").alias("distinct_id"),
+        F.sum(F.when(new_link, F.col("distinct_id")).otherwise(0)).alias("new_link"),
+        F.count(F.when(new_link & (F.col("new_id") > 0), F.lit(1))).alias("inserted"),
     )
 
 

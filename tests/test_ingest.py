@@ -3,6 +3,7 @@ written in plain Python over the brute-force parser's posts."""
 
 import collections
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -125,6 +126,25 @@ def test_merge_stage_counts(spark, case):
     assert {c: v[4] for c, v in got.items()} == {c: inserted.get(c, 0) for c in got}
 
 
+def test_merge_stage_counts_of_odd_rows(spark, monkeypatch):
+    posts = [
+        ("rooms", "a_2021_03_04", "a"), ("rooms", "a_2021_03_04", "a"), ("rooms", "a_2021_03_05", "a"),
+        ("rooms", None, "b"), ("rooms", "c_2021_03_04", "c"), ("rooms", "d_2021_03_04", "d"), (None, "e_2021_03_04", "e"),
+    ]
+    stored = [("rooms", "a_2021_03_04", "x"), ("rooms", "a_2021_03_04", "x"), ("rooms", None, "c"), ("rooms", "", None), (None, "e_2021_03_04", "e")]
+    frame = lambda rows: spark.createDataFrame(rows, "category string, id string, post_link string")
+    monkeypatch.setattr(ingest, "parse_result_pages", lambda *_: frame(posts))
+    monkeypatch.setattr(ingest, "read_listings", lambda spark, d, table: frame(stored if table == "rooms" else []))
+    got = {r[0]: tuple(r)[1:] for r in ingest.merge_stage_counts(spark, "").collect()}
+    assert got == {"rooms": (6, 4, 3, 2, 3), None: (1, 1, 1, 1, 1)}
+
+
+def test_merge_stage_counts_looks_up_only_ids_of_incoming_days(spark, sf0001):
+    plan = ingest.merge_stage_counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin \[_day#\d+\], \[_day#\d+\], LeftSemi", plan)
+    assert "Expand" not in plan  # distinct values are counted without repeating each row
+
+
 def test_run_ingest_reports_and_second_run_adds_nothing(spark, case, scratch):
     d, accepted, stored = case
     store = _seeded(spark, d, f"{scratch}/store")
