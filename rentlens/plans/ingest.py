@@ -159,9 +159,10 @@ def run_ingest(spark: SparkSession, tables_dir: str, store_root: str, min_price:
     """
     # Pages are parsed once: the classified posts (every post, with its
     # reason) are checkpointed and feed both the merge and the post counts.
-    classified = _incoming(read_result_pages(spark, tables_dir), min_price).checkpoint(eager=True)
+    classified = _incoming(read_result_pages(spark, tables_dir), min_price)
+    classified = classified.select(*PARSED_COLUMNS, "reason").checkpoint(eager=True)
     store = ListingStore(spark, store_root)
-    staged, _ = merge_posts_into(store, classified, "run", materialize=False)
+    staged, _ = merge_posts_into(store, classified, "run")
     found = (
         classified.select("category", "region", "page_id", "pos")
         .distinct()
@@ -204,28 +205,28 @@ def refresh_statistics(spark: SparkSession, store_root: str, stats_root: str,
     """
     if previous is not None:
         previous.unpersist()
-    rows = enrich_listings(ListingStore(spark, store_root).read("rooms")).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = enrich_listings(ListingStore(spark, store_root).read("rooms"))
+    # Only what the statistics read is kept: titles and sizes are costly to work out and to hold.
+    rows = rows.select("post_date", "neighborhood", "post_price").persist(StorageLevel.MEMORY_AND_DISK)
+    label = run_label()
+
+    def replace(name: str, df: DataFrame) -> DataFrame:
+        """Adds the new version of a result table and reads it back."""
+        return spark.read.parquet(VersionedTable(spark, f"{stats_root}/{name}").write(df, label))
+
     try:
-        prices = neighborhood_prices(rows)
-        tables = {
-            "posts_per_date": _posts_per_date(rows),
-            "median_price_per_date": _median_per_date(rows),
-            "all_time_neighborhood_prices": prices.select("neighborhood", "median_price", "mean_price"),
-            "common_neighborhoods": _counts(rows).where(F.col("posts") >= min_posts),
-            "neighborhood_counts": global_rank(
-                _counts(rows), [F.col("posts").desc(), F.col("neighborhood").asc()]
-            ),
-        }
-        label = run_label()
-        for name, df in tables.items():
-            VersionedTable(spark, f"{stats_root}/{name}").write(df, label)
-        summary = prices.withColumn("common", F.col("posts") >= F.lit(min_posts))
-        VersionedTable(spark, f"{stats_root}/neighborhood_summary").write(summary, label)
+        replace("posts_per_date", _posts_per_date(rows))
+        replace("median_price_per_date", _median_per_date(rows))
+        counts = replace(
+            "neighborhood_counts", global_rank(_counts(rows), [F.col("posts").desc(), F.col("neighborhood").asc()])
+        )
+        summary = replace("neighborhood_summary", neighborhood_prices(rows).withColumn("common", F.col("posts") >= F.lit(min_posts)))
     finally:
         rows.unpersist()
-    return read_statistics(spark, stats_root, "neighborhood_summary").select(
-        "neighborhood", "posts", "median_price", "mean_price", "common"
-    )
+    # The other tables are parts of these two.
+    replace("common_neighborhoods", counts.where(F.col("posts") >= min_posts).select("neighborhood", "posts"))
+    replace("all_time_neighborhood_prices", summary.select("neighborhood", "median_price", "mean_price"))
+    return summary.select("neighborhood", "posts", "median_price", "mean_price", "common")
 
 
 def read_statistics(spark: SparkSession, stats_root: str, name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 written in plain Python over the brute-force parser's posts."""
 
 import collections
+import datetime
 import os
 import re
 
@@ -9,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rentlens.operators import merge
 from rentlens.plans import ingest, pages
-from rentlens.schema import PARSED_COLUMNS
+from rentlens.schema import LISTING_SCHEMA, PARSED_COLUMNS
 from rentlens.sources.store import ListingStore
 from rentlens.sources.tables import read_listings
 from tests.compare import _norm
@@ -290,6 +292,35 @@ def test_refresh_statistics_adds_versions_and_reads_the_newest(spark, sf001, scr
     assert len(child_paths(spark, f"{stats}/neighborhood_counts")) == 2
 
 
+def test_refresh_statistics_counts_odd_rows_once(spark, scratch, monkeypatch):
+    day, later = datetime.datetime(2021, 3, 4, 9), datetime.datetime(2021, 3, 5, 9)
+    posts = [("a", day, 1000), ("a", day, 1000), ("a", later, 1301), ("", day, 900), ("b", None, 700), (None, day, 5)]
+    rows = [{"category": "rooms", "neighborhood": n, "post_datetime": t, "post_price": p} for n, t, p in posts]
+    store = ListingStore(spark, f"{scratch}/store").create_from(spark.createDataFrame(rows, LISTING_SCHEMA), None)
+    counted, count = [], ingest._counts
+    monkeypatch.setattr(ingest, "_counts", lambda rows: counted.append(rows.columns) or count(rows))
+    summary = ingest.refresh_statistics(spark, store.root, f"{scratch}/stats", min_posts=2)
+    assert counted == [["post_date", "neighborhood", "post_price"]]
+    assert {tuple(r) for r in summary.collect()} == {("a", 3, 1000, 1100, True), ("", 1, 900, 900, False), ("b", 1, 700, 700, False)}
+    first, second = day.date(), later.date()
+    want = {
+        "posts_per_date": {(first, "a", 2), (second, "a", 1), (first, "", 1)},
+        "median_price_per_date": {(first, "a", 1000), (second, "a", 1301), (first, "", 900)},
+        "all_time_neighborhood_prices": {("a", 1000, 1100), ("", 900, 900), ("b", 700, 700)},
+        "common_neighborhoods": {("a", 3)},
+        "neighborhood_counts": {("a", 3, 1), ("", 1, 2), ("b", 1, 3)},
+    }
+    got = {name: {tuple(r) for r in ingest.read_statistics(spark, f"{scratch}/stats", name).collect()} for name in want}
+    assert got == want
+
+
+def test_run_ingest_picks_first_sightings_once(spark, sf0001, scratch, monkeypatch):
+    looked_up, unseen = [], merge.unseen
+    monkeypatch.setattr(merge, "unseen", lambda firsts, keys: looked_up.append(firsts) or unseen(firsts, keys))
+    ingest.run_ingest(spark, sf0001, _seeded(spark, sf0001, f"{scratch}/store").root)
+    assert "Window" not in looked_up[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_versioned_table_reuses_a_complete_label(spark, scratch):
     from rentlens.sources.versions import VersionedTable
 
