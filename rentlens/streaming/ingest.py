@@ -7,8 +7,9 @@ watermark would readmit old links), which also makes replays harmless:
 
 * a micro-batch's new rows are staged under a name fixed by its batch id, so
   a replay after a crash reuses them instead of recomputing them;
-* publishing reused rows skips links the table already holds, so rows
-  written just before a crash are not appended again.
+* a batch that was published to its end is marked and not published again;
+  otherwise publishing reused rows skips links the table already holds, so
+  rows written just before a crash are not appended again.
 
 Progress is recorded in the stream checkpoint; pages are consumed in file
 order, one file at a time when ``max_files_per_trigger`` is 1.
@@ -47,12 +48,12 @@ def merge_micro_batch(
     label = f"stream-{batch_label(spark, batch_id)}"
     staged = store.staged_once(label)
     if staged is not None:  # a replay: its first attempt may have published some of the rows
-        store.publish(staged, idempotent=True)
+        store.publish_once(staged, label, replay=True)
         return staged
     pages = spread(pages)
     rows = new_listings(X.classified_posts(pages, min_price), store.keys(), X.is_accepted()).select(*PARSED_COLUMNS)
     staged = store.stage_once(rows, label)
-    store.publish(staged)
+    store.publish_once(staged, label, replay=False)
     return staged
 
 

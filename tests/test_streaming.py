@@ -8,7 +8,7 @@ import pytest
 from rentlens.plans import dashboard, ingest, pages
 from rentlens.schema import LISTING_COLUMNS, PARSED_COLUMNS, RAW_POST_COLUMNS
 from rentlens.sources.store import ListingStore
-from rentlens.sources.tables import read_listings
+from rentlens.sources.tables import read_listings, read_result_pages
 from rentlens.streaming import ingest as S
 from rentlens.streaming.statistics import statistics_refresher
 from tests.compare import _norm
@@ -83,6 +83,30 @@ def test_restart_after_crash_between_write_and_commit(spark, sf001, scratch, pag
     assert _rows(got, LISTING_COLUMNS) == want
 
 
+def test_replayed_batch_compares_with_stored_links_only_if_it_was_cut_off(spark, sf001, scratch, monkeypatch):
+    pages = read_result_pages(spark, sf001)
+    whole, store = _seed(spark, sf001, f"{scratch}/whole"), _seed(spark, sf001, f"{scratch}/store")
+    S.merge_micro_batch(spark, whole, pages, 0)
+    want = _rows(whole.read_all(), LISTING_COLUMNS)
+
+    def stop_after_rooms(staged, idempotent=False):
+        publish(staged.where("category = 'rooms'"), idempotent)
+        raise RuntimeError("simulated stop before apartments were written")
+
+    with monkeypatch.context() as stopping:
+        publish = store.publish
+        stopping.setattr(store, "publish", stop_after_rooms)
+        with pytest.raises(RuntimeError):
+            S.merge_micro_batch(spark, store, pages, 0)
+    assert store.read_all().count() < len(want)
+    S.merge_micro_batch(spark, store, pages, 0)
+    assert _rows(store.read_all(), LISTING_COLUMNS) == want
+
+    monkeypatch.setattr(store, "keys", None)
+    S.merge_micro_batch(spark, store, pages, 0)
+    assert _rows(store.read_all(), LISTING_COLUMNS) == want
+
+
 def test_replayed_pages_add_nothing(spark, sf001, scratch, pages_table):
     landing = land(pages_table, "page_id", f"{scratch}/landing")
     store = _seed(spark, sf001, f"{scratch}/store")
